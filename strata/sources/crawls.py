@@ -132,3 +132,30 @@ def descriptor_rows(latest: DataFrame) -> DataFrame:
         vget("e", "$.tags", "string").alias("tags"),
         vget("e", "$.children", "string").alias("children"),
     ).select(*DESCRIPTOR_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over a ``table_crawls`` view, used by tests to
+# check the Spark plans.  ``cls`` classifies each distinct response, ``u`` keeps
+# usable ones, ``latest`` the newest usable per fqn and ``lel`` its elements.
+CRAWL_CTES_SQL = r"""
+c AS (SELECT DISTINCT ON (crawl_id) * FROM table_crawls),
+cls AS (
+  SELECT *,
+    regexp_replace(regexp_replace(path, '^/tables/name/', ''), '/$', '') AS fqn,
+    CASE WHEN status IS NULL THEN 'timeout'
+         WHEN status <> 200 THEN 'http_error'
+         WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'unparseable'
+         WHEN coalesce(json_type(body, '$.columns'), '') <> 'ARRAY' THEN 'no_columns'
+         ELSE 'ok' END AS outcome
+  FROM c),
+u AS (SELECT * FROM cls WHERE outcome = 'ok'),
+latest AS (
+  SELECT *, json_extract_string(body, '$.name') AS doc_name,
+         CAST(json_array_length(body, '$.columns') AS INTEGER) AS width
+  FROM u QUALIFY row_number() OVER (PARTITION BY fqn ORDER BY fetched_at DESC, crawl_id DESC) = 1),
+lel AS (
+  SELECT fqn, service, doc_name, crawl_id,
+         CAST(generate_subscripts(json_extract(body, '$.columns[*]'), 1) AS INTEGER) AS position,
+         unnest(json_extract(body, '$.columns[*]')) AS e
+  FROM latest)
+"""

@@ -131,3 +131,35 @@ def list_size(col: str):
 def live(current: DataFrame) -> DataFrame:
     """Current entities: those whose current version is not marked deleted."""
     return current.where(~F.coalesce(F.col("deleted"), F.lit(False)))
+
+
+# Reference SQL (DuckDB dialect) over an ``entity_pages`` view, used by tests.
+# ``rec`` holds entity records, ``cur`` the current version per (kind, id) and
+# ``live`` the current versions not marked deleted.
+PAGE_CTES_SQL = r"""
+p AS (SELECT DISTINCT ON (page_id) * FROM entity_pages),
+good AS (
+  SELECT * FROM p
+  WHERE status = 200 AND body IS NOT NULL AND json_valid(body)
+    AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'),
+rec0 AS (SELECT page_id, kind, fetched_at, unnest(json_extract(body, '$.data[*]')) AS e FROM good),
+rec AS (
+  SELECT page_id, kind, fetched_at, e,
+    json_extract_string(e, '$.id') AS id,
+    json_extract_string(e, '$.name') AS name,
+    json_extract_string(e, '$.displayName') AS displayName,
+    json_extract_string(e, '$.email') AS email,
+    json_extract_string(e, '$.teamType') AS teamType,
+    json_extract_string(e, '$.fullyQualifiedName') AS fullyQualifiedName,
+    json_extract_string(e, '$.description') AS description,
+    TRY_CAST(json_extract_string(e, '$.deleted') AS BOOLEAN) AS deleted,
+    TRY_CAST(json_extract_string(e, '$.version') AS DOUBLE) AS version,
+    TRY_CAST(json_extract_string(e, '$.updatedAt') AS BIGINT) AS updated_ms
+  FROM rec0),
+cur AS (
+  SELECT *, max(fetched_at) OVER (PARTITION BY kind, id) AS last_seen_at
+  FROM rec WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY kind, id ORDER BY updated_ms DESC NULLS LAST,
+          version DESC NULLS LAST, fetched_at DESC, page_id DESC) = 1),
+live AS (SELECT * FROM cur WHERE NOT coalesce(deleted, false))
+"""
