@@ -20,6 +20,7 @@ from strata.functions.text import name_key, strip_ws
 from strata.sinks.files import write_csv_per_value
 from strata.sinks.tables import save_table
 from strata.sources.crawls import (
+    CRAWL_CTES_SQL as _C,
     DESCRIPTOR_COLUMNS,
     classify,
     column_elements,
@@ -554,3 +555,260 @@ def run_nesting_depth_by_table(spark: SparkSession, d: str) -> DataFrame:
         F.coalesce("nested_fields", F.lit(0)).cast("bigint").alias("nested_fields"),
         F.coalesce("max_depth", F.lit(0)).cast("int").alias("max_depth"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB-dialect statements over a ``table_crawls`` view (plus other raw tables
+# where named); tests compare them with the Spark jobs.
+
+
+
+_WS = r"'^[\t\n\v\f\r\x{85}\p{Z}]+|[\t\n\v\f\r\x{85}\p{Z}]+$'"
+
+
+def _jtext(e: str, key: str) -> str:
+    return (
+        f"CASE WHEN coalesce(json_type({e}, '$.{key}'), 'NULL') = 'NULL' THEN NULL "
+        f"ELSE CAST(json_extract({e}, '$.{key}') AS VARCHAR) END"
+    )
+
+
+_DESCRIPTORS = f"""
+desc_rows AS (
+  SELECT fqn, service, 'bronze_' || doc_name || '_' || service || '_schema' AS bronze_table, position,
+    json_extract_string(e, '$.name') AS name,
+    json_extract_string(e, '$.dataType') AS dataType,
+    json_extract_string(e, '$.dataTypeDisplay') AS dataTypeDisplay,
+    TRY_CAST(json_extract_string(e, '$.dataLength') AS BIGINT) AS dataLength,
+    json_extract_string(e, '$.description') AS description,
+    TRY_CAST(json_extract_string(e, '$.ordinalPosition') AS BIGINT) AS ordinalPosition,
+    json_extract_string(e, '$.constraint') AS "constraint",
+    json_extract_string(e, '$.fullyQualifiedName') AS fullyQualifiedName,
+    {_jtext('e', 'tags')} AS tags,
+    {_jtext('e', 'children')} AS children
+  FROM lel)
+"""
+
+BRONZE_SCHEMA_EXTRACT_SQL = f"WITH {_C}, {_DESCRIPTORS} SELECT * FROM desc_rows"
+
+COMPLETE_DESCRIPTOR_ROWS_SQL = (
+    f"WITH {_C}, {_DESCRIPTORS} SELECT * FROM desc_rows WHERE "
+    + " AND ".join(f'"{c}" IS NOT NULL' for c in DESCRIPTOR_COLUMNS)
+)
+
+GOLD_DATA_DICTIONARIES_SQL = f"""WITH {_C}, {_DESCRIPTORS}
+SELECT 'gold_' || replace(bronze_table, 'bronze_', '') || '.csv' AS export_name, position, name, dataType,
+       dataTypeDisplay, dataLength, description, ordinalPosition, "constraint", fullyQualifiedName, tags, children
+FROM desc_rows WHERE bronze_table IS NOT NULL AND strpos(lower(bronze_table), 'omd') = 0"""
+
+DESCRIPTOR_KEY_UNION_SQL = f"""WITH {_C},
+el AS (SELECT service, unnest(json_extract(body, '$.columns[*]')) AS e FROM u),
+k AS (SELECT service, unnest(json_keys(e)) AS key_name FROM el WHERE json_type(e) = 'OBJECT')
+SELECT service, key_name, count(*) AS occurrences FROM k GROUP BY service, key_name"""
+
+LATEST_TABLE_DOCUMENTS_SQL = f"""WITH {_C}
+SELECT fqn, service, crawl_id, fetched_at, json_extract_string(body, '$.id') AS table_id, doc_name AS name,
+       TRY_CAST(json_extract_string(body, '$.version') AS DOUBLE) AS version,
+       make_timestamp(TRY_CAST(json_extract_string(body, '$.updatedAt') AS BIGINT) * 1000) AS updated_at,
+       json_extract_string(body, '$.description') AS description, width AS column_count
+FROM latest"""
+
+_USABLE_ELEMENTS = """
+uel AS (
+  SELECT fqn, crawl_id, fetched_at,
+         unnest(json_extract(body, '$.columns[*]')) AS e,
+         generate_subscripts(json_extract(body, '$.columns[*]'), 1) AS pos
+  FROM u)
+"""
+
+COLUMN_HISTORY_SQL = f"""WITH {_C}, {_USABLE_ELEMENTS},
+seen AS (SELECT DISTINCT fqn, crawl_id, fetched_at, json_extract_string(e, '$.name') AS column_name
+         FROM uel WHERE json_extract_string(e, '$.name') IS NOT NULL),
+now AS (SELECT DISTINCT fqn, json_extract_string(e, '$.name') AS column_name FROM lel),
+h AS (SELECT fqn, column_name, min(fetched_at) AS first_seen_at, max(fetched_at) AS last_seen_at,
+             count(DISTINCT crawl_id) AS responses FROM seen GROUP BY fqn, column_name)
+SELECT h.fqn, h.column_name, first_seen_at, last_seen_at, responses, now.column_name IS NOT NULL AS present_now
+FROM h LEFT JOIN now ON now.fqn = h.fqn AND now.column_name = h.column_name"""
+
+SCHEMA_CHANGE_LOG_SQL = f"""WITH {_C}, {_USABLE_ELEMENTS},
+resp AS (SELECT fqn, crawl_id, fetched_at,
+                lag(crawl_id) OVER (PARTITION BY fqn ORDER BY fetched_at, crawl_id) AS prev_id FROM u),
+firsts AS (
+  SELECT crawl_id, json_extract_string(e, '$.name') AS column_name, json_extract_string(e, '$.dataType') AS dataType
+  FROM uel WHERE json_extract_string(e, '$.name') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY crawl_id, json_extract_string(e, '$.name') ORDER BY pos) = 1),
+pairs AS (SELECT * FROM resp WHERE prev_id IS NOT NULL),
+newc AS (SELECT p.fqn, p.crawl_id, p.fetched_at, f.column_name, f.dataType AS new_type
+         FROM pairs p JOIN firsts f ON f.crawl_id = p.crawl_id),
+oldc AS (SELECT p.fqn, p.crawl_id, p.fetched_at, f.column_name, f.dataType AS old_type
+         FROM pairs p JOIN firsts f ON f.crawl_id = p.prev_id),
+j AS (
+  SELECT coalesce(n.fqn, o.fqn) AS fqn, coalesce(n.crawl_id, o.crawl_id) AS crawl_id,
+         coalesce(n.fetched_at, o.fetched_at) AS fetched_at, coalesce(n.column_name, o.column_name) AS column_name,
+         n.column_name IS NOT NULL AS in_new, o.column_name IS NOT NULL AS in_old, o.old_type, n.new_type
+  FROM newc n FULL JOIN oldc o ON n.crawl_id = o.crawl_id AND n.column_name = o.column_name)
+SELECT fqn, crawl_id, fetched_at, column_name,
+       CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'dropped' ELSE 'retyped' END AS change,
+       old_type, new_type
+FROM j WHERE NOT in_old OR NOT in_new OR old_type IS DISTINCT FROM new_type"""
+
+TABLE_CRAWL_SUMMARY_SQL = f"""WITH {_C}
+SELECT fqn, max(service) AS service, count(DISTINCT crawl_id) AS responses,
+       count(DISTINCT crawl_id) FILTER (WHERE outcome = 'ok') AS usable,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       count(DISTINCT ver) AS distinct_versions,
+       max(fetched_at) FILTER (WHERE outcome = 'ok') AS last_usable_at
+FROM (SELECT *, CASE WHEN outcome = 'ok' THEN TRY_CAST(json_extract_string(body, '$.version') AS DOUBLE) END AS ver
+      FROM cls) GROUP BY fqn"""
+
+CRAWL_ERROR_REPORT_SQL = f"""WITH {_C}
+SELECT service, outcome, count(DISTINCT crawl_id) AS responses, count(DISTINCT path) AS paths
+FROM cls GROUP BY service, outcome"""
+
+CRAWL_QUARANTINE_SQL = f"""WITH {_C}
+SELECT crawl_id, path, service, status, fetched_at, outcome AS reason, error, body FROM cls WHERE outcome <> 'ok'"""
+
+_REQUESTS = f"""
+mf AS (SELECT service, prefix, regexp_replace(table_name, {_WS}, '', 'g') AS table_name FROM crawl_manifest),
+req AS (
+  SELECT DISTINCT service, prefix, table_name,
+    '/tables/name/' || prefix || '.' ||
+      CASE WHEN strpos(table_name, '.') > 0 THEN '"' || table_name || '"' ELSE table_name END || '/' AS path,
+    'bronze_' || table_name || '_' || service || '_schema' AS bronze_table
+  FROM mf WHERE table_name IS NOT NULL AND table_name <> '')
+"""
+
+CRAWL_REQUEST_PLAN_SQL = f"WITH {_REQUESTS} SELECT * FROM req"
+
+MANIFEST_COVERAGE_SQL = f"""WITH {_C}, {_REQUESTS},
+rp AS (SELECT DISTINCT path FROM req),
+cp AS (SELECT path, count(DISTINCT crawl_id) AS responses, count(DISTINCT crawl_id) FILTER (WHERE outcome = 'ok') AS usable,
+              max(fetched_at) FILTER (WHERE outcome = 'ok') AS last_usable_at FROM cls GROUP BY path)
+SELECT coalesce(rp.path, cp.path) AS path, rp.path IS NOT NULL AS in_manifest,
+       coalesce(cp.responses, 0) AS responses, coalesce(cp.usable, 0) AS usable, cp.last_usable_at
+FROM rp FULL JOIN cp ON rp.path = cp.path"""
+
+LISTING_RECONCILE_SQL = f"""WITH {_C},
+l AS (SELECT DISTINCT tableName AS bronze_table FROM catalog_listing WHERE namespace = 'bronze' AND NOT isTemporary),
+x AS (SELECT DISTINCT 'bronze_' || doc_name || '_' || service || '_schema' AS bronze_table FROM latest
+      WHERE doc_name IS NOT NULL)
+SELECT coalesce(l.bronze_table, x.bronze_table) AS bronze_table, l.bronze_table IS NOT NULL AS listed,
+       x.bronze_table IS NOT NULL AS expected
+FROM l FULL JOIN x ON l.bronze_table = x.bronze_table"""
+
+CRAWL_DELAY_STATS_SQL = f"""WITH {_C},
+d AS (SELECT service, (epoch_us(landed_at) - epoch_us(fetched_at)) / 1e6 AS delay FROM c)
+SELECT service, count(*) AS responses, count(*) FILTER (WHERE delay > 3600) AS late,
+       max(delay) AS max_delay_seconds, avg(delay) AS avg_delay_seconds
+FROM d GROUP BY service"""
+
+LATE_CRAWL_REPORT_SQL = f"""WITH {_C}
+SELECT a.crawl_id, a.path, a.fetched_at, a.landed_at,
+       (epoch_us(a.landed_at) - epoch_us(a.fetched_at)) / 1e6 AS delay_seconds,
+       EXISTS (SELECT 1 FROM cls b WHERE b.outcome = 'ok' AND b.path = a.path
+               AND b.fetched_at > a.fetched_at AND b.landed_at < a.landed_at) AS superseded
+FROM cls a WHERE (epoch_us(a.landed_at) - epoch_us(a.fetched_at)) / 1e6 > 3600"""
+
+STALE_TABLES_SQL = f"""WITH {_C},
+snap AS (SELECT max(fetched_at) AS as_of FROM table_crawls),
+per AS (SELECT fqn, max(service) AS service, max(fetched_at) AS last_fetched_at,
+               max(fetched_at) FILTER (WHERE outcome = 'ok') AS last_usable_at FROM cls GROUP BY fqn)
+SELECT fqn, service, last_fetched_at, last_usable_at,
+       (epoch_us(as_of) - epoch_us(last_usable_at)) / 86400e6 AS days_stale
+FROM per, snap
+WHERE last_usable_at IS NULL OR (epoch_us(as_of) - epoch_us(last_usable_at)) / 86400e6 > 30"""
+
+COLUMN_TYPE_DISTRIBUTION_SQL = f"""WITH {_C}
+SELECT service, json_extract_string(e, '$.dataType') AS dataType, count(*) AS columns, count(DISTINCT fqn) AS tables
+FROM lel GROUP BY 1, 2"""
+
+TABLE_WIDTH_STATS_SQL = f"""WITH {_C}
+SELECT service, count(*) AS tables, CAST(min(width) AS INTEGER) AS min_width, CAST(max(width) AS INTEGER) AS max_width,
+       avg(width) AS avg_width, CAST(sum(width) AS BIGINT) AS total_columns
+FROM latest GROUP BY service"""
+
+WIDEST_TABLES_TOP_SQL = f"""WITH {_C}
+SELECT CAST(row_number() OVER (ORDER BY width DESC, fqn) AS INTEGER) AS rank, fqn, service, width
+FROM latest QUALIFY rank <= 20"""
+
+_KEYED = f"""
+keyed AS (
+  SELECT fqn, service, position, e, lower(regexp_replace(json_extract_string(e, '$.name'), {_WS}, '', 'g')) AS column_key
+  FROM lel),
+kk AS (SELECT * FROM keyed WHERE column_key IS NOT NULL AND column_key <> '')
+"""
+
+COLUMN_NAME_FREQUENCY_TOP_SQL = f"""WITH {_C}, {_KEYED},
+t AS (SELECT column_key, count(DISTINCT fqn) AS tables FROM kk GROUP BY column_key)
+SELECT CAST(row_number() OVER (ORDER BY tables DESC, column_key) AS INTEGER) AS rank, column_key, tables
+FROM t QUALIFY rank <= 50"""
+
+COLUMN_TYPE_CONFLICTS_SQL = f"""WITH {_C}, {_KEYED},
+t AS (SELECT service, column_key, json_extract_string(e, '$.dataType') AS dataType, fqn FROM kk)
+SELECT service, column_key, list_sort(list(DISTINCT dataType) FILTER (WHERE dataType IS NOT NULL)) AS type_list,
+       count(DISTINCT fqn) AS tables
+FROM t GROUP BY service, column_key HAVING count(DISTINCT dataType) >= 2"""
+
+_DESCRIBED = f"""
+dsc AS (SELECT fqn, count(*) FILTER (WHERE length(regexp_replace(json_extract_string(e, '$.description'), {_WS}, '', 'g')) > 0)
+               AS described FROM lel GROUP BY fqn)
+"""
+
+DOCUMENTATION_COVERAGE_SQL = f"""WITH {_C}, {_DESCRIBED}
+SELECT l.fqn, l.service, l.width AS columns, CAST(coalesce(d.described, 0) AS INTEGER) AS described,
+       CAST(l.width - coalesce(d.described, 0) AS INTEGER) AS undocumented,
+       CASE WHEN l.width > 0 THEN coalesce(d.described, 0) / l.width END AS coverage
+FROM latest l LEFT JOIN dsc d ON d.fqn = l.fqn"""
+
+DOCUMENTATION_COVERAGE_BY_DOMAIN_SQL = f"""WITH {_C}, {_DESCRIBED},
+dm AS (SELECT DISTINCT Schema_name, Domain FROM table_domains WHERE Schema_name IS NOT NULL AND Domain IS NOT NULL),
+per AS (SELECT l.fqn, l.width, coalesce(d.described, 0) AS described, dm.Domain AS domain
+        FROM latest l LEFT JOIN dsc d ON d.fqn = l.fqn LEFT JOIN dm ON dm.Schema_name = l.doc_name)
+SELECT domain, count(DISTINCT fqn) AS tables, CAST(sum(width) AS BIGINT) AS columns,
+       CAST(sum(described) AS BIGINT) AS described,
+       CASE WHEN sum(width) > 0 THEN sum(described) / sum(width) END AS coverage
+FROM per GROUP BY domain"""
+
+CROSS_SERVICE_NAME_CLASH_SQL = f"""WITH {_C}
+SELECT doc_name AS name, list_sort(list(DISTINCT service)) AS service_list, count(DISTINCT fqn) AS fqns
+FROM latest WHERE doc_name IS NOT NULL GROUP BY doc_name HAVING count(DISTINCT service) >= 2"""
+
+DICTIONARY_KEYWORD_SEARCH_SQL = f"""WITH {_C},
+t AS (SELECT fqn, position, json_extract_string(e, '$.name') AS name,
+             json_extract_string(e, '$.description') AS description FROM lel)
+SELECT * FROM t
+WHERE (strpos(lower(coalesce(name, '')), 'customer') > 0 OR strpos(lower(coalesce(description, '')), 'customer') > 0)
+  AND (strpos(lower(coalesce(name, '')), 'id') > 0 OR strpos(lower(coalesce(description, '')), 'id') > 0)"""
+
+IDENTICAL_SCHEMAS_SQL = f"""WITH {_C},
+sig AS (SELECT fqn, list_sort(list({{'n': json_extract_string(e, '$.name'), 't': json_extract_string(e, '$.dataType')}}))
+               AS s FROM lel WHERE fqn IN (SELECT fqn FROM latest WHERE width >= 5) GROUP BY fqn),
+g AS (SELECT s, min(fqn) AS group_fqn, count(*) AS group_size FROM sig GROUP BY s HAVING count(*) >= 2)
+SELECT fqn, group_fqn, group_size FROM sig JOIN g ON sig.s = g.s"""
+
+PII_TAGGED_COLUMNS_SQL = f"""WITH {_C},
+t0 AS (SELECT fqn, position, json_extract_string(e, '$.name') AS name,
+              unnest(json_extract(e, '$.tags[*]')) AS tg FROM lel),
+t AS (SELECT fqn, position, name, json_extract_string(tg, '$.tagFQN') AS tag FROM t0)
+SELECT fqn, position, name, list_sort(list(DISTINCT tag) FILTER (WHERE tag IS NOT NULL)) AS tag_list
+FROM t GROUP BY fqn, position, name HAVING bool_or(starts_with(tag, 'PII.'))"""
+
+_NESTED = f"""
+nel(fqn, position_path, depth, column_path, e) AS (
+  SELECT fqn, CAST(position AS VARCHAR), 1, coalesce(json_extract_string(e, '$.name'), ''), e FROM lel
+  UNION ALL
+  SELECT nel.fqn, nel.position_path || '.' || CAST(c.pos AS VARCHAR), nel.depth + 1,
+         nel.column_path || '.' || coalesce(json_extract_string(c.ch, '$.name'), ''), c.ch
+  FROM nel, LATERAL (SELECT unnest(json_extract(nel.e, '$.children[*]')) AS ch,
+                            generate_subscripts(json_extract(nel.e, '$.children[*]'), 1) AS pos) c)
+"""
+
+NESTED_COLUMN_PATHS_SQL = f"""WITH RECURSIVE {_C}, {_NESTED}
+SELECT fqn, position_path, CAST(depth AS INTEGER) AS depth, column_path, json_extract_string(e, '$.name') AS name,
+       json_extract_string(e, '$.dataType') AS dataType FROM nel"""
+
+NESTING_DEPTH_BY_TABLE_SQL = f"""WITH RECURSIVE {_C}, {_NESTED},
+per AS (SELECT fqn, count(*) FILTER (WHERE depth >= 2) AS nested_fields, max(depth) AS max_depth FROM nel GROUP BY fqn)
+SELECT l.fqn, l.width AS top_columns, coalesce(per.nested_fields, 0) AS nested_fields,
+       CAST(coalesce(per.max_depth, 0) AS INTEGER) AS max_depth
+FROM latest l LEFT JOIN per ON per.fqn = l.fqn"""

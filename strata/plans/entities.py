@@ -16,7 +16,7 @@ from strata.operators.relational import full_outer_pairs, override, salted_inner
 from strata.sinks.current import merge_latest
 from strata.sinks.tables import save_table
 from strata.sources.crawls import vget
-from strata.sources.pages import classify_pages, current_versions, entity_records, list_size, live
+from strata.sources.pages import PAGE_CTES_SQL, classify_pages, current_versions, entity_records, list_size, live
 from strata.sources.tables import read_table
 
 
@@ -406,3 +406,150 @@ def run_domain_link_components(spark: SparkSession, d: str) -> DataFrame:
     )
     labels = connected_components(spark, nodes.select("node_id"), edges.select("src", "dst"))
     return nodes.join(labels, "node_id").select("node_id", "node_kind", "component_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB-dialect statements over an ``entity_pages`` view (plus other raw
+# tables where named); tests compare them with the Spark jobs.
+
+_WS = r"'^[\t\n\v\f\r\x{85}\p{Z}]+|[\t\n\v\f\r\x{85}\p{Z}]+$'"
+_SPACED = r"lower(regexp_replace(regexp_replace({c}, '[\t\n\v\f\r\x{{85}}\p{{Z}}]+', ' ', 'g'), '^ +| +$', '', 'g'))"
+_MEM = """
+mem AS (SELECT kind, id, unnest(json_extract(e, '$.domains[*]')) AS d,
+               CAST(generate_subscripts(json_extract(e, '$.domains[*]'), 1) AS INTEGER) AS position FROM live)
+"""
+
+
+def _bool(k: str) -> str:
+    return f"TRY_CAST(json_extract_string(e, '$.{k}') AS BOOLEAN)"
+
+
+def _count(k: str) -> str:
+    return f"CAST(coalesce(json_array_length(e, '$.{k}'), 0) AS INTEGER)"
+
+
+USER_CURRENT_UPSERT_SQL = f"""WITH {PAGE_CTES_SQL}
+SELECT id, name, displayName, email, {_bool('isBot')} AS is_bot, {_bool('isAdmin')} AS is_admin, deleted, version,
+       make_timestamp(updated_ms * 1000) AS updated_at, {_count('domains')} AS domain_count,
+       {_count('teams')} AS team_count, last_seen_at
+FROM cur WHERE kind = 'users'"""
+
+TEAM_CURRENT_UPSERT_SQL = f"""WITH {PAGE_CTES_SQL}
+SELECT id, name, fullyQualifiedName, displayName, teamType, description, {_bool('isJoinable')} AS is_joinable,
+       deleted, version, make_timestamp(updated_ms * 1000) AS updated_at,
+       json_extract_string(e, '$.parents[0].id') AS parent_id, {_count('domains')} AS domain_count, last_seen_at
+FROM cur WHERE kind = 'teams'"""
+
+USER_HISTORY_SCD2_SQL = f"""WITH {PAGE_CTES_SQL},
+v AS (SELECT id, updated_ms, version, displayName, email, deleted FROM rec
+      WHERE kind = 'users' AND id IS NOT NULL AND updated_ms IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id, updated_ms, version ORDER BY fetched_at DESC, page_id DESC) = 1)
+SELECT id, version, make_timestamp(updated_ms * 1000) AS valid_from,
+       lead(make_timestamp(updated_ms * 1000)) OVER w AS valid_to, displayName, email, deleted,
+       lead(id) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY id ORDER BY updated_ms, version NULLS FIRST)"""
+
+USERS_WITHOUT_DOMAIN_SQL = f"""WITH {PAGE_CTES_SQL}
+SELECT id, name, displayName, email FROM live WHERE kind = 'users' AND {_count('domains')} = 0"""
+
+TEAMS_WITHOUT_DOMAIN_SQL = f"""WITH {PAGE_CTES_SQL}
+SELECT id, name, teamType, fullyQualifiedName FROM live WHERE kind = 'teams' AND {_count('domains')} = 0"""
+
+DELETED_ENTITIES_SQL = f"""WITH {PAGE_CTES_SQL}
+SELECT kind, id, name, make_timestamp(updated_ms * 1000) AS deleted_at FROM cur WHERE deleted"""
+
+USER_DOMAIN_MEMBERSHIPS_SQL = f"""WITH {PAGE_CTES_SQL}, {_MEM}
+SELECT id AS user_id, position, json_extract_string(d, '$.id') AS domain_id, json_extract_string(d, '$.name') AS domain_name,
+       json_extract_string(d, '$.displayName') AS domain_display_name
+FROM mem WHERE kind = 'users'"""
+
+DOMAIN_MEMBERSHIP_COUNTS_SQL = f"""WITH {PAGE_CTES_SQL}, {_MEM},
+m AS (SELECT kind, id, json_extract_string(d, '$.id') AS domain_id, json_extract_string(d, '$.displayName') AS dn FROM mem)
+SELECT domain_id, coalesce(list_sort(list(DISTINCT dn) FILTER (WHERE dn IS NOT NULL)), []) AS display_name_list,
+       count(DISTINCT id) FILTER (WHERE kind = 'users') AS users, count(DISTINCT id) FILTER (WHERE kind = 'teams') AS teams
+FROM m WHERE domain_id IS NOT NULL GROUP BY domain_id"""
+
+USER_TEAM_DOMAIN_PAIRS_SQL = f"""WITH {PAGE_CTES_SQL}, {_MEM},
+m AS (SELECT kind, id, json_extract_string(d, '$.id') AS dom FROM mem),
+ud AS (SELECT DISTINCT id AS user_id, dom FROM m WHERE kind = 'users' AND dom IS NOT NULL),
+td AS (SELECT DISTINCT id AS team_id, dom FROM m WHERE kind = 'teams' AND dom IS NOT NULL)
+SELECT user_id, team_id, CAST(count(*) AS INTEGER) AS shared_domains FROM ud JOIN td ON ud.dom = td.dom
+GROUP BY user_id, team_id"""
+
+DUPLICATE_USER_EMAILS_SQL = f"""WITH {PAGE_CTES_SQL},
+k AS (SELECT id, lower(regexp_replace(email, {_WS}, '', 'g')) AS email_key FROM live WHERE kind = 'users')
+SELECT email_key, list_sort(list(DISTINCT id)) AS user_ids, count(DISTINCT id) AS users
+FROM k WHERE email_key IS NOT NULL AND email_key <> '' GROUP BY email_key HAVING count(DISTINCT id) >= 2"""
+
+SHARED_DISPLAY_NAMES_SQL = f"""WITH {PAGE_CTES_SQL},
+k AS (SELECT id, regexp_replace(displayName, {_WS}, '', 'g') AS display_name FROM live WHERE kind = 'users')
+SELECT display_name, count(DISTINCT id) AS users FROM k
+WHERE display_name IS NOT NULL AND display_name <> '' GROUP BY display_name HAVING count(DISTINCT id) >= 2"""
+
+TEAM_ROSTERS_SQL = f"""WITH {PAGE_CTES_SQL},
+t0 AS (SELECT id AS user_id, unnest(json_extract(e, '$.teams[*]')) AS t FROM live WHERE kind = 'users'),
+m AS (SELECT DISTINCT json_extract_string(t, '$.id') AS team_id, user_id FROM t0 WHERE json_extract_string(t, '$.id') IS NOT NULL)
+SELECT m.team_id, m.user_id, lt.name AS team_name
+FROM m LEFT JOIN (SELECT id, name FROM live WHERE kind = 'teams') lt ON lt.id = m.team_id"""
+
+OWNER_USER_MATCH_SQL = f"""WITH {PAGE_CTES_SQL},
+o AS (SELECT DISTINCT Owner AS owner FROM table_owners WHERE Owner IS NOT NULL),
+uk AS (SELECT {_SPACED.format(c='displayName')} AS k, count(DISTINCT id) AS n, max(email) AS em
+       FROM live WHERE kind = 'users' AND displayName IS NOT NULL GROUP BY 1)
+SELECT owner, lower(owner) || '@corp.example' AS derived_email, coalesce(uk.n, 0) AS matched_users,
+       CASE WHEN uk.n = 1 THEN uk.em END AS user_email
+FROM o LEFT JOIN uk ON uk.k = {_SPACED.format(c='owner')}"""
+
+ENTITY_ATTRIBUTE_PROFILE_SQL = f"""WITH {PAGE_CTES_SQL},
+tot AS (SELECT kind, count(*) AS entities FROM cur GROUP BY kind),
+k AS (SELECT kind, e, unnest(json_keys(e)) AS attribute FROM cur WHERE json_type(e) = 'OBJECT'),
+per AS (SELECT kind, attribute,
+               count(*) FILTER (WHERE json_type(e, '$."' || attribute || '"') <> 'NULL') AS present
+        FROM k GROUP BY kind, attribute)
+SELECT per.kind, attribute, present, entities, present / entities AS share FROM per JOIN tot ON tot.kind = per.kind"""
+
+DOMAIN_DIRECTORY_ALL_DOMAINS_SQL = f"""WITH {PAGE_CTES_SQL},
+um0 AS (SELECT displayName AS dn, email,
+               unnest(CASE WHEN {_count('domains')} > 0 THEN json_extract(e, '$.domains[*]') ELSE [NULL::JSON] END) AS d
+        FROM live WHERE kind = 'users'),
+um AS (SELECT dn, email, json_extract_string(d, '$.displayName') AS dept FROM um0),
+ub AS (SELECT coalesce(dn, 'UNKNOWN') AS User_Name, email, coalesce(ov.department, dept) AS department
+       FROM um LEFT JOIN department_overrides ov ON um.dn = ov.User_Name
+       WHERE coalesce(ov.department, dept) IS NOT NULL),
+tm0 AS (SELECT teamType, fullyQualifiedName, description, unnest(json_extract(e, '$.domains[*]')) AS d
+        FROM live WHERE kind = 'teams'),
+tm AS (SELECT teamType AS team_type, fullyQualifiedName AS teamname, description AS team_description,
+              json_extract_string(d, '$.displayName') AS department
+       FROM tm0 WHERE json_extract_string(d, '$.type') IS NOT NULL)
+SELECT coalesce(t.department, u.department) AS Domain, t.team_type, t.teamname, t.team_description, u.User_Name, u.email
+FROM tm t FULL JOIN ub u ON t.department = u.department"""
+
+_PAGE_OUTCOME = """
+v0 AS (SELECT *, CASE WHEN status = 200 AND body IS NOT NULL AND json_valid(body) THEN body END AS jb FROM p),
+v AS (
+  SELECT *,
+    CASE WHEN status IS NULL OR status <> 200 THEN 'http_error'
+         WHEN jb IS NULL OR json_type(jb) <> 'OBJECT' OR coalesce(json_type(jb, '$.data'), '') <> 'ARRAY' THEN 'unparseable'
+         ELSE 'ok' END AS outcome,
+    CASE WHEN json_type(jb) = 'OBJECT' THEN jb END AS doc
+  FROM v0)
+"""
+
+ENTITY_PAGE_VALIDATION_SQL = f"""WITH {PAGE_CTES_SQL}, {_PAGE_OUTCOME}
+SELECT page_id, kind, status, fetched_at, outcome,
+       CASE WHEN outcome = 'ok' THEN CAST(json_array_length(doc, '$.data') AS INTEGER) END AS entity_count,
+       CASE WHEN outcome = 'ok' THEN CAST(len(list_filter(json_extract(doc, '$.data[*]'),
+            lambda x: json_extract_string(x, '$.id') IS NULL)) AS INTEGER) END AS missing_id,
+       TRY_CAST(json_extract_string(doc, '$.paging.total') AS BIGINT) AS paging_total
+FROM v"""
+
+BRONZE_ENTITY_EXTRACT_SQL = f"""WITH {PAGE_CTES_SQL}, {_PAGE_OUTCOME}
+SELECT page_id, kind, fetched_at, 'bronze_' || kind || '_omd_data' AS bronze_table,
+       CAST(json_array_length(doc, '$.data') AS INTEGER) AS entity_count,
+       TRY_CAST(json_extract_string(doc, '$.paging.total') AS BIGINT) AS paging_total,
+       json_extract_string(doc, '$.paging.after') AS paging_after,
+       list_transform(json_extract(doc, '$.data[*]'), lambda x: CASE WHEN json_type(x) = 'OBJECT' THEN
+         map_from_entries(list_transform(json_keys(x),
+           lambda k: {{'key': k, 'value': json_extract_string(x, '$."' || k || '"')}}))
+         ELSE MAP {{}} END) AS data
+FROM v WHERE outcome = 'ok'"""
