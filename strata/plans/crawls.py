@@ -175,29 +175,30 @@ def run_column_history(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
-def _first_by_name(columns: str = "columns") -> Column:
-    """Per document, the first element bearing each name: array<struct<column_name, dataType>>."""
-    named = F.filter(
-        F.transform(
-            columns, lambda e: F.struct(vget(e, "$.name", "string").alias("column_name"), vget(e, "$.dataType", "string").alias("dataType"))
-        ),
-        lambda x: x["column_name"].isNotNull(),
-    )
-    return F.filter(named, lambda x, i: ~F.exists(F.slice(named, 1, i), lambda y: y["column_name"] == x["column_name"]))
-
-
 def run_schema_change_log(spark: SparkSession, d: str) -> DataFrame:
     """Columns added, dropped or retyped between consecutive usable responses of a table.
 
     The predecessor of each response comes from a window over slim
-    per-response rows; the column comparison is an equi-join keyed by the pair
-    of crawl ids, so a table with many versions spreads over many tasks.
+    per-response rows.  Each response's columns (the first element bearing a
+    name represents it) come from one aggregation keyed by (crawl_id, name),
+    and the comparison is an equi-join keyed by the pair of crawl ids, so a
+    table with many versions spreads over many tasks.
     """
     u = usable(_crawls(spark, d))
     resp = u.select("fqn", "crawl_id", "fetched_at").dropDuplicates(["crawl_id"])
     w = Window.partitionBy("fqn").orderBy("fetched_at", "crawl_id")
     pairs = resp.withColumn("prev_id", F.lag("crawl_id").over(w)).where(F.col("prev_id").isNotNull())
-    cols = u.select("crawl_id", F.inline(_first_by_name())).dropDuplicates(["crawl_id", "column_name"])
+    el = column_elements(u, "crawl_id").select(
+        "crawl_id",
+        "position",
+        vget("e", "$.name", "string").alias("column_name"),
+        vget("e", "$.dataType", "string").alias("dataType"),
+    )
+    cols = (
+        el.where(F.col("column_name").isNotNull())
+        .groupBy("crawl_id", "column_name")
+        .agg(F.min_by("dataType", "position").alias("dataType"))
+    )
     later = pairs.join(cols, "crawl_id").select(
         "fqn", "crawl_id", "fetched_at", "column_name", F.col("dataType").alias("new_type"), F.lit(True).alias("_in_new")
     )
