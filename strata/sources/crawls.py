@@ -53,8 +53,12 @@ def classify(crawls: DataFrame) -> DataFrame:
 
 
 def usable(crawls: DataFrame) -> DataFrame:
-    """Usable responses only (copies of a crawl_id are kept; callers count distinct)."""
-    return classify(crawls).where(F.col("outcome") == "ok")
+    """Usable responses only (copies of a crawl_id are kept; callers count distinct).
+
+    The explicit status test reaches the Parquet scan as a pushed filter, so
+    failed responses are skipped before any body is parsed.
+    """
+    return classify(crawls.where(F.col("status") == 200)).where(F.col("outcome") == "ok")
 
 
 def latest_documents(crawls: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def latest_documents(crawls: DataFrame) -> DataFrame:
     """
     u = usable(crawls)
     best = F.max_by(
-        F.struct("service", "crawl_id", "fetched_at", "landed_at", "doc", "columns"),
+        F.struct("service", "crawl_id", "fetched_at", "doc", "columns"),
         F.struct("fetched_at", "crawl_id"),
     )
     return (

@@ -46,7 +46,7 @@ def entity_records(pages: DataFrame) -> DataFrame:
     Copies of a page give copies of its records; current-version selection and
     distinct counts make them harmless.
     """
-    good = classify_pages(pages).where(F.col("outcome") == "ok")
+    good = classify_pages(pages.where(F.col("status") == 200)).where(F.col("outcome") == "ok")
     recs = good.select(
         "page_id", "kind", "fetched_at", F.posexplode("data").alias("pos0", "e")
     )
