@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import materialize
+
 
 def naive_bayes_predict(tokens: DataFrame, labels: DataFrame, alpha: float = 0.5, leave_one_out: bool = True) -> DataFrame:
     """Predict a class for every document.
@@ -21,6 +23,8 @@ def naive_bayes_predict(tokens: DataFrame, labels: DataFrame, alpha: float = 0.5
     ``tokens(doc, token)`` holds distinct tokens per document and ``labels(doc,
     label)`` one label per labelled document.  Returns ``doc, predicted``.
     """
+    tokens = materialize(tokens.select("doc", "token"))
+    labels = materialize(labels.select("doc", "label"))
     lab_tok = tokens.join(labels, "doc")
     n_ct = lab_tok.groupBy("label", "token").agg(F.count("*").alias("n_ct"))
     class_stats = lab_tok.groupBy("label").agg(F.count("*").alias("t_c")).join(

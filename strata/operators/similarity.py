@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.relational import salted_inner_join
+from strata.session import materialize
 
 
 def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
@@ -24,6 +25,7 @@ def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
 
     Tokens of one id must be distinct.  Returns ``id_a, id_b, jaccard``.
     """
+    sets = materialize(sets.select("id", "token"))
     sizes = sets.groupBy("id").agg(F.count("*").alias("n"))
     freq = sets.groupBy("token").agg(F.count("*").alias("freq"))
     ranked = sets.join(freq, "token").join(sizes, "id")

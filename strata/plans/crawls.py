@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.names import bronze_table, export_name, request_path, split_fqn
 from strata.functions.text import name_key, strip_ws
+from strata.session import source_tag
 from strata.sinks.files import write_csv_per_value
 from strata.sinks.tables import save_table
 from strata.sources.crawls import (
@@ -150,7 +151,8 @@ def run_latest_table_documents(spark: SparkSession, d: str) -> DataFrame:
     from strata.sinks.current import merge_latest
 
     docs = latest_summary(latest_documents(_crawls(spark, d)))
-    return merge_latest(spark, docs, "silver", "current_table_documents", ["fqn"], ["fetched_at", "crawl_id"])
+    name = "current_table_documents_" + source_tag(d)
+    return merge_latest(spark, docs, "silver", name, ["fqn"], ["fetched_at", "crawl_id"])
 
 
 def run_column_history(spark: SparkSession, d: str) -> DataFrame:

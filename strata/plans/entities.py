@@ -14,6 +14,7 @@ from strata.functions.text import name_key, spaced_key, strip_ws
 from strata.operators.graph import connected_components, hierarchy_closure
 from strata.operators.relational import full_outer_pairs, override, salted_inner_join
 from strata.sinks.current import merge_latest
+from strata.session import materialize, source_tag
 from strata.sinks.tables import save_table
 from strata.sources.crawls import vget
 from strata.sources.pages import PAGE_CTES_SQL, classify_pages, current_versions, entity_records, list_size, live
@@ -146,14 +147,16 @@ def team_rows(current: DataFrame) -> DataFrame:
 def run_user_current_upsert(spark: SparkSession, d: str) -> DataFrame:
     """Upsert each user's newest version into the current user table."""
     rows = user_rows(_current(spark, d, "users"))
-    merged = merge_latest(spark, rows, "silver", "current_users", ["id"], _ORDER, ("last_seen_at",))
+    name = "current_users_" + source_tag(d)
+    merged = merge_latest(spark, rows, "silver", name, ["id"], _ORDER, ("last_seen_at",))
     return merged.select(*USER_COLUMNS)
 
 
 def run_team_current_upsert(spark: SparkSession, d: str) -> DataFrame:
     """Upsert each team's newest version into the current team table."""
     rows = team_rows(_current(spark, d, "teams"))
-    merged = merge_latest(spark, rows, "silver", "current_teams", ["id"], _ORDER, ("last_seen_at",))
+    name = "current_teams_" + source_tag(d)
+    merged = merge_latest(spark, rows, "silver", name, ["id"], _ORDER, ("last_seen_at",))
     return merged.select(*TEAM_COLUMNS)
 
 
@@ -354,7 +357,7 @@ def run_team_hierarchy_closure(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_team_hierarchy_user_rollup(spark: SparkSession, d: str) -> DataFrame:
-    cur = _current(spark, d)
+    cur = materialize(_current(spark, d).select("kind", "id", "deleted", "parents", "teams"))
     closure = hierarchy_closure(spark, team_edges(cur))
     live_cur = live(cur)
     teams = live_cur.where(F.col("kind") == "teams").select(F.col("id").alias("team_id"))
@@ -385,7 +388,7 @@ def run_team_hierarchy_user_rollup(spark: SparkSession, d: str) -> DataFrame:
 
 def run_domain_link_components(spark: SparkSession, d: str) -> DataFrame:
     """Connected groups of users, teams and domains (domain references, team memberships)."""
-    cur = live(_current(spark, d))
+    cur = materialize(live(_current(spark, d)).select("kind", "id", "domains", "teams"))
     ents = cur.select(
         F.col("id").alias("node_id"), F.when(F.col("kind") == "users", "user").otherwise("team").alias("node_kind")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import name_key, strip_ws
 from strata.operators.classify import naive_bayes_predict
 from strata.operators.similarity import jaccard_pairs
+from strata.session import materialize
 from strata.sources.crawls import column_elements, latest_documents, usable, vget
 from strata.sources.tables import read_table
 
@@ -85,7 +86,7 @@ def document_tokens(latest: DataFrame) -> DataFrame:
 
 
 def run_table_domain_classifier(spark: SparkSession, d: str) -> DataFrame:
-    latest = latest_documents(read_table(spark, d, "table_crawls"))
+    latest = materialize(latest_documents(read_table(spark, d, "table_crawls")).select("fqn", "name"))
     domains = read_table(spark, d, "table_domains").where(F.col("Domain").isNotNull()).select(
         F.col("Schema_name").alias("name"), strip_ws(F.col("Domain")).alias("dom")
     )

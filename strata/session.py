@@ -45,3 +45,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     return _join(checkpoint_root(spark), *parts)
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return it read from there.
+
+    For an intermediate result that several later steps read: it is computed
+    once, lineage is cut, and a lost executor does not force recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def source_tag(*parts: str) -> str:
+    """Short stable tag of a source folder (and any shape parts).
+
+    Tables that accumulate across runs (current-state tables, stream outputs)
+    carry it in their name, so two source catalogs never merge into one table.
+    """
+    import hashlib
+
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]

@@ -17,13 +17,11 @@ restart changes nothing, and results do not depend on batch boundaries.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sinks.current import read_current, upsert
-from strata.session import checkpoint_path, layer_path
+from strata.session import checkpoint_path, layer_path, source_tag
 from strata.sources.crawls import CRAWL_CTES_SQL as _C
 from strata.sources.crawls import classify, vget
 from strata.sources.pages import PAGE_CTES_SQL as _P
@@ -37,7 +35,7 @@ COUNT_COLUMNS = ("window_start", "service", "responses", "failed")
 
 def stream_id(*parts: str) -> str:
     """Short stable id of a stream's source and output shape, naming its checkpoint and tables."""
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+    return source_tag(*parts)
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, glob: str, max_files: int | None = None) -> DataFrame:
