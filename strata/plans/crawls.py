@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.names import bronze_table, export_name, request_path, split_fqn
 from strata.functions.text import name_key, strip_ws
+from strata.operators.ordered import min_after, previous_in_order
 from strata.session import source_tag
 from strata.sinks.files import write_csv_per_value
 from strata.sinks.tables import save_table
@@ -180,16 +181,17 @@ def run_column_history(spark: SparkSession, d: str) -> DataFrame:
 def run_schema_change_log(spark: SparkSession, d: str) -> DataFrame:
     """Columns added, dropped or retyped between consecutive usable responses of a table.
 
-    The predecessor of each response comes from a window over slim
-    per-response rows.  Each response's columns (the first element bearing a
-    name represents it) come from one aggregation keyed by (crawl_id, name),
-    and the comparison is an equi-join keyed by the pair of crawl ids, so a
-    table with many versions spreads over many tasks.
+    The predecessor of each response comes from ``previous_in_order`` over
+    slim per-response rows, balanced even for a table fetched very often.
+    Each response's columns (the first element bearing a name represents it)
+    come from one aggregation keyed by (crawl_id, name), and the comparison is
+    an equi-join keyed by the pair of crawl ids.
     """
     u = usable(_crawls(spark, d))
     resp = u.select("fqn", "crawl_id", "fetched_at").dropDuplicates(["crawl_id"])
-    w = Window.partitionBy("fqn").orderBy("fetched_at", "crawl_id")
-    pairs = resp.withColumn("prev_id", F.lag("crawl_id").over(w)).where(F.col("prev_id").isNotNull())
+    pairs = previous_in_order(resp, "fqn", "fetched_at", "crawl_id", "crawl_id", "prev_id").where(
+        F.col("prev_id").isNotNull()
+    )
     el = column_elements(u, "crawl_id").select(
         "crawl_id",
         "position",
@@ -326,22 +328,16 @@ def run_late_crawl_report(spark: SparkSession, d: str, threshold_seconds: int =
     """Responses landing over an hour late, and whether a newer usable one had already landed.
 
     A late response is superseded when some usable response for its path was
-    fetched later but landed earlier.  That is one running minimum: over the
-    path's responses in descending fetch order, the least landing time of the
-    usable ones fetched strictly later.  No pairing of responses is needed.
+    fetched later but landed earlier: the least landing time of the usable
+    responses fetched strictly later (``min_after``, balanced per path and
+    hour) is before its own.  No pairing of responses is needed.
     """
     c = classify(_crawls(spark, d)).select(
         "crawl_id", "path", "fetched_at", "landed_at", (F.col("outcome") == "ok").alias("ok")
     ).dropDuplicates(["crawl_id"])
-    later = (
-        Window.partitionBy("path")
-        .orderBy(F.unix_micros("fetched_at").desc())
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
     delay = _secs("landed_at") - _secs("fetched_at")
-    marked = c.withColumn("delay_seconds", delay).withColumn(
-        "_min_landed", F.min(F.when(F.col("ok"), F.col("landed_at"))).over(later)
-    )
+    c = c.withColumn("_usable_landed", F.when(F.col("ok"), F.col("landed_at")))
+    marked = min_after(c, "path", "fetched_at", "_usable_landed", "_min_landed").withColumn("delay_seconds", delay)
     return marked.where(F.col("delay_seconds") > threshold_seconds).select(
         "crawl_id",
         "path",

@@ -179,3 +179,27 @@ def test_naive_bayes_held_out_accuracy(spark):
     pred = naive_bayes_predict(tokens, lab).join(lab, "doc")
     acc = pred.select(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.9
+
+
+def test_bucketed_previous_and_min_after_match_brute_force(spark):
+    import datetime as dt
+
+    from strata.operators.ordered import min_after, previous_in_order
+
+    rnd = random.Random(9)
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    for i in range(300):
+        key = rnd.choice(["hot"] * 6 + ["a", "b"])
+        ts = base + dt.timedelta(minutes=rnd.randint(0, 600))  # several hours, many rows per hour
+        val = rnd.choice([None, rnd.randint(0, 1000)])
+        rows.append((key, ts, i, val))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, id int, v int")
+    prev = {r.id: r.p for r in previous_in_order(df, "k", "ts", "id", "id", "p").collect()}
+    mins = {r.id: r.m for r in min_after(df, "k", "ts", "v", "m").collect()}
+    for k in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2]))
+        for j, r in enumerate(mine):
+            assert prev[r[2]] == (mine[j - 1][2] if j else None)
+            later = [x[3] for x in mine if x[1] > r[1] and x[3] is not None]
+            assert mins[r[2]] == (min(later) if later else None)
