@@ -203,3 +203,37 @@ def test_bucketed_previous_and_min_after_match_brute_force(spark):
             assert prev[r[2]] == (mine[j - 1][2] if j else None)
             later = [x[3] for x in mine if x[1] > r[1] and x[3] is not None]
             assert mins[r[2]] == (min(later) if later else None)
+
+
+def test_widen_and_listing(spark):
+    from strata.operators.nested import widen
+    from strata.sources.listing import list_tables
+
+    df = spark.createDataFrame([({"a": "1", "b": "x"},), ({"c": "3"},)], "m map<string,string>")
+    out = widen(df, "m")
+    assert out.columns == ["a", "b", "c"]
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted([("1", "x", None), (None, None, "3")], key=repr)
+    with pytest.raises(ValueError):
+        widen(spark.createDataFrame([({"a": "1", "A": "2"},)], "m map<string,string>"), "m")
+    spark.sql("CREATE DATABASE IF NOT EXISTS listing_test")
+    spark.range(3).write.mode("overwrite").saveAsTable("listing_test.bronze_t_postgres_schema")
+    spark.range(1).createOrReplaceTempView("scratch_view")
+    names = [r.tableName for r in list_tables(spark, "listing_test").collect()]
+    assert names == ["bronze_t_postgres_schema"]
+
+
+def test_export_tables(spark, tmp_path):
+    from strata.sinks.files import export_tables
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS export_test")
+    spark.createDataFrame([(1, [1, 2])], "id int, xs array<int>").write.mode("overwrite").saveAsTable(
+        "export_test.bronze_a_postgres_schema"
+    )
+    spark.range(1).write.mode("overwrite").saveAsTable("export_test.bronze_users_omd_data")
+    listing = spark.createDataFrame(
+        [("export_test", "bronze_a_postgres_schema"), ("export_test", "bronze_users_omd_data")], "namespace string, tableName string"
+    )
+    paths = export_tables(spark, listing, str(tmp_path))
+    assert [p.rsplit("/", 1)[1] for p in paths] == ["gold_a_postgres_schema.csv"]
+    back = spark.read.options(header=True).csv(paths[0]).collect()
+    assert [tuple(r) for r in back] == [("1", "[1,2]")]
