@@ -556,7 +556,7 @@ def run_nesting_depth_by_table(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 # DuckDB-dialect statements over a ``table_crawls`` view (plus other raw tables
 # where named); tests compare them with the Spark jobs.
 

@@ -411,7 +411,7 @@ def run_domain_link_components(spark: SparkSession, d: str) -> DataFrame:
     return nodes.join(labels, "node_id").select("node_id", "node_kind", "component_id")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 # DuckDB-dialect statements over an ``entity_pages`` view (plus other raw
 # tables where named); tests compare them with the Spark jobs.
 

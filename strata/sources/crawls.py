@@ -138,7 +138,7 @@ def descriptor_rows(latest: DataFrame) -> DataFrame:
     ).select(*DESCRIPTOR_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) over a ``table_crawls`` view, used by tests to
+# Check SQL (DuckDB dialect) over a ``table_crawls`` view, used by tests to
 # check the Spark plans.  ``cls`` classifies each distinct response, ``u`` keeps
 # usable ones, ``latest`` the newest usable per fqn and ``lel`` its elements.
 CRAWL_CTES_SQL = r"""

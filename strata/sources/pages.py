@@ -133,7 +133,7 @@ def live(current: DataFrame) -> DataFrame:
     return current.where(~F.coalesce(F.col("deleted"), F.lit(False)))
 
 
-# Reference SQL (DuckDB dialect) over an ``entity_pages`` view, used by tests.
+# Check SQL (DuckDB dialect) over an ``entity_pages`` view, used by tests.
 # ``rec`` holds entity records, ``cur`` the current version per (kind, id) and
 # ``live`` the current versions not marked deleted.
 PAGE_CTES_SQL = r"""

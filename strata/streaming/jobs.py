@@ -190,7 +190,7 @@ def run_hourly_crawl_counts_stream(spark: SparkSession, d: str) -> DataFrame:
     return hourly_crawl_counts(spark, d, glob="table_crawls.parquet")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 # DuckDB-dialect statements giving the final tables after all rows, whatever
 # the batch boundaries; tests compare them with the streams.
 

@@ -1,4 +1,4 @@
-"""Streams: same result as the reference SQL, and restart from the checkpoint
+"""Streams: same result as the check SQL, and restart from the checkpoint
 without losing or double-applying rows, whatever the file boundaries."""
 
 from __future__ import annotations
