@@ -152,7 +152,7 @@ def run_latest_table_documents(spark: SparkSession, d: str) -> DataFrame:
     from strata.sinks.current import merge_latest
 
     docs = latest_summary(latest_documents(_crawls(spark, d)))
-    name = "current_table_documents_" + source_tag(d)
+    name = "current_table_documents_" + source_tag(d, *docs.columns)
     return merge_latest(spark, docs, "silver", name, ["fqn"], ["fetched_at", "crawl_id"])
 
 

@@ -147,7 +147,7 @@ def team_rows(current: DataFrame) -> DataFrame:
 def run_user_current_upsert(spark: SparkSession, d: str) -> DataFrame:
     """Upsert each user's newest version into the current user table."""
     rows = user_rows(_current(spark, d, "users"))
-    name = "current_users_" + source_tag(d)
+    name = "current_users_" + source_tag(d, *rows.columns)
     merged = merge_latest(spark, rows, "silver", name, ["id"], _ORDER, ("last_seen_at",))
     return merged.select(*USER_COLUMNS)
 
@@ -155,7 +155,7 @@ def run_user_current_upsert(spark: SparkSession, d: str) -> DataFrame:
 def run_team_current_upsert(spark: SparkSession, d: str) -> DataFrame:
     """Upsert each team's newest version into the current team table."""
     rows = team_rows(_current(spark, d, "teams"))
-    name = "current_teams_" + source_tag(d)
+    name = "current_teams_" + source_tag(d, *rows.columns)
     merged = merge_latest(spark, rows, "silver", name, ["id"], _ORDER, ("last_seen_at",))
     return merged.select(*TEAM_COLUMNS)
 
