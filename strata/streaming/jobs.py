@@ -34,7 +34,12 @@ COUNT_COLUMNS = ("window_start", "service", "responses", "failed")
 
 
 def stream_id(*parts: str) -> str:
-    """Short stable id of a stream's source and output shape, naming its checkpoint and tables."""
+    """Short stable id naming a stream's tables and checkpoint.
+
+    The checkpoint's id includes the output location, so progress recorded
+    in the checkpoint always belongs to the table it names: pointing a job at
+    another lakehouse starts a fresh stream rather than skipping files.
+    """
     return source_tag(*parts)
 
 
@@ -66,8 +71,8 @@ def land_crawls(
     max_files: int | None = None,
 ) -> DataFrame:
     """Process every new crawl file; return the current-documents table."""
-    sid = stream_id("land_crawls", source_dir, glob, *DOC_COLUMNS)
-    current_root = current_root or layer_path(spark, "silver", f"stream_current_documents_{sid}")
+    current_root = current_root or layer_path(spark, "silver", "stream_current_documents_" + stream_id(source_dir, glob, *DOC_COLUMNS))
+    sid = stream_id("land_crawls", source_dir, glob, current_root)
     quarantine_root = quarantine_root or layer_path(spark, "quarantine", f"stream_table_crawls_{sid}")
     checkpoint = checkpoint or checkpoint_path(spark, "streams", f"land_crawls_{sid}")
 
@@ -106,8 +111,8 @@ def upsert_users(
     max_files: int | None = None,
 ) -> DataFrame:
     """Process every new users page file; return the current user table."""
-    sid = stream_id("upsert_users", source_dir, glob, *USER_COLUMNS)
-    current_root = current_root or layer_path(spark, "silver", f"stream_current_users_{sid}")
+    current_root = current_root or layer_path(spark, "silver", "stream_current_users_" + stream_id(source_dir, glob, *USER_COLUMNS))
+    sid = stream_id("upsert_users", source_dir, glob, current_root)
     checkpoint = checkpoint or checkpoint_path(spark, "streams", f"upsert_users_{sid}")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -150,8 +155,10 @@ def hourly_crawl_counts(
     order, it only ever drops responses the delay rule excludes anyway.
     Updated window counts are merged into the output table after each batch.
     """
-    sid = stream_id("hourly_crawl_counts", source_dir, glob, max_delay, *COUNT_COLUMNS)
-    counts_root = counts_root or layer_path(spark, "gold", f"stream_hourly_crawl_counts_{sid}")
+    counts_root = counts_root or layer_path(
+        spark, "gold", "stream_hourly_crawl_counts_" + stream_id(source_dir, glob, max_delay, *COUNT_COLUMNS)
+    )
+    sid = stream_id("hourly_crawl_counts", source_dir, glob, max_delay, counts_root)
     checkpoint = checkpoint or checkpoint_path(spark, "streams", f"hourly_crawl_counts_{sid}")
 
     stream = read_stream(spark, source_dir, "table_crawls", glob, max_files)
