@@ -395,10 +395,10 @@ def run_domain_link_components(spark: SparkSession, d: str) -> DataFrame:
     dom_edges = cur.select(F.col("id").alias("src"), F.explode("domains").alias("x")).select(
         "src", F.col("x.id").alias("dst"), F.lit("domain").alias("dst_kind")
     )
-    team_edges_ = cur.where(F.col("kind") == "users").select(F.col("id").alias("src"), F.explode("teams").alias("x")).select(
+    member_edges = cur.where(F.col("kind") == "users").select(F.col("id").alias("src"), F.explode("teams").alias("x")).select(
         "src", F.col("x.id").alias("dst"), F.lit("team").alias("dst_kind")
     )
-    edges = dom_edges.unionByName(team_edges_).where(F.col("dst").isNotNull())
+    edges = dom_edges.unionByName(member_edges).where(F.col("dst").isNotNull())
     referenced = edges.select(F.col("dst").alias("node_id"), F.col("dst_kind").alias("node_kind"))
     # An entity's own kind wins over how others reference its id.
     nodes = ents.unionByName(referenced).groupBy("node_id").agg(
