@@ -70,14 +70,14 @@ def latest_documents(crawls: DataFrame) -> DataFrame:
     identical and so harmless here.
     """
     u = usable(crawls)
-    best = F.max_by(
-        F.struct("service", "crawl_id", "fetched_at", "doc", "columns"),
-        F.struct("fetched_at", "crawl_id"),
-    )
+    # Only the document travels through the shuffle; its column list is read
+    # again from it afterwards.
+    best = F.max_by(F.struct("service", "crawl_id", "fetched_at", "doc"), F.struct("fetched_at", "crawl_id"))
     return (
         u.groupBy("fqn")
         .agg(best.alias("d"))
         .select("fqn", "d.*")
+        .withColumn("columns", vget("doc", "$.columns", "array<variant>"))
         .withColumn("name", vget("doc", "$.name", "string"))
         .withColumn("width", F.size("columns"))
     )

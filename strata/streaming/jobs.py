@@ -77,6 +77,8 @@ def land_crawls(
     checkpoint = checkpoint or checkpoint_path(spark, "streams", f"land_crawls_{sid}")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            return
         s = batch.sparkSession
         c = classify(batch)
         ok = c.where(F.col("outcome") == "ok").select(
@@ -116,6 +118,8 @@ def upsert_users(
     checkpoint = checkpoint or checkpoint_path(spark, "streams", f"upsert_users_{sid}")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            return
         cur = current_versions(entity_records(batch.where(F.col("kind") == "users")))
         rows = cur.select(
             "id",
@@ -170,6 +174,8 @@ def hourly_crawl_counts(
     )
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            return
         rows = batch.select(
             F.col("w.start").alias("window_start"), "service", "responses", "failed", F.lit(epoch_id).alias("_epoch")
         )
