@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions.names import bronze_table, export_name, request_path, split_fqn
 from strata.functions.text import name_key, strip_ws
 from strata.operators.ordered import min_after, previous_in_order
-from strata.session import source_tag
+from strata.session import materialize, source_tag
 from strata.sinks.files import write_csv_per_value
 from strata.sinks.tables import save_table
 from strata.sources.crawls import (
@@ -156,25 +156,44 @@ def run_latest_table_documents(spark: SparkSession, d: str) -> DataFrame:
     return merge_latest(spark, docs, "silver", name, ["fqn"], ["fetched_at", "crawl_id"])
 
 
-def run_column_history(spark: SparkSession, d: str) -> DataFrame:
-    crawls = _crawls(spark, d)
-    names = F.array_distinct(
-        F.filter(F.transform("columns", lambda e: vget(e, "$.name", "string")), lambda x: x.isNotNull())
+def _column_slim(crawls: DataFrame) -> DataFrame:
+    """Usable responses reduced to their column names and types, parsed once and stored.
+
+    ``fqn, crawl_id, fetched_at, cols`` with ``cols`` an array of
+    ``struct<position, column_name, dataType>``; several reports read it twice.
+    """
+    cols = F.transform(
+        "columns",
+        lambda e, i: F.struct(
+            (i + 1).cast("int").alias("position"),
+            vget(e, "$.name", "string").alias("column_name"),
+            vget(e, "$.dataType", "string").alias("dataType"),
+        ),
     )
-    seen = usable(crawls).select("fqn", "crawl_id", "fetched_at", F.explode(names).alias("column_name"))
-    hist = seen.groupBy("fqn", "column_name").agg(
+    return materialize(usable(crawls).select("fqn", "crawl_id", "fetched_at", cols.alias("cols")))
+
+
+def run_column_history(spark: SparkSession, d: str) -> DataFrame:
+    """First and last sighting of every column of every table, and whether it is still there.
+
+    One pass: each usable response contributes its distinct column names (or
+    one NULL row when it has none, so it still counts as a version of its
+    table).  One aggregation per (fqn, name) keeps the newest response holding
+    the name; a window over those aggregated rows finds each table's newest
+    response, so no second parse of the documents is needed.
+    """
+    u = usable(_crawls(spark, d))
+    names = F.array_distinct(F.filter(F.transform("columns", lambda e: vget(e, "$.name", "string")), lambda x: x.isNotNull()))
+    seen = u.select("fqn", "crawl_id", "fetched_at", F.explode_outer(names).alias("column_name"))
+    per = seen.groupBy("fqn", "column_name").agg(
         F.min("fetched_at").alias("first_seen_at"),
         F.max("fetched_at").alias("last_seen_at"),
         F.count_distinct("crawl_id").alias("responses"),
+        F.max(F.struct("fetched_at", "crawl_id")).alias("_last"),
     )
-    now = latest_documents(crawls).select("fqn", F.explode(names).alias("column_name"), F.lit(True).alias("present_now"))
-    return hist.join(now, ["fqn", "column_name"], "left").select(
-        "fqn",
-        "column_name",
-        "first_seen_at",
-        "last_seen_at",
-        "responses",
-        F.coalesce("present_now", F.lit(False)).alias("present_now"),
+    newest = F.max("_last").over(Window.partitionBy("fqn"))
+    return per.withColumn("present_now", F.col("_last") == newest).where(F.col("column_name").isNotNull()).select(
+        "fqn", "column_name", "first_seen_at", "last_seen_at", "responses", "present_now"
     )
 
 
@@ -187,17 +206,12 @@ def run_schema_change_log(spark: SparkSession, d: str) -> DataFrame:
     come from one aggregation keyed by (crawl_id, name), and the comparison is
     an equi-join keyed by the pair of crawl ids.
     """
-    u = usable(_crawls(spark, d))
-    resp = u.select("fqn", "crawl_id", "fetched_at").dropDuplicates(["crawl_id"])
+    slim = _column_slim(_crawls(spark, d))
+    resp = slim.select("fqn", "crawl_id", "fetched_at").dropDuplicates(["crawl_id"])
     pairs = previous_in_order(resp, "fqn", "fetched_at", "crawl_id", "crawl_id", "prev_id").where(
         F.col("prev_id").isNotNull()
     )
-    el = column_elements(u, "crawl_id").select(
-        "crawl_id",
-        "position",
-        vget("e", "$.name", "string").alias("column_name"),
-        vget("e", "$.dataType", "string").alias("dataType"),
-    )
+    el = slim.select("crawl_id", F.inline("cols"))
     cols = (
         el.where(F.col("column_name").isNotNull())
         .groupBy("crawl_id", "column_name")

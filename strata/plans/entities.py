@@ -233,7 +233,9 @@ def run_user_team_domain_pairs(spark: SparkSession, d: str) -> DataFrame:
     The pairing joins on domain id; a domain holding many users and teams is
     split over tasks by salting the user side.
     """
-    m = memberships(live(_current(spark, d))).where(F.col("d.id").isNotNull())
+    m = materialize(
+        memberships(live(_current(spark, d))).where(F.col("d.id").isNotNull()).select("kind", "id", F.col("d.id").alias("dom"))
+    ).select("kind", "id", F.struct(F.col("dom").alias("id")).alias("d"))
     users = m.where(F.col("kind") == "users").select(F.col("id").alias("user_id"), F.col("d.id").alias("_ud")).distinct()
     teams = m.where(F.col("kind") == "teams").select(F.col("id").alias("team_id"), F.col("d.id").alias("_td")).distinct()
     pairs = salted_inner_join(users, teams, "_ud", "_td", F.xxhash64("user_id"))
@@ -300,7 +302,9 @@ def run_entity_attribute_profile(spark: SparkSession, d: str) -> DataFrame:
 
 def directory_from_entities(current: DataFrame, overrides: DataFrame, default_name: str = "UNKNOWN") -> DataFrame:
     """Domain directory over every domain of each live user and team, values kept whole."""
-    cur = live(current)
+    cur = materialize(
+        live(current).select("kind", "id", "displayName", "email", "teamType", "fullyQualifiedName", "description", "domains")
+    )
     users = cur.where(F.col("kind") == "users").select(
         "id",
         F.col("displayName").alias("User_Name"),

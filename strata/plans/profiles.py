@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import name_key, strip_ws
@@ -35,11 +35,12 @@ def run_approx_column_name_heavy_hitters(spark: SparkSession, d: str, min_share:
     """Column-name keys above ``min_share`` of all current columns.
 
     The per-key counts are an aggregation combined map-side, so they cost one
-    small shuffle and are exact; the share is against the exact total.
+    small shuffle and are exact.  The total is summed over those per-key
+    counts (one row per distinct name), so the documents are parsed once.
     """
     el = _keys(column_elements(latest_documents(read_table(spark, d, "table_crawls")), "fqn"))
     counts = el.groupBy("column_key").agg(F.count("*").alias("n"))
-    total = el.select(F.count("*")).scalar()
+    total = F.sum("n").over(Window.partitionBy())
     return counts.select("column_key", (F.col("n") / total).alias("share_estimate")).where(
         F.col("share_estimate") > min_share
     )
