@@ -34,7 +34,12 @@ def _current(spark: SparkSession, d: str, kind: str | None = None) -> DataFrame:
 
 
 def page_validation(pages: DataFrame) -> DataFrame:
-    c = classify_pages(pages.dropDuplicates(["page_id"]))
+    """One row per page_id: outcome, entity counts and paging total.
+
+    Copies of a page are removed after parsing, on the slim result, so no
+    page body travels through a shuffle.
+    """
+    c = classify_pages(pages)
     ok = F.col("outcome") == "ok"
     missing = F.size(F.filter("data", lambda e: vget(e, "$.id", "string").isNull()))
     return c.select(
@@ -46,15 +51,22 @@ def page_validation(pages: DataFrame) -> DataFrame:
         F.when(ok, F.size("data")).cast("int").alias("entity_count"),
         F.when(ok, missing).cast("int").alias("missing_id"),
         vget("doc", "$.paging.total", "bigint").alias("paging_total"),
-        "body",
-    )
+    ).dropDuplicates(["page_id"])
+
+
+def failed_pages(pages: DataFrame) -> DataFrame:
+    """Pages that are not ok, once per page_id, with the reason and the body as received."""
+    c = classify_pages(pages).where(F.col("outcome") != "ok")
+    return c.select(
+        "page_id", "kind", "status", "fetched_at", F.col("outcome").alias("reason"), "body"
+    ).dropDuplicates(["page_id"])
 
 
 def run_entity_page_validation(spark: SparkSession, d: str) -> DataFrame:
     """Validate every page; pages that are not ok go to the quarantine table."""
-    v = page_validation(_pages(spark, d))
-    save_table(spark, v.where(F.col("outcome") != "ok"), "quarantine", "entity_pages")
-    return v.drop("body")
+    pages = _pages(spark, d)
+    save_table(spark, failed_pages(pages), "quarantine", "entity_pages")
+    return page_validation(pages)
 
 
 def bronze_envelopes(pages: DataFrame) -> DataFrame:
@@ -79,10 +91,7 @@ def bronze_envelopes(pages: DataFrame) -> DataFrame:
 def run_bronze_entity_extract(spark: SparkSession, d: str) -> DataFrame:
     """Land good pages as bronze envelope tables per kind; quarantine the rest."""
     pages = _pages(spark, d)
-    bad = page_validation(pages).where(F.col("outcome") != "ok").select(
-        "page_id", "kind", "status", "fetched_at", F.col("outcome").alias("reason"), "body"
-    )
-    save_table(spark, bad, "quarantine", "entity_pages")
+    save_table(spark, failed_pages(pages), "quarantine", "entity_pages")
     return save_table(spark, bronze_envelopes(pages), "bronze", "entity_envelopes", partition_by=["kind"]).select(
         "page_id", "kind", "fetched_at", "bronze_table", "entity_count", "paging_total", "paging_after", "data"
     )
