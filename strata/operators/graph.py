@@ -26,7 +26,9 @@ def hierarchy_closure(spark: SparkSession, edges: DataFrame) -> DataFrame:
 
     A recursive query walks up one level per iteration.  A walk stops when it
     would revisit a node, so cycles end; a node on a cycle reaches itself and
-    is its own ancestor.
+    is its own ancestor.  Each walk is a simple path, so in a hierarchy where
+    every child has one parent the work is one row per (child, ancestor); with
+    many parents per child it grows with the number of distinct paths.
     """
     return spark.sql(_CLOSURE_SQL, edges=edges.select("child", "parent"))
 
