@@ -237,3 +237,12 @@ def test_export_tables(spark, tmp_path):
     assert [p.rsplit("/", 1)[1] for p in paths] == ["gold_a_postgres_schema.csv"]
     back = spark.read.options(header=True).csv(paths[0]).collect()
     assert [tuple(r) for r in back] == [("1", "[1,2]")]
+
+
+def test_widen_refuses_too_many_keys(spark):
+    from strata.operators.nested import map_keys_seen
+
+    df = spark.createDataFrame([({f"k{i}": "v" for i in range(5)},)], "m map<string,string>")
+    assert map_keys_seen(df, "m", max_keys=5) == [f"k{i}" for i in range(5)]
+    with pytest.raises(ValueError):
+        map_keys_seen(df, "m", max_keys=4)
