@@ -1,6 +1,6 @@
 """Run one job from the command line, for example under spark-submit:
 
-    spark-submit --py-files strata.zip -m strata gold_domain_directory /data/catalog
+    spark-submit --py-files strata.zip strata/__main__.py gold_domain_directory /data/catalog
     python -m strata full_refresh /data/catalog --show 20
 
 The session comes from the launcher's configuration (master, warehouse,
