@@ -569,3 +569,32 @@ SELECT page_id, kind, fetched_at, 'bronze_' || kind || '_omd_data' AS bronze_tab
            lambda k: {{'key': k, 'value': json_extract_string(x, '$."' || k || '"')}}))
          ELSE MAP {{}} END) AS data
 FROM v WHERE outcome = 'ok'"""
+
+_TEAM_WALK = """
+tedges AS (
+  SELECT DISTINCT id AS child, json_extract_string(p, '$.id') AS parent
+  FROM (SELECT id, unnest(json_extract(e, '$.parents[*]')) AS p FROM live WHERE kind = 'teams')
+  WHERE json_extract_string(p, '$.id') IS NOT NULL),
+walk(team_id, ancestor_id, distance, seen) AS (
+  SELECT child, parent, 1, [child, parent] FROM tedges
+  UNION ALL
+  SELECT w.team_id, t.parent, w.distance + 1, list_append(w.seen, t.parent)
+  FROM walk w JOIN tedges t ON w.ancestor_id = t.child
+  WHERE w.ancestor_id <> w.team_id AND (t.parent = w.team_id OR NOT list_contains(w.seen, t.parent))),
+closure AS (SELECT team_id, ancestor_id, CAST(min(distance) AS INTEGER) AS distance FROM walk GROUP BY 1, 2)
+"""
+
+TEAM_HIERARCHY_CLOSURE_SQL = f"WITH RECURSIVE {PAGE_CTES_SQL}, {_TEAM_WALK} SELECT team_id, ancestor_id, distance FROM closure"
+
+TEAM_HIERARCHY_USER_ROLLUP_SQL = f"""WITH RECURSIVE {PAGE_CTES_SQL}, {_TEAM_WALK},
+lteams AS (SELECT id FROM live WHERE kind = 'teams'),
+mem AS (
+  SELECT DISTINCT json_extract_string(t, '$.id') AS member_of, id AS user_id
+  FROM (SELECT id, unnest(json_extract(e, '$.teams[*]')) AS t FROM live WHERE kind = 'users')
+  WHERE json_extract_string(t, '$.id') IS NOT NULL),
+ids AS (SELECT id AS team_id FROM lteams UNION SELECT ancestor_id FROM closure),
+up AS (SELECT team_id AS member_of, ancestor_id AS team_id FROM closure UNION SELECT id, id FROM lteams),
+direct AS (SELECT member_of AS team_id, count(DISTINCT user_id) AS n FROM mem GROUP BY 1),
+rolled AS (SELECT up.team_id, count(DISTINCT user_id) AS n FROM mem JOIN up ON mem.member_of = up.member_of GROUP BY 1)
+SELECT ids.team_id, coalesce(direct.n, 0) AS direct_members, coalesce(rolled.n, 0) AS all_members
+FROM ids LEFT JOIN direct ON direct.team_id = ids.team_id LEFT JOIN rolled ON rolled.team_id = ids.team_id"""
