@@ -31,7 +31,10 @@ def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     ranked = sets.join(freq, "token").join(sizes, "id")
     # Tokens of each set in global rarity order; the prefix holds the rarest.
     per_set = ranked.groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("freq", "token"))).alias("toks"))
-    plen = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1
+    # A small epsilon keeps n * t from rounding up past a whole number, which
+    # would shorten the prefix and lose pairs exactly at the threshold.
+    eps = 1e-9
+    plen = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - eps) + 1
     prefix = per_set.select("id", "n", F.explode(F.slice("toks", 1, plen.cast("int"))).alias("t")).select(
         "id", "n", F.col("t.token").alias("token")
     )
@@ -41,8 +44,8 @@ def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
         salted_inner_join(a, b, "tok_a", "tok_b", F.xxhash64("id_a"))
         .where(
             (F.col("id_a") < F.col("id_b"))
-            & (F.col("n_b") >= F.col("n_a") * threshold)
-            & (F.col("n_a") >= F.col("n_b") * threshold)
+            & (F.col("n_b") >= F.col("n_a") * threshold - eps)
+            & (F.col("n_a") >= F.col("n_b") * threshold - eps)
         )
         .select("id_a", "id_b", "n_a", "n_b")
         .distinct()

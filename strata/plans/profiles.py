@@ -16,7 +16,7 @@ from strata.functions.text import name_key, strip_ws
 from strata.operators.classify import naive_bayes_predict
 from strata.operators.similarity import jaccard_pairs
 from strata.session import materialize
-from strata.sources.crawls import column_elements, latest_documents, usable, vget
+from strata.sources.crawls import CRAWL_CTES_SQL, column_elements, latest_documents, usable, vget
 from strata.sources.tables import read_table
 
 
@@ -105,3 +105,18 @@ def run_table_domain_classifier(spark: SparkSession, d: str) -> DataFrame:
             F.col("predicted").alias("predicted_domain"),
         )
     )
+
+
+# Check SQL (DuckDB dialect): every pair of current tables whose distinct
+# column-name keys have Jaccard >= 0.8, by brute-force self-join.
+SIMILAR_TABLE_PAIRS_SQL = f"""WITH {CRAWL_CTES_SQL},
+k AS (SELECT DISTINCT fqn, lower(regexp_replace(json_extract_string(e, '$.name'),
+        '^[\\t\\n\\v\\f\\r\\x{{85}}\\p{{Z}}]+|[\\t\\n\\v\\f\\r\\x{{85}}\\p{{Z}}]+$', '', 'g')) AS key FROM lel),
+kk0 AS (SELECT * FROM k WHERE key IS NOT NULL AND key <> ''),
+sz AS (SELECT fqn, count(*) AS n FROM kk0 GROUP BY fqn HAVING count(*) >= 5),
+kk AS (SELECT kk0.* FROM kk0 JOIN sz ON sz.fqn = kk0.fqn),
+pairs AS (SELECT a.fqn AS fqn_a, b.fqn AS fqn_b, count(*) AS common
+          FROM kk a JOIN kk b ON a.key = b.key AND a.fqn < b.fqn GROUP BY 1, 2)
+SELECT fqn_a, fqn_b, common / (sa.n + sb.n - common) AS jaccard
+FROM pairs JOIN sz sa ON sa.fqn = fqn_a JOIN sz sb ON sb.fqn = fqn_b
+WHERE common / (sa.n + sb.n - common) >= 0.8"""
