@@ -93,7 +93,13 @@ def epoch_seconds_text(epoch: Column | str) -> Column:
 def split_fqn(fqn: Column | str) -> Column:
     """Parts of a dotted name, splitting only on dots outside double quotes.
 
-    A part wrapped in double quotes loses them.
+    Read left to right: text between a quote and the next quote is inside.
+    The name is cut at its quotes; dots in the outside pieces (even
+    positions) become a separator character, the pieces are joined back and
+    split on that character.  A part wrapped in double quotes loses them.
     """
-    parts = F.split(_c(fqn), r'\.(?=(?:[^"]*"[^"]*")*[^"]*\z)', -1)
+    sep = "\u0001"
+    pieces = F.split(_c(fqn), '"', -1)
+    marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit("."), F.lit(sep))).otherwise(p))
+    parts = F.split(F.array_join(marked, '"'), sep, -1)
     return F.transform(parts, lambda p: F.regexp_replace(p, r'^"(.*)"\z', "$1"))

@@ -825,3 +825,13 @@ per AS (SELECT fqn, count(*) FILTER (WHERE depth >= 2) AS nested_fields, max(dep
 SELECT l.fqn, l.width AS top_columns, coalesce(per.nested_fields, 0) AS nested_fields,
        CAST(coalesce(per.max_depth, 0) AS INTEGER) AS max_depth
 FROM latest l LEFT JOIN per ON per.fqn = l.fqn"""
+
+TABLE_FQN_PARSE_SQL = f"""WITH {_C},
+f AS (SELECT DISTINCT fqn FROM cls),
+m AS (SELECT fqn, array_to_string(list_transform(string_split(fqn, '"'),
+        lambda p, i: CASE WHEN i % 2 = 1 THEN replace(p, '.', chr(1)) ELSE p END), '"') AS marked FROM f),
+s AS (SELECT fqn, list_transform(string_split(marked, chr(1)),
+        lambda p: CASE WHEN length(p) >= 2 AND starts_with(p, '"') AND ends_with(p, '"')
+                       THEN substr(p, 2, length(p) - 2) ELSE p END) AS parts FROM m)
+SELECT fqn, CAST(len(parts) AS INTEGER) AS parts, parts[1] AS service_name, parts[2] AS database_name,
+       parts[3] AS schema_name, parts[4] AS table_name FROM s"""

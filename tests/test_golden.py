@@ -89,6 +89,8 @@ def test_table_names(spark):
         ('a."b.c".d', ["a", "b.c", "d"]),
         ("single", ["single"]),
         ("x..y", ["x", "", "y"]),
+        ('a."b.c', ["a", '"b.c']),
+        ('"a.b"."c', ["a.b", '"c']),
     ],
 )
 def test_split_fqn(spark, fqn, parts):
