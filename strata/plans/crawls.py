@@ -681,7 +681,7 @@ FROM cls GROUP BY service, outcome"""
 CRAWL_QUARANTINE_SQL = f"""WITH {_C}
 SELECT crawl_id, path, service, status, fetched_at, outcome AS reason, error, body FROM cls WHERE outcome <> 'ok'"""
 
-_REQUESTS = f"""
+REQUESTS_SQL = f"""
 mf AS (SELECT service, prefix, regexp_replace(table_name, {_WS}, '', 'g') AS table_name FROM crawl_manifest),
 req AS (
   SELECT DISTINCT service, prefix, table_name,
@@ -691,9 +691,9 @@ req AS (
   FROM mf WHERE table_name IS NOT NULL AND table_name <> '')
 """
 
-CRAWL_REQUEST_PLAN_SQL = f"WITH {_REQUESTS} SELECT * FROM req"
+CRAWL_REQUEST_PLAN_SQL = f"WITH {REQUESTS_SQL} SELECT * FROM req"
 
-MANIFEST_COVERAGE_SQL = f"""WITH {_C}, {_REQUESTS},
+MANIFEST_COVERAGE_SQL = f"""WITH {_C}, {REQUESTS_SQL},
 rp AS (SELECT DISTINCT path FROM req),
 cp AS (SELECT path, count(DISTINCT crawl_id) AS responses, count(DISTINCT crawl_id) FILTER (WHERE outcome = 'ok') AS usable,
               max(fetched_at) FILTER (WHERE outcome = 'ok') AS last_usable_at FROM cls GROUP BY path)

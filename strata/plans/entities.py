@@ -598,3 +598,19 @@ direct AS (SELECT member_of AS team_id, count(DISTINCT user_id) AS n FROM mem GR
 rolled AS (SELECT up.team_id, count(DISTINCT user_id) AS n FROM mem JOIN up ON mem.member_of = up.member_of GROUP BY 1)
 SELECT ids.team_id, coalesce(direct.n, 0) AS direct_members, coalesce(rolled.n, 0) AS all_members
 FROM ids LEFT JOIN direct ON direct.team_id = ids.team_id LEFT JOIN rolled ON rolled.team_id = ids.team_id"""
+
+DOMAIN_LINK_COMPONENTS_SQL = f"""WITH RECURSIVE {PAGE_CTES_SQL},
+ents AS (SELECT id AS node_id, CASE WHEN kind = 'users' THEN 0 ELSE 1 END AS k FROM live),
+dom AS (SELECT id AS src, json_extract_string(x, '$.id') AS dst, 2 AS k
+        FROM (SELECT id, unnest(json_extract(e, '$.domains[*]')) AS x FROM live)),
+mem AS (SELECT id AS src, json_extract_string(x, '$.id') AS dst, 1 AS k
+        FROM (SELECT id, unnest(json_extract(e, '$.teams[*]')) AS x FROM live WHERE kind = 'users')),
+edges AS (SELECT src, dst, k FROM dom WHERE dst IS NOT NULL UNION ALL SELECT src, dst, k FROM mem WHERE dst IS NOT NULL),
+nodes AS (SELECT node_id, min(k) AS k FROM (SELECT node_id, k FROM ents UNION ALL SELECT dst, k FROM edges) GROUP BY node_id),
+und AS (SELECT src, dst FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+reach(node_id, comp) AS (
+  SELECT node_id, node_id FROM nodes
+  UNION
+  SELECT u.dst, r.comp FROM reach r JOIN und u ON u.src = r.node_id)
+SELECT n.node_id, CASE n.k WHEN 0 THEN 'user' WHEN 1 THEN 'team' ELSE 'domain' END AS node_kind, min(r.comp) AS component_id
+FROM nodes n JOIN reach r ON r.node_id = n.node_id GROUP BY n.node_id, n.k"""
