@@ -1,4 +1,12 @@
-"""Graph operators: ancestor closure of a hierarchy and connected components."""
+"""Graph operators: ancestor closure of a hierarchy and connected components.
+
+Both are loops of joins and aggregations whose number of rounds grows with the
+logarithm of the graph's depth, with no limit on rounds, levels or rows.  Each
+round's result is checkpointed to the session's checkpoint folder, so lineage
+stays short and a lost executor costs one round.  Set
+``spark.cleaner.referenceTracking.cleanCheckpoints`` to have Spark delete the
+files of rounds that nothing refers to any more.
+"""
 
 from __future__ import annotations
 
@@ -7,66 +15,83 @@ from pyspark.sql import functions as F
 
 from strata.session import checkpoint_root
 
-_CLOSURE_SQL = """
-WITH RECURSIVE walk(team_id, ancestor_id, distance, seen) AS (
-  SELECT child, parent, 1, array(child, parent) FROM {edges}
-  UNION ALL
-  SELECT w.team_id, e.parent, w.distance + 1, array_append(w.seen, e.parent)
-  FROM walk w JOIN {edges} e ON w.ancestor_id = e.child
-  WHERE w.ancestor_id <> w.team_id
-    AND (e.parent = w.team_id OR NOT array_contains(w.seen, e.parent))
-)
-SELECT team_id, ancestor_id, CAST(min(distance) AS INT) AS distance
-FROM walk GROUP BY team_id, ancestor_id
-"""
-
 
 def hierarchy_closure(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Every ancestor of every child in ``edges(child, parent)``, with the fewest steps.
 
-    A recursive query walks up one level per iteration.  A walk stops when it
-    would revisit a node, so cycles end; a node on a cycle reaches itself and
-    is its own ancestor.  Each walk is a simple path, so in a hierarchy where
-    every child has one parent the work is one row per (child, ancestor); with
-    many parents per child it grows with the number of distinct paths.
-    """
-    return spark.sql(_CLOSURE_SQL, edges=edges.select("child", "parent"))
-
-
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the least node id of its connected component.
-
-    Min-label propagation over undirected edges: each round every node takes
-    the least label among itself and its neighbours, until no label changes.
-    Rounds are bounded by the graph's diameter.  Each round's labels are
-    checkpointed to the session's checkpoint folder, so lineage stays short
-    and a lost executor costs one round, not the whole walk.  Messages to a
-    node with many neighbours are combined map-side by the ``min`` aggregate.
+    Distances double each round: a pair more than ``step`` and at most
+    ``2 * step`` apart is a pair exactly ``step`` apart followed by a known one.
+    Only distinct (child, ancestor) pairs are kept, never paths, so several
+    parents per child don't multiply rows, and a hierarchy ``n`` levels deep
+    takes about ``log2(n)`` rounds.  A node on a cycle is its own ancestor.
     """
     checkpoint_root(spark)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).distinct()
-    und = und.checkpoint()
-    labels = (
-        nodes.select("node_id")
-        .unionByName(und.select(F.col("src").alias("node_id")))
+    reach = (
+        edges.select(F.col("child").alias("team_id"), F.col("parent").alias("ancestor_id"))
+        .where(F.col("child").isNotNull() & F.col("parent").isNotNull())
         .distinct()
-        .withColumn("component_id", F.col("node_id"))
+        .withColumn("distance", F.lit(1))
         .checkpoint()
     )
-    for _ in range(max_rounds):
-        msgs = und.join(labels, und["src"] == labels["node_id"]).select(
-            F.col("dst").alias("node_id"), F.col("component_id")
+    step = 1
+    while not reach.where(F.col("distance") == step).isEmpty():
+        first = reach.where(F.col("distance") == step).select(
+            "team_id", F.col("ancestor_id").alias("via"), F.col("distance").alias("d1")
         )
-        new = labels.unionByName(msgs).groupBy("node_id").agg(F.min("component_id").alias("component_id")).checkpoint()
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "node_id")
-            .where(F.col("n.component_id") < F.col("o.component_id"))
-            .limit(1)
-            .count()
+        rest = reach.select(F.col("team_id").alias("via"), "ancestor_id", F.col("distance").alias("d2"))
+        longer = first.join(rest, "via").select("team_id", "ancestor_id", (F.col("d1") + F.col("d2")).alias("distance"))
+        reach = (
+            reach.unionByName(longer)
+            .groupBy("team_id", "ancestor_id")
+            .agg(F.min("distance").alias("distance"))
+            .checkpoint()
         )
-        labels = new
-        if changed == 0:
+        step *= 2
+    return reach
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """One round: link every node's neighbours to the least node among them, twice.
+
+    First the neighbours above each node move to its least neighbour, then
+    those below it do.  Components stay as they are while their depth shrinks.
+    """
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    above = both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    below = above.where(F.col("u") != F.col("v")).distinct()
+    low = below.groupBy("u").agg(F.min("v").alias("m"))
+    moved = below.join(low, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the least node id of its connected component.
+
+    ``nodes(node_id)`` may hold nodes without edges; ``edges(src, dst)`` are
+    undirected, and NULL ends and self-links are ignored.  Every round turns
+    the edges into flatter trees until each component is a star around its
+    least node, which is when a round changes nothing; rounds grow with the
+    logarithm of the component's size, not with its diameter.  Minima are
+    combined in each task before the shuffle, so a node with many neighbours
+    needs no single task to hold them.
+    """
+    checkpoint_root(spark)
+    e = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    e = e.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("u") != F.col("v"))).distinct().checkpoint()
+
+    def mark(df: DataFrame):
+        return df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+    before = mark(e)
+    while True:
+        e = _stars(e).checkpoint()
+        after = mark(e)
+        if after == before:
             break
-    return labels
+        before = after
+    named = nodes.select("node_id").unionByName(e.select(F.col("u").alias("node_id")))
+    named = named.unionByName(e.select(F.col("v").alias("node_id"))).distinct()
+    return named.join(e, named["node_id"] == e["u"], "left").select(
+        "node_id", F.coalesce("v", "node_id").alias("component_id")
+    )
