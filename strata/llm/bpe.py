@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 from strata.llm.text import read_documents
 
 #: Texts above this many code points are encoded as a tree of pieces.
-LEAF = 8192
+LEAF = 16_384
 _WINDOW = 64
 _REMEMBERED = 500_000
 _TOGETHER = 500
-_SPACE_BLANK = re.compile(r"\s ")
+_TWO_SPACES = re.compile(r"\s\s")
 
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]  # ids, and each token's start and end in the text
 
@@ -102,20 +102,28 @@ class WordCache:
 
     @staticmethod
     def pieces(text: str) -> list[str]:
-        """The text cut before each blank that stands between two other characters than white space.
+        """The text cut before blanks and around line ends that stand between two other characters.
 
-        Where white space precedes a blank, the tokenizer may take both together, so there is no cut.
+        No token crosses such a cut.  Where several white-space characters meet, the tokenizer may take
+        some together, so texts that have such places are only cut before blanks that follow none.
         """
-        parts = text.split(" ")
-        out = [parts[0], *[" " + p for p in parts[1:]]]
-        if "  " not in text and not _SPACE_BLANK.search(text):
+        if not _TWO_SPACES.search(text):
+            out = []
+            for i, line in enumerate(text.split("\n")):
+                first, *others = line.split(" ")
+                if i:
+                    out.append("\n")
+                if first:
+                    out.append(first)
+                out += [" " + p for p in others]
             return out
-        merged = [out[0]]
-        for p in out[1:]:
+        parts = text.split(" ")
+        merged = [parts[0]]
+        for p in parts[1:]:
             if not merged[-1] or merged[-1][-1].isspace():
-                merged[-1] += p
+                merged[-1] += " " + p
             else:
-                merged.append(p)
+                merged.append(" " + p)
         return merged
 
     def _learn(self, pieces: set[str]) -> None:
@@ -148,7 +156,14 @@ class WordCache:
         cut = [self.pieces(t) for t in texts]
         known = self.known
         if missing := {p for pieces in cut for p in pieces if p not in known}:
-            self._learn(missing)
+            # A point or comma after a letter is a token of its own, so the word before it is enough.
+            ended = [p for p in missing if p[-1:] in (".", ",") and p[-2:-1].isalpha()]
+            stems = {p[:-1] for p in ended} | {".", ","}
+            self._learn({p for p in missing.difference(ended) | stems if p not in known})
+            for p in ended:
+                known[p] = known[p[:-1]] + known[p[-1]]
+                sign = np.array([len(p) - 1, len(p)], np.int32).tobytes()
+                self.places[p] = self.places[p[:-1]] + sign
         return cut
 
     def ids(self, texts: list[str]) -> list[bytes]:

@@ -131,11 +131,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     store = spark.read.schema(SCHEMA).parquet(path)
-    # One row for each shard: the ids of all shards before it.
+    # One row for each shard, which is one for each task that wrote, so it can be sent to all.
     sizes = store.groupBy("shard").agg(F.sum(F.element_at("ends", -1)).alias("size"))
     before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
     docs = store.mapInArrow(documents, "shard int, doc_id long, begin long, ids binary")
-    return docs.join(sizes.select("shard", before.alias("before")), "shard").select(
+    return docs.join(F.broadcast(sizes.select("shard", before.alias("before"))), "shard").select(
         "doc_id", (F.col("before") + F.col("begin")).alias("start"), "ids"
     )
 
