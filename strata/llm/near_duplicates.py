@@ -6,8 +6,8 @@ The exact join runs in four steps.
 2. Shingles are counted by how many different sets have them.  A shingle in one set only can't be
    shared, so a set is a candidate only if enough of its shingles occur elsewhere.  Few are.
 3. Candidates are joined through a prefix of their rarest shared shingles: two sets that overlap
-   enough have a common one there.  First each set is compared with the set that leads most of its
-   shingles, which ties large groups of near copies together with one comparison per member.
+   enough have a common one there.  First each set is compared with a few sets that lead most of its
+   shingles, which ties large groups of near copies together with a comparison or two per member.
 4. The tied sets form groups, and a matrix holds which groups have which prefix shingle, and for each
    group the union of its members' shingles.  A set is matched with other groups through the matrix.
    The overlap with a group's union bounds the overlap with each member, so only groups that pass the
@@ -34,7 +34,9 @@ WORDS = 5
 #: Least overlap, in hundredths of the union.
 LEAST = 75
 #: Members of a group of the matrix at most, so a group's union fits a row.
-GROUP = 64
+GROUP = 256
+#: Rounds in which sets are tied to leaders before groups are formed.
+TIE_ROUNDS = 3
 #: Shingles at most that are known to be everywhere, and sent around by themselves.
 FREQUENT = 100_000
 _EVERYWHERE = np.iinfo(np.int32).max
@@ -188,29 +190,37 @@ def _linked(a: Column, b: Column, n_a: Column, n_b: Column) -> Column:
 def link_sets(sets: DataFrame) -> DataFrame:
     """Component of each candidate in ``sets(key, n, shingles, prefix)``: ``node_id`` and ``component_id``."""
     spark = sets.sparkSession
-    slim = sets.select("key", "n", F.size("shingles").alias("shared"), F.explode("prefix").alias("shingle"))
-    slim = materialize(slim)
+    prefixes = materialize(sets.select("key", "n", F.size("shingles").alias("shared"), F.explode("prefix").alias("shingle")))
     arrays = sets.select(F.col("key").alias("k"), F.col("n").alias("m"), F.col("shingles").alias("others"))
-
-    leaders = slim.groupBy("shingle").agg(F.min("key").alias("leader"))
-    led = slim.join(leaders, "shingle").where("key != leader").groupBy("key", "leader").count()
-    led = led.groupBy("key").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-    compared = sets.select("key", "n", "shingles").join(led, "key").join(arrays, F.col("leader") == F.col("k"))
-    ties = materialize(compared.where(_linked(F.col("shingles"), F.col("others"), F.col("n"), F.col("m"))).select("key", "leader"))
     nodes = sets.select(F.col("key").alias("node_id"))
-    tied = connected_components(spark, nodes, ties.select(F.col("key").alias("src"), F.col("leader").alias("dst")))
-    tied = materialize(tied)
+
+    slim, ties = prefixes.withColumn("component_id", F.col("key")), None
+    for turn in range(TIE_ROUNDS):
+        # Every shingle has one leader, another one each time.  A set is compared with the one that leads most of its own.
+        first = F.min_by(F.struct("key", "component_id"), F.xxhash64("key", F.lit(turn)))
+        leaders = slim.groupBy("shingle").agg(first.alias("first"))
+        led = slim.join(leaders, "shingle").where(F.col("component_id") != F.col("first.component_id"))
+        led = led.groupBy("key", F.col("first.key").alias("leader")).count()
+        led = led.groupBy("key").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+        compared = sets.select("key", "n", "shingles").join(led, "key").join(arrays, F.col("leader") == F.col("k"))
+        new = compared.where(_linked(F.col("shingles"), F.col("others"), F.col("n"), F.col("m")))
+        new = materialize(new.select(F.col("key").alias("src"), F.col("leader").alias("dst")))
+        ties = new if ties is None else ties.unionByName(new)
+        tied = materialize(connected_components(spark, nodes, ties))
+        slim = materialize(prefixes.join(tied.withColumnRenamed("node_id", "key"), "key"))
 
     size = tied.groupBy("component_id").agg(F.count("*").alias("members"))
     part = F.pmod(F.xxhash64("node_id"), F.ceil(F.col("members") / GROUP))
     grouped = tied.join(size, "component_id").select(
-        F.col("node_id").alias("key"), "component_id", F.struct("component_id", part.alias("part")).alias("group")
+        F.col("node_id").alias("key"),
+        F.struct("members", "component_id").alias("tie"),
+        F.struct("component_id", part.alias("part")).alias("group"),
     )
     grouped = materialize(grouped)
-    slim = slim.join(grouped, "key")
+    slim = slim.drop("component_id").join(grouped, "key")
     ranges = [F.min("n").alias("least"), F.max("n").alias("most"), F.max("shared").alias("top")]
-    matrix = slim.groupBy("shingle", F.col("group").alias("other"), F.col("component_id").alias("c")).agg(*ranges)
-    sharing = slim.groupBy("shingle").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y"))
+    matrix = slim.groupBy("shingle", F.col("group").alias("other"), F.col("tie").alias("other_tie")).agg(*ranges)
+    sharing = slim.groupBy("shingle").agg(F.min("tie").alias("x"), F.max("tie").alias("y"))
     sharing = sharing.where("x != y").select("shingle")
     # Neither a set's size nor its shared shingles may rule out every member of the group.
     may = (
@@ -218,7 +228,8 @@ def link_sets(sets: DataFrame) -> DataFrame:
         & (100 * F.col("n") >= LEAST * F.col("least"))
         & ((100 + LEAST) * F.least("shared", "top") >= LEAST * (F.col("n") + F.col("least")))
     )
-    asked = slim.join(sharing, "shingle").join(matrix, "shingle").where((F.col("component_id") != F.col("c")) & may)
+    # Members of smaller components ask for larger ones, so a large group's members ask for few others.
+    asked = slim.join(sharing, "shingle").join(matrix, "shingle").where((F.col("tie") < F.col("other_tie")) & may)
     asked = asked.select("key", "other").distinct()
 
     unions = sets.select("key", "shingles").join(grouped, "key").groupBy("group")
@@ -232,10 +243,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
     ).distinct()
     pairs = pairs.join(sets.select("key", "n", "shingles"), "key").join(arrays, "k")
     links = pairs.where(_linked(F.col("shingles"), F.col("others"), F.col("n"), F.col("m")))
-    both = links.select(F.col("key").alias("src"), F.col("k").alias("dst")).unionByName(
-        tied.select(F.col("node_id").alias("src"), F.col("component_id").alias("dst"))
-    )
-    return connected_components(spark, nodes, both)
+    return connected_components(spark, nodes, links.select(F.col("key").alias("src"), F.col("k").alias("dst")).unionByName(ties))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
