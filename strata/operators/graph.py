@@ -50,19 +50,24 @@ def hierarchy_closure(spark: SparkSession, edges: DataFrame) -> DataFrame:
     return reach
 
 
-def _stars(edges: DataFrame) -> DataFrame:
+#: Edges that one task of a round handles.
+_EDGES_PER_TASK = 1_000_000
+
+
+def _stars(edges: DataFrame, tasks: int) -> DataFrame:
     """One round: link every node's neighbours to the least node among them, twice.
 
     First the neighbours above each node move to its least neighbour, then
     those below it do.  Components stay as they are while their depth shrinks.
+    ``tasks`` follows the number of edges, so late rounds over few edges stay cheap.
     """
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).coalesce(tasks)
     above = both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    below = above.where(F.col("u") != F.col("v")).distinct()
-    low = below.groupBy("u").agg(F.min("v").alias("m"))
+    below = above.where(F.col("u") != F.col("v")).distinct().coalesce(tasks)
+    low = below.groupBy("u").agg(F.min("v").alias("m")).coalesce(tasks)
     moved = below.join(low, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
+    return moved.unionByName(low.select("u", F.col("m").alias("v"))).distinct().coalesce(tasks)
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -85,7 +90,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
 
     before = mark(e)
     while True:
-        e = _stars(e).checkpoint()
+        tasks = 1 + before[0] // _EDGES_PER_TASK
+        e = _stars(e.coalesce(tasks), tasks).checkpoint()
         after = mark(e)
         if after == before:
             break
