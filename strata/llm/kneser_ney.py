@@ -219,9 +219,8 @@ class Model:
                     out[at[hit]] = _mapped(f"{paths[i]}.{values}", "int64").reshape(-1, width)[place[hit]]
         return out
 
-    def score(self, texts: list[str | None]) -> list[tuple[int, int, float, float]]:
-        """Per text: tokens, known tokens, and log10 probabilities by add-one counts and by the model."""
-        before, word, first = _pairs(texts)
+    def probabilities(self, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word occurs, and its probability after the word before it."""
         distinct, which = np.unique(np.concatenate((before, word, [BEGIN])), return_inverse=True)
         stats = self._find(self.word_paths, distinct % np.uint64(self.buckets), distinct, "stats", len(_STATS))
         total, after, once, twice, often = stats.T
@@ -241,8 +240,14 @@ class Model:
         likely = np.where(
             seen, (pair - d[np.minimum(pair, 3)] + held[b] * single[w]) / size, single[w]
         )
-        base = np.log10((count[w] + 1) / (self.tokens + self.vocabulary + 1))
-        sums = [np.concatenate(([0], np.cumsum(x))) for x in (count[w] > 0, base, np.log10(likely))]
+        return count[w], likely
+
+    def score(self, texts: list[str | None]) -> list[tuple[int, int, float, float]]:
+        """Per text: tokens, known tokens, and log10 probabilities by add-one counts and by the model."""
+        before, word, first = _pairs(texts)
+        count, likely = self.probabilities(before, word)
+        base = np.log10((count + 1) / (self.tokens + self.vocabulary + 1))
+        sums = [np.concatenate(([0], np.cumsum(x))) for x in (count > 0, base, np.log10(likely))]
         known, base, model = (s[first[1:]] - s[first[:-1]] for s in sums)
         return list(zip(np.diff(first).tolist(), known.tolist(), base.tolist(), model.tolist()))
 

@@ -35,8 +35,8 @@ WORDS = 5
 LEAST = 75
 #: Members of a group of the matrix at most, so a group's union fits a row.
 GROUP = 256
-#: Rounds in which sets are tied to leaders before groups are formed.
-TIE_ROUNDS = 3
+#: Leaders of a shingle, and leaders that a set is compared with before groups are formed.
+LEADERS = 2
 #: Shingles at most that are known to be everywhere, and sent around by themselves.
 FREQUENT = 100_000
 _EVERYWHERE = np.iinfo(np.int32).max
@@ -62,7 +62,8 @@ def shingle_sets(texts: list[str | None], words: int = WORDS) -> list[np.ndarray
 
 
 def _set_key(s: np.ndarray) -> int:
-    return int(mix(np.array([s.sum(dtype=np.uint64) * np.uint64(3) + np.uint64(len(s))])).view(np.int64)[0])
+    total = s.sum(dtype=np.uint64, keepdims=True)
+    return int(mix(total * np.uint64(3) + np.uint64(len(s))).view(np.int64)[0])
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,20 +195,17 @@ def link_sets(sets: DataFrame) -> DataFrame:
     arrays = sets.select(F.col("key").alias("k"), F.col("n").alias("m"), F.col("shingles").alias("others"))
     nodes = sets.select(F.col("key").alias("node_id"))
 
-    slim, ties = prefixes.withColumn("component_id", F.col("key")), None
-    for turn in range(TIE_ROUNDS):
-        # Every shingle has one leader, another one each time.  A set is compared with the one that leads most of its own.
-        first = F.min_by(F.struct("key", "component_id"), F.xxhash64("key", F.lit(turn)))
-        leaders = slim.groupBy("shingle").agg(first.alias("first"))
-        led = slim.join(leaders, "shingle").where(F.col("component_id") != F.col("first.component_id"))
-        led = led.groupBy("key", F.col("first.key").alias("leader")).count()
-        led = led.groupBy("key").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-        compared = sets.select("key", "n", "shingles").join(led, "key").join(arrays, F.col("leader") == F.col("k"))
-        new = compared.where(_linked(F.col("shingles"), F.col("others"), F.col("n"), F.col("m")))
-        new = materialize(new.select(F.col("key").alias("src"), F.col("leader").alias("dst")))
-        ties = new if ties is None else ties.unionByName(new)
-        tied = materialize(connected_components(spark, nodes, ties))
-        slim = materialize(prefixes.join(tied.withColumnRenamed("node_id", "key"), "key"))
+    # Every shingle has a few leaders.  A set is compared with the ones that lead most of its shingles.
+    first = [F.min_by("key", F.xxhash64("key", F.lit(i))) for i in range(LEADERS)]
+    leaders = prefixes.groupBy("shingle").agg(F.array_distinct(F.array(*first)).alias("leaders"))
+    led = prefixes.join(leaders, "shingle").select("key", F.explode("leaders").alias("leader")).where("key != leader")
+    led = led.groupBy("key", "leader").count().groupBy("key")
+    best = [F.max_by("leader", F.struct("count", F.xxhash64("leader", F.lit(i)))) for i in range(LEADERS)]
+    led = led.agg(F.array_distinct(F.array(*best)).alias("leaders")).select("key", F.explode("leaders").alias("leader"))
+    compared = sets.select("key", "n", "shingles").join(led, "key").join(arrays, F.col("leader") == F.col("k"))
+    ties = compared.where(_linked(F.col("shingles"), F.col("others"), F.col("n"), F.col("m")))
+    ties = materialize(ties.select(F.col("key").alias("src"), F.col("leader").alias("dst")))
+    tied = materialize(connected_components(spark, nodes, ties))
 
     size = tied.groupBy("component_id").agg(F.count("*").alias("members"))
     part = F.pmod(F.xxhash64("node_id"), F.ceil(F.col("members") / GROUP))
@@ -217,7 +215,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
         F.struct("component_id", part.alias("part")).alias("group"),
     )
     grouped = materialize(grouped)
-    slim = slim.drop("component_id").join(grouped, "key")
+    slim = prefixes.join(grouped, "key")
     ranges = [F.min("n").alias("least"), F.max("n").alias("most"), F.max("shared").alias("top")]
     matrix = slim.groupBy("shingle", F.col("group").alias("other"), F.col("tie").alias("other_tie")).agg(*ranges)
     sharing = slim.groupBy("shingle").agg(F.min("tie").alias("x"), F.max("tie").alias("y"))
@@ -271,15 +269,13 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     sets = shared.groupBy("bucket").applyInPandas(
         _candidates, "key long, n long, shingles array<long>, prefix array<long>"
     )
-    components = link_sets(materialize(sets)).select(F.col("node_id").alias("key"), F.col("component_id").alias("c"))
-    own = rows.drop(text)
-    named = own.join(classes, "_row").join(components, "key", "left")
-    named = named.withColumn("c", F.when(F.col("n") > 0, F.coalesce("c", "key")))
-    named = materialize(named)
-    least = named.where("c IS NOT NULL").groupBy(F.col("c").alias("_c")).agg(F.min("doc_id").alias("component_id"))
-    out = named.join(least, F.col("c") == F.col("_c"), "left").withColumn("n_shingles", F.col("n"))
-    out = out.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return out.drop("_row", "key", "n", "c", "_c")
+    components = link_sets(materialize(sets)).select(F.col("node_id").alias("_key"), F.col("component_id").alias("_c"))
+    classes = classes.select("_row", F.col("key").alias("_key"), F.col("n").alias("n_shingles"))
+    named = rows.drop(text).join(classes, "_row").join(components, "_key", "left")
+    named = materialize(named.withColumn("_c", F.when(F.col("n_shingles") > 0, F.coalesce("_c", "_key"))))
+    least = named.where("_c IS NOT NULL").groupBy(F.col("_c").alias("_of")).agg(F.min("doc_id").alias("component_id"))
+    out = named.join(least, F.col("_c") == F.col("_of"), "left")
+    return out.withColumn("component_id", F.coalesce("component_id", "doc_id")).drop("_row", "_key", "_c", "_of")
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
