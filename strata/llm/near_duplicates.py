@@ -11,7 +11,7 @@ The exact join runs in four steps.
 4. The tied sets form groups, and a matrix holds which groups have which prefix shingle, and for each
    group the union of its members' shingles.  A set is matched with other groups through the matrix.
    The overlap with a group's union bounds the overlap with each member, so only groups that pass the
-   bound are opened and their members compared one by one.
+   bound are opened.  One member is tried first, then the others are compared one by one.
 
 Links are exact up to collisions of 64-bit hashes of sets and 58-bit hashes of shingles.
 """
@@ -37,6 +37,8 @@ LEAST = 75
 GROUP = 256
 #: Leaders of a shingle, and leaders that a set is compared with before groups are formed.
 LEADERS = 2
+#: Candidates that one task reads.  They are few, and so are the files that their joins leave.
+SETS_PER_TASK = 2000
 #: Shingles at most that are known to be everywhere, and sent around by themselves.
 FREQUENT = 100_000
 _EVERYWHERE = np.iinfo(np.int32).max
@@ -191,6 +193,7 @@ def _linked(a: Column, b: Column, n_a: Column, n_b: Column) -> Column:
 def link_sets(sets: DataFrame) -> DataFrame:
     """Component of each candidate in ``sets(key, n, shingles, prefix)``: ``node_id`` and ``component_id``."""
     spark = sets.sparkSession
+    sets = sets.coalesce(1 + sets.count() // SETS_PER_TASK)
     prefixes = materialize(sets.select("key", "n", F.size("shingles").alias("shared"), F.explode("prefix").alias("shingle")))
     arrays = sets.select(F.col("key").alias("k"), F.col("n").alias("m"), F.col("shingles").alias("others"))
     nodes = sets.select(F.col("key").alias("node_id"))
@@ -235,6 +238,14 @@ def link_sets(sets: DataFrame) -> DataFrame:
     bound = F.size(F.array_intersect("shingles", "union"))
     opened = asked.join(sets.select("key", "n", "shingles"), "key").join(unions, F.col("other") == F.col("group"))
     opened = materialize(opened.where(100 * bound >= LEAST * F.col("n")).select("key", "other"))
+    # One member of each group first: a set that it links needs no other comparison with that component.
+    tries = opened.join(grouped.groupBy("group").agg(F.min("key").alias("k")), F.col("other") == F.col("group"))
+    tries = tries.join(sets.select("key", "n", "shingles"), "key").join(arrays, "k")
+    tries = tries.where(_linked(F.col("shingles"), F.col("others"), F.col("n"), F.col("m")))
+    tries = materialize(tries.select("key", "k", F.col("other.component_id").alias("done")))
+    ties = ties.unionByName(tries.select(F.col("key").alias("src"), F.col("k").alias("dst")))
+    linked = tries.select(F.col("key").alias("by"), "done").distinct()
+    opened = opened.join(linked, (F.col("key") == F.col("by")) & (F.col("other.component_id") == F.col("done")), "left_anti")
     members = grouped.select("group", F.col("key").alias("k"))
     pairs = opened.join(members, F.col("other") == F.col("group")).select(
         F.least("key", "k").alias("key"), F.greatest("key", "k").alias("k")
