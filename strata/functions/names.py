@@ -81,11 +81,11 @@ def owner_email(owner: Column | str, mail_domain: str = MAIL_DOMAIN) -> Column:
 
 
 def epoch_seconds_text(epoch: Column | str) -> Column:
-    """Epoch seconds as ``yyyy-MM-dd HH:mm:ss`` in UTC, fraction truncated.
+    """Epoch seconds as ``yyyy-MM-dd HH:mm:ss`` in UTC, fraction truncated; NULL for what is no number.
 
     Built on TIMESTAMP_NTZ so the result does not depend on the session time zone.
     """
-    secs = _c(epoch).cast("bigint")
+    secs = _c(epoch).try_cast("bigint")
     ntz = F.timestamp_add("SECOND", secs, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return ntz.cast("string")
 

@@ -43,6 +43,7 @@ def naive_bayes_predict(tokens: DataFrame, labels: DataFrame, alpha: float = 0.5
         .join(own, "doc", "left")
         .withColumn("self", F.when(F.lit(leave_one_out) & (F.col("own_label") == F.col("label")), 1).otherwise(0))
         .withColumn("n", F.col("n_ct") - F.col("self"))
+        .where(F.col("n") > 0)  # else a document's own words would propose its own label
     )
     per = hits.groupBy("doc", "label", "own_label").agg(
         F.sum(F.log(F.col("n") + alpha)).alias("s_hit"), F.count("*").alias("k")

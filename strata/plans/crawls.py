@@ -12,6 +12,8 @@ unaffected by copies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -530,26 +532,39 @@ def run_pii_tagged_columns(spark: SparkSession, d: str, prefix: str = "PII.") ->
 
 # ---------------------------------------------------------------- nested columns
 
-_NESTED_SQL = """
-WITH RECURSIVE el(fqn, position_path, depth, column_path, e) AS (
-  SELECT fqn, CAST(pos + 1 AS STRING), 1, coalesce(try_variant_get(e, '$.name', 'string'), ''), e
-  FROM {docs} LATERAL VIEW posexplode(columns) t AS pos, e
-  UNION ALL
-  SELECT el.fqn, concat(el.position_path, '.', CAST(pos + 1 AS STRING)), el.depth + 1,
-         concat(el.column_path, '.', coalesce(try_variant_get(c, '$.name', 'string'), '')), c
-  FROM el LATERAL VIEW posexplode(try_variant_get(el.e, '$.children', 'array<variant>')) t AS pos, c
-)
-SELECT fqn, position_path, depth, column_path,
-       try_variant_get(e, '$.name', 'string') AS name,
-       try_variant_get(e, '$.dataType', 'string') AS dataType
-FROM el
-"""
+def nested_elements(spark: SparkSession, latest: DataFrame) -> DataFrame:
+    """Every element at any depth of the ``children`` trees, read level by level until none is left.
 
+    Each level is stored, so a level costs one pass over its own elements.
+    """
 
-def nested_elements(spark: SparkSession, latest: DataFrame) -> DataFrame:
-    """Every element at any depth of the ``children`` trees, as a recursive query."""
-    docs = latest.select("fqn", "columns")
-    return spark.sql(_NESTED_SQL, docs=docs).withColumn("depth", F.col("depth").cast("int"))
+    def level(df: DataFrame, children: Column, place: Column, depth: int, path: Column) -> DataFrame:
+        found = df.select("fqn", place.alias("place"), path.alias("path"), F.posexplode(children).alias("pos", "c"))
+        return materialize(
+            found.select(
+                "fqn",
+                F.concat("place", (F.col("pos") + 1).cast("string")).alias("position_path"),
+                F.lit(depth).alias("depth"),
+                F.concat("path", F.coalesce(vget("c", "$.name", "string"), F.lit(""))).alias("column_path"),
+                F.col("c").alias("e"),
+            )
+        )
+
+    new = level(latest.select("fqn", "columns"), F.col("columns"), F.lit(""), 1, F.lit(""))
+    levels = [new]
+    while not new.isEmpty():
+        inner = vget("e", "$.children", "array<variant>")
+        dotted = [F.concat(c, F.lit(".")) for c in ("position_path", "column_path")]
+        new = level(new, inner, dotted[0], len(levels) + 1, dotted[1])
+        levels.append(new)
+    return reduce(DataFrame.unionByName, levels).select(
+        "fqn",
+        "position_path",
+        "depth",
+        "column_path",
+        vget("e", "$.name", "string").alias("name"),
+        vget("e", "$.dataType", "string").alias("dataType"),
+    )
 
 
 def run_nested_column_paths(spark: SparkSession, d: str) -> DataFrame:

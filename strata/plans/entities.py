@@ -384,7 +384,7 @@ def run_team_hierarchy_user_rollup(spark: SparkSession, d: str) -> DataFrame:
     ids = teams.unionByName(closure.select(F.col("ancestor_id").alias("team_id"))).distinct()
     # Each team counts its own members and those of every team below it.
     up = closure.select(F.col("team_id").alias("member_of"), F.col("ancestor_id").alias("team_id")).unionByName(
-        teams.select(F.col("team_id").alias("member_of"), "team_id")
+        ids.select(F.col("team_id").alias("member_of"), "team_id")
     ).distinct()
     direct = members.groupBy(F.col("member_of").alias("team_id")).agg(F.count_distinct("user_id").alias("direct_members"))
     rolled = members.join(up, "member_of").groupBy("team_id").agg(F.count_distinct("user_id").alias("all_members"))
@@ -593,7 +593,7 @@ mem AS (
   FROM (SELECT id, unnest(json_extract(e, '$.teams[*]')) AS t FROM live WHERE kind = 'users')
   WHERE json_extract_string(t, '$.id') IS NOT NULL),
 ids AS (SELECT id AS team_id FROM lteams UNION SELECT ancestor_id FROM closure),
-up AS (SELECT team_id AS member_of, ancestor_id AS team_id FROM closure UNION SELECT id, id FROM lteams),
+up AS (SELECT team_id AS member_of, ancestor_id AS team_id FROM closure UNION SELECT team_id, team_id FROM ids),
 direct AS (SELECT member_of AS team_id, count(DISTINCT user_id) AS n FROM mem GROUP BY 1),
 rolled AS (SELECT up.team_id, count(DISTINCT user_id) AS n FROM mem JOIN up ON mem.member_of = up.member_of GROUP BY 1)
 SELECT ids.team_id, coalesce(direct.n, 0) AS direct_members, coalesce(rolled.n, 0) AS all_members

@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import name_key, strip_ws
@@ -39,9 +39,9 @@ def run_approx_column_name_heavy_hitters(spark: SparkSession, d: str, min_share:
     counts (one row per distinct name), so the documents are parsed once.
     """
     el = _keys(column_elements(latest_documents(read_table(spark, d, "table_crawls")), "fqn"))
-    counts = el.groupBy("column_key").agg(F.count("*").alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return counts.select("column_key", (F.col("n") / total).alias("share_estimate")).where(
+    counts = materialize(el.groupBy("column_key").agg(F.count("*").alias("n")))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return counts.select("column_key", (F.col("n") / F.lit(total)).alias("share_estimate")).where(
         F.col("share_estimate") > min_share
     )
 

@@ -46,7 +46,8 @@ def classify(crawls: DataFrame) -> DataFrame:
     )
     return (
         crawls.withColumn("fqn", fqn_from_path("path"))
-        .withColumn("doc", F.when(F.col("status") == 200, doc))
+        # A generator, so that filters on the document don't copy the parsing below themselves.
+        .withColumn("doc", F.explode(F.array(F.when(F.col("status") == 200, doc))))
         .withColumn("columns", vget("doc", "$.columns", "array<variant>"))
         .withColumn("outcome", outcome)
     )

@@ -29,7 +29,8 @@ def refs(e: str, key: str):
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Add ``doc``, ``data`` (array<variant>) and ``outcome`` ('http_error', 'unparseable', 'ok')."""
     return (
-        pages.withColumn("doc", F.when(F.col("status") == 200, json_object(F.col("body"))))
+        # A generator, so that filters on the document don't copy the parsing below themselves.
+        pages.withColumn("doc", F.explode(F.array(F.when(F.col("status") == 200, json_object(F.col("body"))))))
         .withColumn("data", vget("doc", "$.data", "array<variant>"))
         .withColumn(
             "outcome",

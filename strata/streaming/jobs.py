@@ -44,10 +44,26 @@ def stream_id(*parts: str) -> str:
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, glob: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", glob)
+    """Stream the files of ``source_dir`` that ``glob`` matches, or those of one table.
+
+    A name without wildcards is a table: one file or a folder of part files.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    if any(c in glob for c in "*?[{"):
+        return reader.option("pathGlobFilter", glob).parquet(source_dir)
+    # As a pattern, the path may be a file as well as a folder.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob[:-1]}[{glob[-1]}]")
+
+
+_SECONDS = {"day": 86_400, "hour": 3_600, "minute": 60, "second": 1}
+
+
+def _microseconds(duration: str) -> int:
+    """A duration such as ``12 days`` in microseconds; a day has 24 hours in every time zone."""
+    count, unit = duration.split()
+    return int(count) * _SECONDS[unit.rstrip("s")] * 1_000_000
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -166,7 +182,9 @@ def hourly_crawl_counts(
     checkpoint = checkpoint or checkpoint_path(spark, "streams", f"hourly_crawl_counts_{sid}")
 
     stream = read_stream(spark, source_dir, "table_crawls", glob, max_files)
-    on_time = stream.where(F.col("landed_at") <= F.col("fetched_at") + F.expr(f"INTERVAL {max_delay}"))
+    on_time = stream.where(
+        F.unix_micros("landed_at") - F.unix_micros("fetched_at") <= _microseconds(max_delay)
+    )
     once = on_time.withWatermark("fetched_at", max_delay).dropDuplicatesWithinWatermark(["crawl_id"])
     c = classify(once)
     counts = c.groupBy(F.window("fetched_at", "1 hour").alias("w"), "service").agg(

@@ -239,10 +239,31 @@ def test_export_tables(spark, tmp_path):
     assert [tuple(r) for r in back] == [("1", "[1,2]")]
 
 
-def test_widen_refuses_too_many_keys(spark):
+def test_widen_takes_any_number_of_keys(spark):
     from strata.operators.nested import map_keys_seen
 
-    df = spark.createDataFrame([({f"k{i}": "v" for i in range(5)},)], "m map<string,string>")
-    assert map_keys_seen(df, "m", max_keys=5) == [f"k{i}" for i in range(5)]
-    with pytest.raises(ValueError):
-        map_keys_seen(df, "m", max_keys=4)
+    df = spark.createDataFrame([({f"k{i:04}": "v" for i in range(1500)},)], "m map<string,string>")
+    assert map_keys_seen(df, "m") == [f"k{i:04}" for i in range(1500)]
+
+
+def test_union_of_any_number_of_frames(spark):
+    from strata.operators.relational import union_all
+
+    assert union_all(spark, []).collect() == []
+    a, b = spark.createDataFrame([(1, "x")], "i int, s string"), spark.createDataFrame([(1,)], "i int")
+    assert sorted(map(tuple, union_all(spark, [a, b, b]).collect()), key=str) == [(1, "x"), (1, None), (1, None)]
+
+
+def test_long_chains_have_no_limit(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(300)], "src long, dst long")
+    labels = connected_components(spark, chain.select(chain.src.alias("node_id")), chain).collect()
+    assert len(labels) == 301 and {r.component_id for r in labels} == {0}
+    steps = spark.createDataFrame([(i, i + 1) for i in range(150)], "child long, parent long")
+    assert max(r.distance for r in hierarchy_closure(spark, steps).collect()) == 150
+
+
+def test_closure_with_two_parents_on_every_level(spark):
+    edges = [(2 * i + a, 2 * i + 2 + b) for i in range(20) for a in (0, 1) for b in (0, 1)]
+    found = hierarchy_closure(spark, spark.createDataFrame(edges, "child long, parent long")).collect()
+    assert len(found) == sum(4 * i for i in range(1, 21))
+
