@@ -102,7 +102,8 @@ def data_dictionaries(rows: DataFrame, excluded_token: str = "omd") -> DataFrame
 
 def run_gold_data_dictionaries(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Export one CSV data dictionary per bronze table name."""
-    dicts = data_dictionaries(descriptor_rows(latest_documents(_crawls(spark, d))))
+    # The files and the caller read one stored result.
+    dicts = materialize(data_dictionaries(descriptor_rows(latest_documents(_crawls(spark, d)))))
     write_csv_per_value(spark, dicts, "export_name", "gold", "data_dictionaries", out_dir)
     return dicts
 
