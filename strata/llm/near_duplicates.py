@@ -246,8 +246,11 @@ def link_sets(sets: DataFrame) -> DataFrame:
     ties = ties.unionByName(tries.select(F.col("key").alias("src"), F.col("k").alias("dst")))
     linked = tries.select(F.col("key").alias("by"), "done").distinct()
     opened = opened.join(linked, (F.col("key") == F.col("by")) & (F.col("other.component_id") == F.col("done")), "left_anti")
-    members = grouped.select("group", F.col("key").alias("k"))
-    pairs = opened.join(members, F.col("other") == F.col("group")).select(
+    sizes = sets.select("key", "n", F.size("shingles").alias("shared"))
+    members = grouped.join(sizes, "key").select("group", F.col("key").alias("k"), F.col("n").alias("m"), F.col("shared").alias("r"))
+    # Sizes alone rule out most members that the bound on the whole group let through.
+    near = (100 + LEAST) * F.least("shared", "r") >= LEAST * (F.col("n") + F.col("m"))
+    pairs = opened.join(sizes, "key").join(members, (F.col("other") == F.col("group")) & near).select(
         F.least("key", "k").alias("key"), F.greatest("key", "k").alias("k")
     ).distinct()
     pairs = pairs.join(sets.select("key", "n", "shingles"), "key").join(arrays, "k")
