@@ -5,14 +5,13 @@ The exact join runs in four steps.
 1. Every document becomes a set of shingle hashes.  Equal sets are one class from here on.
 2. Shingles are counted by how many different sets have them.  A shingle in one set only can't be
    shared, so a set is a candidate only if enough of its shingles occur elsewhere.  Few are.
-3. Candidates are joined through a prefix of their rarest shared shingles: two sets that overlap
-   enough have a common one there.  First each set is compared with a few sets that lead most of its
-   shingles, which ties large groups of near copies together with a comparison or two per member.
-4. The tied sets form groups, and a matrix holds which groups have which prefix shingle, and for each
-   group the union of its members' shingles.  A set is matched with other groups through the matrix.
-   The overlap with a group's union bounds the overlap with each member, so only groups that pass the
-   bound are opened.  One member is tried first, then the others are compared one by one.
+3. Candidates with the same least shingle, in either of two random orders, are dealt to groups of bounded
+   size and compared within them.  This ties large groups of near copies together without all their pairs.
+4. Two sets that overlap enough have a common one among their rarest shingles.  A matrix holds which groups
+   have which of those, and every group has the union of its members' shingles.  Groups that meet in the
+   matrix are opened for each other only if a member's overlap with the other's union is large enough.
 
+Sets are compared in whole groups within a task, so no pair of sets ever becomes a row.
 Links are exact up to collisions of 64-bit hashes of sets and 58-bit hashes of shingles.
 """
 
@@ -33,10 +32,11 @@ from strata.session import materialize
 WORDS = 5
 #: Least overlap, in hundredths of the union.
 LEAST = 75
-#: Members of a group of the matrix at most, so a group's union fits a row.
+#: Sets of a group, and their shingles, on average at most, so a group fits a row.
 GROUP = 256
-#: Leaders of a shingle, and leaders that a set is compared with before groups are formed.
-LEADERS = 2
+VOLUME = 1_000_000
+#: Orders of shingles by which sets with the same least one are compared first.
+CANOPIES = 2
 #: Candidates that one task reads.  They are few, and so are the files that their joins leave.
 SETS_PER_TASK = 2000
 #: Shingles at most that are known to be everywhere, and sent around by themselves.
@@ -173,6 +173,8 @@ def _candidates(pdf: pd.DataFrame) -> pd.DataFrame:
     shingles, keys, sizes, counts = (np.concatenate([np.frombuffer(x, k) for x in pdf[c]]) for c, k in kinds.items())
     order = np.lexsort((shingles, counts, keys))
     shingles, keys, sizes = shingles[order], keys[order], sizes[order]
+    new = np.concatenate(([True], (shingles[1:] != shingles[:-1]) | (keys[1:] != keys[:-1])))  # copies of a set repeat them
+    shingles, keys, sizes = shingles[new], keys[new], sizes[new]
     edges = np.append(np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))), len(keys))
     rows = []
     for a, b in zip(edges.tolist(), edges[1:].tolist()):
@@ -180,82 +182,131 @@ def _candidates(pdf: pd.DataFrame) -> pd.DataFrame:
         least = -(-LEAST * n // 100)
         if b - a >= least:
             # The prefix has n - least + 1 shingles; the n - (b - a) that no other set has come first in it.
-            rows.append((int(keys[a]), n, np.sort(shingles[a:b]), shingles[a : b - least + 1]))
-    return pd.DataFrame(rows, columns=["key", "n", "shingles", "prefix"])
+            own = shingles[a:b].view(np.uint64)
+            canopies = [int(mix(own + np.uint64(i)).min().view(np.int64)) for i in range(CANOPIES)]
+            rows.append((int(keys[a]), n, np.sort(shingles[a:b]), shingles[a : b - least + 1], canopies))
+    return pd.DataFrame(rows, columns=["key", "n", "shingles", "prefix", "canopies"])
+
+
+def _common(a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """How many shingles each set of one group shares with each set of another, by products of 0-1 matrices."""
+    both = np.intersect1d(a, b)
+    total = np.zeros(shape, np.float32)
+    at_a, at_b = np.searchsorted(both, a), np.searchsorted(both, b)
+    step = max(1, 4_000_000 // max(shape))
+    for low in range(0, len(both), step):
+        sides = []
+        for values, at, owner, k in ((a, at_a, of_a, shape[0]), (b, at_b, of_b, shape[1])):
+            here = np.flatnonzero((at >= low) & (at < min(low + step, len(both))))
+            here = here[both[at[here]] == values[here]]
+            side = np.zeros((k, min(step, len(both) - low)), np.float32)
+            side[owner[here], at[here] - low] = 1
+            sides.append(side)
+        total += sides[0] @ sides[1].T
+    return total.astype(np.int64)
+
+
+def _members(column: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Of each row's group: its sets' names and sizes, all their shingles and the set that each belongs to."""
+    out = []
+    for i in range(len(column)):
+        group = column[i].values
+        shingles = group.field("shingles")
+        owner = np.repeat(np.arange(len(group)), pa.compute.list_value_length(shingles).to_numpy())
+        name, n = group.field("name").to_numpy(), group.field("n").to_numpy()
+        out.append((name, n, shingles.flatten().to_numpy(), owner))
+    return out
+
+
+def _ties(groups: str, others: str):
+    """Links between the sets of two groups, or within one, as few as connect what is linked."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            src, dst = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            left = _members(batch.column(groups))
+            right = left if groups == others else _members(batch.column(others))
+            for (name_a, n_a, a, of_a), (name_b, n_b, b, of_b) in zip(left, right):
+                common = _common(a, of_a, b, of_b, (len(n_a), len(n_b)))
+                linked = 100 * common >= LEAST * (n_a[:, None] + n_b[None, :] - common)
+                # Every set takes the least label among its links until nothing changes.
+                most = len(n_a) + len(n_b)
+                x, y = np.arange(len(n_a)), np.arange(len(n_a), most)
+                while True:
+                    new_y = np.minimum(y, np.where(linked, x[:, None], most).min(axis=0))
+                    new_x = np.minimum(x, np.where(linked, new_y[None, :], most).min(axis=1))
+                    if (new_x == x).all() and (new_y == y).all():
+                        break
+                    x, y = new_x, new_y
+                names = np.concatenate((name_a, name_b))
+                least = names[np.concatenate((x, y))]
+                src.append(names[names != least])
+                dst.append(least[names != least])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], ["src", "dst"])
+
+    return run
 
 
-def _linked(a: Column, b: Column, n_a: Column, n_b: Column) -> Column:
-    """Whether two sets overlap enough, from their shared shingles and full sizes."""
-    common = F.size(F.array_intersect(a, b))
-    return 100 * common >= LEAST * (n_a + n_b - common)
+def _parts(members: Column, shingles: Column) -> Column:
+    """Number of groups that so many sets with so many shingles are dealt to."""
+    return F.ceil(F.greatest(members / GROUP, shingles / VOLUME))
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
-    """Component of each candidate in ``sets(key, n, shingles, prefix)``: ``node_id`` and ``component_id``."""
+    """Component of each candidate in ``sets(key, n, shingles, prefix, canopies)``: ``node_id`` and ``component_id``."""
     spark = sets.sparkSession
     sets = sets.coalesce(1 + sets.count() // SETS_PER_TASK)
-    prefixes = materialize(sets.select("key", "n", F.size("shingles").alias("shared"), F.explode("prefix").alias("shingle")))
-    arrays = sets.select(F.col("key").alias("k"), F.col("n").alias("m"), F.col("shingles").alias("others"))
     nodes = sets.select(F.col("key").alias("node_id"))
-
-    # Every shingle has a few leaders.  A set is compared with the ones that lead most of its shingles.
-    first = [F.min_by("key", F.xxhash64("key", F.lit(i))) for i in range(LEADERS)]
-    leaders = prefixes.groupBy("shingle").agg(F.array_distinct(F.array(*first)).alias("leaders"))
-    led = prefixes.join(leaders, "shingle").select("key", F.explode("leaders").alias("leader")).where("key != leader")
-    led = led.groupBy("key", "leader").count().groupBy("key")
-    best = [F.max_by("leader", F.struct("count", F.xxhash64("leader", F.lit(i)))) for i in range(LEADERS)]
-    led = led.agg(F.array_distinct(F.array(*best)).alias("leaders")).select("key", F.explode("leaders").alias("leader"))
-    compared = sets.select("key", "n", "shingles").join(led, "key").join(arrays, F.col("leader") == F.col("k"))
-    ties = compared.where(_linked(F.col("shingles"), F.col("others"), F.col("n"), F.col("m")))
-    ties = materialize(ties.select(F.col("key").alias("src"), F.col("leader").alias("dst")))
+    shared = F.size("shingles").alias("shared")
+
+    # Sets with the same least shingle are compared within groups, which ties most near copies together.
+    spots = sets.select("key", shared, F.posexplode("canopies").alias("i", "canopy"))
+    canopies = spots.groupBy("i", "canopy").agg(F.count("*").alias("m"), _parts(F.count("*"), F.sum("shared")).alias("parts"))
+    spots = spots.join(canopies.where("m > 1"), ["i", "canopy"])
+    spots = spots.select("key", "i", "canopy", F.pmod(F.xxhash64("key", "i"), "parts").alias("part"))
+    member = F.struct(F.col("key").alias("name"), F.col("n"), F.col("shingles"))
+    together = spots.join(sets.select("key", member.alias("member")), "key").groupBy("i", "canopy", "part")
+    together = together.agg(F.collect_list("member").alias("members")).select("members")
+    ties = together.mapInArrow(_ties("members", "members"), "src long, dst long")
     tied = materialize(connected_components(spark, nodes, ties))
 
-    size = tied.groupBy("component_id").agg(F.count("*").alias("members"))
-    part = F.pmod(F.xxhash64("node_id"), F.ceil(F.col("members") / GROUP))
-    grouped = tied.join(size, "component_id").select(
-        F.col("node_id").alias("key"),
-        F.struct("members", "component_id").alias("tie"),
-        F.struct("component_id", part.alias("part")).alias("group"),
-    )
-    grouped = materialize(grouped)
-    slim = prefixes.join(grouped, "key")
-    ranges = [F.min("n").alias("least"), F.max("n").alias("most"), F.max("shared").alias("top")]
-    matrix = slim.groupBy("shingle", F.col("group").alias("other"), F.col("tie").alias("other_tie")).agg(*ranges)
-    sharing = slim.groupBy("shingle").agg(F.min("tie").alias("x"), F.max("tie").alias("y"))
-    sharing = sharing.where("x != y").select("shingle")
-    # Neither a set's size nor its shared shingles may rule out every member of the group.
+    # From here on, a large component has groups of its own, and the other sets keep their first one.
+    homes = sets.select("key", "n", shared, F.col("canopies")[0].alias("canopy"))
+    homes = homes.join(tied.select(F.col("node_id").alias("key"), F.col("component_id").alias("name")), "key")
+    large = homes.groupBy("name").agg(F.count("*").alias("m"), _parts(F.count("*"), F.sum("shared")).alias("own"))
+    homes = homes.join(large.where(F.col("m") > GROUP).drop("m"), "name", "left")
+    homes = homes.join(canopies.where("i = 0").select("canopy", "parts"), "canopy")
+    own = F.xxhash64("name", F.pmod(F.xxhash64("key"), "own"), F.lit("component"))
+    first = F.xxhash64("canopy", F.pmod(F.xxhash64("key", F.lit(0)), "parts"))
+    homes = materialize(homes.select("key", "n", "shared", "name", F.when(F.col("own").isNotNull(), own).otherwise(first).alias("group")))
+
+    # The matrix: which group has which prefix shingle, and the range of the sets that have it there.
+    ranges = {"least": F.min("n"), "most": F.max("n"), "top": F.max("shared"), "low": F.min("name"), "high": F.max("name")}
+    matrix = sets.select("key", F.explode("prefix").alias("shingle")).join(homes, "key").groupBy("shingle", "group")
+    matrix = materialize(matrix.agg(*[v.alias(k) for k, v in ranges.items()]))
+    other = matrix.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("group", *ranges)])
     may = (
-        (100 * F.col("most") >= LEAST * F.col("n"))
-        & (100 * F.col("n") >= LEAST * F.col("least"))
-        & ((100 + LEAST) * F.least("shared", "top") >= LEAST * (F.col("n") + F.col("least")))
+        (F.col("group") < F.col("group_b"))
+        & ((F.least("low", "low_b") != F.greatest("high", "high_b")))
+        & (100 * F.col("most") >= LEAST * F.col("least_b"))
+        & (100 * F.col("most_b") >= LEAST * F.col("least"))
+        & ((100 + LEAST) * F.least("top", "top_b") >= LEAST * (F.col("least") + F.col("least_b")))
     )
-    # Members of smaller components ask for larger ones, so a large group's members ask for few others.
-    asked = slim.join(sharing, "shingle").join(matrix, "shingle").where((F.col("tie") < F.col("other_tie")) & may)
-    asked = asked.select("key", "other").distinct()
-
-    unions = sets.select("key", "shingles").join(grouped, "key").groupBy("group")
-    unions = unions.agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union"))
-    bound = F.size(F.array_intersect("shingles", "union"))
-    opened = asked.join(sets.select("key", "n", "shingles"), "key").join(unions, F.col("other") == F.col("group"))
-    opened = materialize(opened.where(100 * bound >= LEAST * F.col("n")).select("key", "other"))
-    # One member of each group first: a set that it links needs no other comparison with that component.
-    tries = opened.join(grouped.groupBy("group").agg(F.min("key").alias("k")), F.col("other") == F.col("group"))
-    tries = tries.join(sets.select("key", "n", "shingles"), "key").join(arrays, "k")
-    tries = tries.where(_linked(F.col("shingles"), F.col("others"), F.col("n"), F.col("m")))
-    tries = materialize(tries.select("key", "k", F.col("other.component_id").alias("done")))
-    ties = ties.unionByName(tries.select(F.col("key").alias("src"), F.col("k").alias("dst")))
-    linked = tries.select(F.col("key").alias("by"), "done").distinct()
-    opened = opened.join(linked, (F.col("key") == F.col("by")) & (F.col("other.component_id") == F.col("done")), "left_anti")
-    sizes = sets.select("key", "n", F.size("shingles").alias("shared"))
-    members = grouped.join(sizes, "key").select("group", F.col("key").alias("k"), F.col("n").alias("m"), F.col("shared").alias("r"))
-    # Sizes alone rule out most members that the bound on the whole group let through.
-    near = (100 + LEAST) * F.least("shared", "r") >= LEAST * (F.col("n") + F.col("m"))
-    pairs = opened.join(sizes, "key").join(members, (F.col("other") == F.col("group")) & near).select(
-        F.least("key", "k").alias("key"), F.greatest("key", "k").alias("k")
-    ).distinct()
-    pairs = pairs.join(sets.select("key", "n", "shingles"), "key").join(arrays, "k")
-    links = pairs.where(_linked(F.col("shingles"), F.col("others"), F.col("n"), F.col("m")))
-    return connected_components(spark, nodes, links.select(F.col("key").alias("src"), F.col("k").alias("dst")).unionByName(ties))
+    asked = matrix.join(other, "shingle").where(may).select("group", "group_b").distinct()
+
+    # A group is opened for another if the overlap of one of the other's sets with its union is large enough.
+    member = F.struct("name", "n", "shingles").alias("member")
+    groups = sets.select("key", "shingles").join(homes, "key").select("group", member).groupBy("group")
+    groups = groups.agg(F.collect_list("member").alias("members"))
+    groups = materialize(groups.withColumn("union", F.array_distinct(F.flatten("members.shingles"))))
+    others = groups.select(F.col("group").alias("group_b"), F.col("members").alias("others"), F.col("union").alias("union_b"))
+    fits = F.exists("members", lambda s: 100 * F.size(F.array_intersect(s["shingles"], F.col("union_b"))) >= LEAST * s["n"])
+    opened = asked.join(groups.drop("union"), "group").join(others.drop("others"), "group_b").where(fits)
+    opened = opened.select("group", "group_b").join(groups.drop("union"), "group").join(others.drop("union_b"), "group_b")
+    links = opened.select("members", "others").mapInArrow(_ties("members", "others"), "src long, dst long")
+    merged = connected_components(spark, tied.select(F.col("component_id").alias("node_id")).distinct(), links)
+    merged = merged.select(F.col("node_id").alias("name"), "component_id")
+    return tied.select("node_id", F.col("component_id").alias("name")).join(merged, "name").drop("name")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -281,7 +332,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
         _shared(buckets), "bucket int, shingles binary, keys binary, sizes binary, counts binary"
     )
     sets = shared.groupBy("bucket").applyInPandas(
-        _candidates, "key long, n long, shingles array<long>, prefix array<long>"
+        _candidates, "key long, n long, shingles array<long>, prefix array<long>, canopies array<long>"
     )
     components = link_sets(materialize(sets)).select(F.col("node_id").alias("_key"), F.col("component_id").alias("_c"))
     classes = classes.select("_row", F.col("key").alias("_key"), F.col("n").alias("n_shingles"))
