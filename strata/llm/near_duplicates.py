@@ -12,7 +12,7 @@ The exact join runs in four steps.
    matrix are opened for each other only if a member's overlap with the other's union is large enough.
 
 Sets are compared in whole groups within a task, so no pair of sets ever becomes a row.
-Links are exact up to collisions of 64-bit hashes of sets and 58-bit hashes of shingles.
+Links are exact up to collisions of 64-bit hashes of sets and 48-bit hashes of shingles.
 """
 
 from __future__ import annotations
@@ -37,11 +37,14 @@ GROUP = 256
 VOLUME = 1_000_000
 #: Orders of shingles by which sets with the same least one are compared first.
 CANOPIES = 2
+#: Bytes of text that are hashed together.
+BATCH = 8_000_000
 #: Candidates that one task reads.  They are few, and so are the files that their joins leave.
 SETS_PER_TASK = 2000
 #: Shingles at most that are known to be everywhere, and sent around by themselves.
 FREQUENT = 100_000
-_EVERYWHERE = np.iinfo(np.int32).max
+#: Count of those, and of all that more sets have.
+_EVERYWHERE = 65535
 
 
 def shingle_sets(texts: list[str | None], words: int = WORDS) -> list[np.ndarray]:
@@ -70,7 +73,7 @@ def _set_key(s: np.ndarray) -> int:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and one for each shingle that is frequent within a batch."""
-    for batch in by_size(batches, "text", 16_000_000):
+    for batch in by_size(batches, "text", BATCH):
         sets = shingle_sets(batch.column("text").to_pylist())
         keys = [_set_key(s) for s in sets]
         distinct = {k: s for k, s in zip(keys, sets)}
@@ -95,7 +98,7 @@ def _deal(buckets: int, frequent: np.ndarray):
     bits = buckets.bit_length() - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text", 16_000_000):
+        for batch in by_size(batches, "text", BATCH):
             distinct = {_set_key(s): s for s in shingle_sets(batch.column("text").to_pylist()) if len(s)}
             if not distinct:
                 continue
@@ -129,62 +132,73 @@ def _deal(buckets: int, frequent: np.ndarray):
 
 
 def _shared(buckets: int):
-    """Of one bucket's shingles, those that several sets have, dealt out by set."""
+    """Of one bucket's shingles, those that several sets have, dealt out by set.
+
+    A shingle is its hash's 48 upper bits, with the number of sets that have it in front, so rare ones sort first.
+    """
     bits = buckets.bit_length() - 1
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         bucket = int(pdf["bucket"].iloc[0])
-        shingles, keys, sizes, often = [], [], [], []
+        own = np.frombuffer(b"".join(pdf["keys"]), np.int64)
+        keys, first, number = np.unique(own, return_index=True, return_inverse=True)
+        sizes, number, begin = np.frombuffer(b"".join(pdf["sizes"]), np.int32)[first], number.astype(np.int32), 0
+        shingles, owner, often = [], [], []
         for row in pdf.itertuples():
-            own, size, packed = np.frombuffer(row.keys, np.int64), np.frombuffer(row.sizes, np.int32), np.frombuffer(row.packed, np.uint64)
-            at = np.concatenate(((packed & np.uint64(65535)).astype(np.int64), np.frombuffer(row.hot_owner, np.uint16)))
+            packed, hot = np.frombuffer(row.packed, np.uint64), np.frombuffer(row.hot, np.uint64)
+            at = np.concatenate(((packed & np.uint64(65535)).astype(np.uint16), np.frombuffer(row.hot_owner, np.uint16)))
             # The bucket's bits come back in front, so a frequent shingle and a counted one are comparable.
             plain = (packed >> np.uint64(16) << np.uint64(16)) >> np.uint64(bits)
             if bits:
                 plain |= np.uint64(bucket) << np.uint64(64 - bits)
-            hot = np.frombuffer(row.hot, np.uint64)
-            shingles.append(np.concatenate((plain, hot)) >> np.uint64(16) << np.uint64(16))
+            shingles.append(np.concatenate((plain, hot)) >> np.uint64(16))
             often.append(np.repeat([False, True], [len(plain), len(hot)]))
-            keys.append(own[at])
-            sizes.append(size[at])
-        shingles, keys, sizes, often = map(np.concatenate, (shingles, keys, sizes, often))
-        order = np.lexsort((keys, shingles))
-        shingles, keys, sizes, often = shingles[order], keys[order], sizes[order], often[order]
-        new = np.concatenate(([True], (shingles[1:] != shingles[:-1]) | (keys[1:] != keys[:-1])))  # a set once
-        shingles, keys, sizes, often = shingles[new], keys[new], sizes[new], often[new]
+            owner.append(number[begin : begin + len(row.keys) // 8][at])
+            begin += len(row.keys) // 8
+        shingles, owner, often = map(np.concatenate, (shingles, owner, often))
+        order = np.lexsort((owner, shingles))
+        shingles, owner, often = shingles[order], owner[order], often[order]
+        new = np.concatenate(([True], (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])))  # a set once
+        shingles, owner, often = shingles[new], owner[new], often[new]
         starts = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
         counts = np.diff(np.append(starts, len(shingles)))
-        count = np.where(often, _EVERYWHERE, np.repeat(counts, counts)).astype(np.int32)
+        count = np.where(often, _EVERYWHERE, np.repeat(np.minimum(counts, _EVERYWHERE), counts)).astype(np.uint64)
         keep = count > 1
-        shingles, keys, sizes, count = shingles[keep], keys[keep], sizes[keep], count[keep]
-        to = keys.view(np.uint64) % np.uint64(buckets)
-        order = np.argsort(to, kind="stable")
-        edges = np.searchsorted(to[order], np.arange(buckets + 1, dtype=np.uint64))
-        columns = (shingles, keys, sizes, count)
-        rows = [(i, *(c[order[a:b]].tobytes() for c in columns)) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-        return pd.DataFrame(rows, columns=["bucket", "shingles", "keys", "sizes", "counts"])
+        shingles, owner = shingles[keep] | count[keep] << np.uint64(48), owner[keep]
+        to = (keys.view(np.uint64) % np.uint64(buckets)).astype(np.int32)[owner]
+        order = np.lexsort((owner, to))
+        shingles, owner, to = shingles[order], owner[order], to[order]
+        edges = np.searchsorted(to, np.arange(buckets + 1))
+        rows = []
+        for i, (a, b) in enumerate(zip(edges, edges[1:])):
+            if a < b:
+                members, has = np.unique(owner[a:b], return_counts=True)
+                columns = keys[members], sizes[members], has.astype(np.int32), shingles[a:b]
+                rows.append((i, *(c.tobytes() for c in columns)))
+        return pd.DataFrame(rows, columns=["bucket", "keys", "sizes", "has", "shingles"])
 
     return run
 
 
 def _candidates(pdf: pd.DataFrame) -> pd.DataFrame:
     """Sets with enough shared shingles, with all of those and the rarest that a partner must meet."""
-    kinds = {"shingles": np.int64, "keys": np.int64, "sizes": np.int32, "counts": np.int32}
-    shingles, keys, sizes, counts = (np.concatenate([np.frombuffer(x, k) for x in pdf[c]]) for c, k in kinds.items())
-    order = np.lexsort((shingles, counts, keys))
-    shingles, keys, sizes = shingles[order], keys[order], sizes[order]
-    new = np.concatenate(([True], (shingles[1:] != shingles[:-1]) | (keys[1:] != keys[:-1])))  # copies of a set repeat them
-    shingles, keys, sizes = shingles[new], keys[new], sizes[new]
-    edges = np.append(np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))), len(keys))
+    kinds = {"keys": np.int64, "sizes": np.int32, "has": np.int32, "shingles": np.uint64}
+    own, sizes, has, shingles = (np.frombuffer(b"".join(pdf[c]), k) for c, k in kinds.items())
+    keys, first, number = np.unique(own, return_index=True, return_inverse=True)
+    owner = np.repeat(number.astype(np.int32), has)
+    order = np.lexsort((shingles, owner))
+    shingles, owner = shingles[order], owner[order]
+    new = np.concatenate(([True], (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])))  # copies of a set repeat them
+    shingles, owner = (shingles[new] & np.uint64(2**48 - 1)).view(np.int64), owner[new]
+    edges = np.searchsorted(owner, np.arange(len(keys) + 1))
     rows = []
-    for a, b in zip(edges.tolist(), edges[1:].tolist()):
-        n = int(sizes[a])
+    for key, n, a, b in zip(keys.tolist(), sizes[first].tolist(), edges.tolist(), edges[1:].tolist()):
         least = -(-LEAST * n // 100)
         if b - a >= least:
             # The prefix has n - least + 1 shingles; the n - (b - a) that no other set has come first in it.
-            own = shingles[a:b].view(np.uint64)
-            canopies = [int(mix(own + np.uint64(i)).min().view(np.int64)) for i in range(CANOPIES)]
-            rows.append((int(keys[a]), n, np.sort(shingles[a:b]), shingles[a : b - least + 1], canopies))
+            hashes = shingles[a:b].view(np.uint64)
+            canopies = [int(mix(hashes + np.uint64(i << 50)).min().view(np.int64)) for i in range(CANOPIES)]
+            rows.append((key, n, np.sort(shingles[a:b]), shingles[a : b - least + 1], canopies))
     return pd.DataFrame(rows, columns=["key", "n", "shingles", "prefix", "canopies"])
 
 
@@ -329,7 +343,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     packed = "bucket int, keys binary, sizes binary, packed binary, hot binary, hot_owner binary"
     dealt = rows.select(F.col(text).alias("text")).mapInArrow(_deal(buckets, frequent), packed)
     shared = dealt.groupBy("bucket").applyInPandas(
-        _shared(buckets), "bucket int, shingles binary, keys binary, sizes binary, counts binary"
+        _shared(buckets), "bucket int, keys binary, sizes binary, has binary, shingles binary"
     )
     sets = shared.groupBy("bucket").applyInPandas(
         _candidates, "key long, n long, shingles array<long>, prefix array<long>, canopies array<long>"
