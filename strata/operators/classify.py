@@ -32,9 +32,8 @@ def naive_bayes_predict(tokens: DataFrame, labels: DataFrame, alpha: float = 0.5
     )
     vocab = tokens.select("token").distinct().select(F.count("*").alias("v")).scalar()
     n_docs = labels.select(F.count("*")).scalar()
-    majority = labels.groupBy("label").agg(F.count("*").alias("c")).select(
-        F.max_by("label", F.struct("c", F.col("label"))).alias("label")
-    ).scalar()
+    common = labels.groupBy("label").agg(F.count("*").alias("c")).orderBy(F.desc("c"), F.desc("label")).limit(2).collect()
+    first, second = [*common, None, None][:2]
 
     doc_len = tokens.groupBy("doc").agg(F.count("*").alias("len_d"))
     own = labels.withColumnRenamed("label", "own_label")
@@ -65,4 +64,10 @@ def naive_bayes_predict(tokens: DataFrame, labels: DataFrame, alpha: float = 0.5
     )
     best = scored.groupBy("doc").agg(F.max_by("label", F.struct(score, F.col("label"))).alias("predicted"))
     docs = tokens.select("doc").distinct().unionByName(labels.select("doc")).distinct()
-    return docs.join(best, "doc", "left").select("doc", F.coalesce("predicted", majority).alias("predicted"))
+    # The most frequent label of the other documents: one's own may only lead by the document itself.
+    majority = F.lit(first and first.label)
+    if leave_one_out and second and (first.c - 1, first.label) < (second.c, second.label):
+        majority = F.when(F.col("own_label") == first.label, second.label).otherwise(majority)
+    return docs.join(best, "doc", "left").join(own, "doc", "left").select(
+        "doc", F.coalesce("predicted", majority).alias("predicted")
+    )

@@ -17,7 +17,7 @@ from strata.plans import catalog, legacy
 from strata.sinks.files import write_single_csv
 
 KV_CASES = [
-    ("{name=John, age=30, city=New York}", {"name": "John", "age": "30", "city": "New York"}),
+    ("{team=Harbour, size=7, floor=Third East}", {"team": "Harbour", "size": "7", "floor": "Third East"}),
     ("[{id=d1, name=A, x=1}, {id=d2, name=B}]", {"id": "d2", "name": "B", "x": "1"}),
     ("{description=one, two, id=d1}", {"description": "one", "id": "d1"}),
     ("{href=http://h/p?a=b, id=d1}", {"id": "d1"}),
@@ -62,7 +62,7 @@ def test_kv_matches_model(spark, texts):
 
 
 NAME_CASES = [
-    ("bronze_cards_postgres_schema", "cards", "postgres", "gold_cards_postgres_schema.csv"),
+    ("bronze_parcels_postgres_schema", "parcels", "postgres", "gold_parcels_postgres_schema.csv"),
     ("bronze_meter_data_dynamodb_schema", "meter_data", "dynamodb", "gold_meter_data_dynamodb_schema.csv"),
     ("bronze_customers", "customers", "", "gold_customers.csv"),
     ("bronze_users_omd_data", "users_omd_data", "", None),
@@ -154,19 +154,19 @@ def test_domain_directory_golden(spark):
 
 def test_catalog_summary_golden(spark):
     listing = spark.createDataFrame(
-        [("bronze", n, False) for n in ["bronze_cards_postgres_schema", "bronze_cards_athena_schema",
+        [("bronze", n, False) for n in ["bronze_parcels_postgres_schema", "bronze_parcels_athena_schema",
                                          "bronze_notes_postgres_schema", "bronze_users_omd_data"]],
         "namespace string, tableName string, isTemporary boolean",
     )
-    desc = spark.createDataFrame([("Cards, all kinds", "cards"), ("Has no owner", "notes")], "Table_Description string, Schema_name string")
-    dom = spark.createDataFrame([("cards", "Finance")], "Schema_name string, Domain string")
-    own = spark.createDataFrame([("cards", "Ada"), ("ghost", "Mary Ann")], "Schema_name string, Owner string")
-    upd = spark.createDataFrame([("cards", 1704067200.9)], "Schema_name string, Last_Updated double")
+    desc = spark.createDataFrame([("Parcels, all kinds", "parcels"), ("Has no owner", "notes")], "Table_Description string, Schema_name string")
+    dom = spark.createDataFrame([("parcels", "Finance")], "Schema_name string, Domain string")
+    own = spark.createDataFrame([("parcels", "Ada"), ("ghost", "Mary Ann")], "Schema_name string, Owner string")
+    upd = spark.createDataFrame([("parcels", 1704067200.9)], "Schema_name string, Last_Updated double")
     out = catalog.catalog_summary(catalog.bronze_listing(listing), desc, dom, own, upd, mail_domain="example.org")
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(
         [
-            ("cards", "ada@example.org", "postgres", "Cards, all kinds", "Finance", "Ada", "2024-01-01 00:00:00"),
-            ("cards", "ada@example.org", "athena", "Cards, all kinds", "Finance", "Ada", "2024-01-01 00:00:00"),
+            ("parcels", "ada@example.org", "postgres", "Parcels, all kinds", "Finance", "Ada", "2024-01-01 00:00:00"),
+            ("parcels", "ada@example.org", "athena", "Parcels, all kinds", "Finance", "Ada", "2024-01-01 00:00:00"),
             ("ghost", "mary ann@example.org", None, None, None, "Mary Ann", None),
         ],
         key=repr,

@@ -15,6 +15,7 @@ from strata.operators.graph import connected_components, hierarchy_closure
 from strata.operators.relational import full_outer_pairs, pair_by_position, salted_inner_join
 from strata.operators.similarity import jaccard_pairs
 from strata.sinks.current import read_current, upsert
+from strata.sinks.tables import save_table
 from strata.sources.api import fetch_pages, fetch_paths
 
 
@@ -267,3 +268,17 @@ def test_closure_with_two_parents_on_every_level(spark):
     found = hierarchy_closure(spark, spark.createDataFrame(edges, "child long, parent long")).collect()
     assert len(found) == sum(4 * i for i in range(1, 21))
 
+
+
+def test_stored_table_keeps_empty_partition_values(spark):
+    rows = [("", 1), ("007", 2), (None, 3), ("a/b=c", 4)]
+    stored = save_table(spark, spark.createDataFrame(rows, "service string, n int"), "bronze", "odd_services", ["service"])
+    assert stored.columns == ["service", "n"]
+    assert sorted(map(tuple, stored.collect()), key=lambda r: r[1]) == rows
+
+
+def test_fallback_label_leaves_out_the_document_itself(spark):
+    labels = spark.createDataFrame([("d1", "x"), ("d2", "x"), ("d3", "w"), ("d4", "w")], "doc string, label string")
+    tokens = spark.createDataFrame([(f"d{i}", f"only{i}") for i in range(1, 6)], "doc string, token string")
+    found = dict(map(tuple, naive_bayes_predict(tokens, labels).collect()))
+    assert found == {"d1": "w", "d2": "w", "d3": "x", "d4": "x", "d5": "x"}
