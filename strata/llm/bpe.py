@@ -34,7 +34,7 @@ from strata.llm.text import read_documents
 #: Texts above this many code points are encoded as a tree of pieces.
 LEAF = 16_384
 _WINDOW = 64
-_REMEMBERED = 500_000
+_REMEMBERED = 150_000
 _TOGETHER = 500
 _TWO_SPACES = re.compile(r"\s\s")
 
@@ -222,7 +222,9 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", to: str = "
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array(encode_texts(tokenizer_path, texts.to_pylist(), leaf), pa.binary())
+        # A few texts at a time become Python strings.
+        some = (texts.slice(at, 500).to_pylist() for at in range(0, len(texts), 500))
+        return pa.array(chain.from_iterable(encode_texts(tokenizer_path, t, leaf) for t in some), pa.binary())
 
     return docs.withColumn(to, ids(F.col(text)))
 
@@ -242,8 +244,8 @@ def decode(docs: DataFrame, tokenizer_path: str, ids: str = "ids", to: str = "de
             table = np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], object)
         for values in column:
             out = []
-            for v in values.to_pylist():
-                found = np.frombuffer(v or b"", np.uint32)
+            for v in values:
+                found = np.frombuffer(v.as_py() or b"", np.uint32)
                 if table is not None:
                     out.append(" ".join(table[found].tolist()))
                 else:
