@@ -22,6 +22,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import read_documents
+from strata.llm.text import by_size, read_documents
 
 #: Texts above this many code points are encoded as a tree of pieces.
 LEAF = 16_384
@@ -92,7 +93,8 @@ def join_pieces(tokenizer, text: str, left: Tokens, right: Tokens, span: tuple[i
 class WordCache:
     """Encodes texts from remembered pieces, each a word with the blank before it.
 
-    ``known`` holds a piece's ids, ``places`` the start and end of each of its tokens.
+    ``known`` holds a piece's ids.  ``places`` holds the start and end of each of its tokens, which only
+    long texts need, so only their pieces are in it.
     """
 
     def __init__(self, tokenizer):
@@ -126,7 +128,7 @@ class WordCache:
                 merged.append(" " + p)
         return merged
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _learn(self, pieces: set[str], placed: bool) -> None:
         """Encode new pieces in parallel; those that begin with a blank and end a word share a text."""
         runs, run, size, single = [], [], 0, []
         for p in pieces:
@@ -146,24 +148,26 @@ class WordCache:
             cuts = [0, *np.searchsorted(places[0::2], ends[:-1]).tolist(), len(ids)]
             for p, a, b, end in zip(r, cuts, cuts[1:], ends.tolist()):
                 self.known[p] = ids[a:b].tobytes()
-                self.places[p] = (places[2 * a : 2 * b] - begin).tobytes()
+                if placed:
+                    self.places[p] = (places[2 * a : 2 * b] - begin).tobytes()
                 begin = end
 
-    def _cut(self, texts: list[str]) -> list[list[str]]:
-        """Pieces of the texts, all of them known."""
-        if len(self.known) > _REMEMBERED:
+    def _cut(self, texts: list[str], placed: bool = False) -> list[list[str]]:
+        """Pieces of the texts, all of them known, with their tokens' places if ``placed``."""
+        if len(self.known) + len(self.places) > _REMEMBERED:
             self.known, self.places = {}, {}
         cut = [self.pieces(t) for t in texts]
-        known = self.known
-        if missing := {p for pieces in cut for p in pieces if p not in known}:
+        known, there = self.known, self.places if placed else self.known
+        if missing := {p for pieces in cut for p in pieces if p not in there}:
             # A point or comma after a letter is a token of its own, so the word before it is enough.
             ended = [p for p in missing if p[-1:] in (".", ",") and p[-2:-1].isalpha()]
             stems = {p[:-1] for p in ended} | {".", ","}
-            self._learn({p for p in missing.difference(ended) | stems if p not in known})
+            self._learn({p for p in missing.difference(ended) | stems if p not in there}, placed)
             for p in ended:
                 known[p] = known[p[:-1]] + known[p[-1]]
-                sign = np.array([len(p) - 1, len(p)], np.int32).tobytes()
-                self.places[p] = self.places[p[:-1]] + sign
+                if placed:
+                    sign = np.array([len(p) - 1, len(p)], np.int32).tobytes()
+                    self.places[p] = self.places[p[:-1]] + sign
         return cut
 
     def ids(self, texts: list[str]) -> list[bytes]:
@@ -172,7 +176,7 @@ class WordCache:
 
     def tokens(self, texts: list[str]) -> list[Tokens]:
         out = []
-        for pieces in self._cut(texts):
+        for pieces in self._cut(texts, placed=True):
             ids = np.frombuffer(b"".join([self.known[p] for p in pieces]), np.uint32)
             places = np.frombuffer(b"".join([self.places[p] for p in pieces]), np.int32).astype(np.int64)
             begins = np.cumsum([0, *[len(p) for p in pieces[:-1]]])
@@ -229,6 +233,23 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", to: str = "
     return docs.withColumn(to, ids(F.col(text)))
 
 
+@lru_cache(maxsize=2)
+def _token_strings(path: str) -> np.ndarray | None:
+    """The tokens' own strings, if the tokenizer has no decoder: the library then puts a blank between them."""
+    tokenizer = _worker_cache(path).tokenizer
+    if tokenizer.decoder is not None:
+        return None
+    return np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], object)
+
+
+def decode_ids(path: str, ids: bytes | None) -> str:
+    """Text of token ids as ``encode_texts`` gives them, special tokens included; NULL and no ids give an empty text."""
+    found, strings = np.frombuffer(ids or b"", np.uint32), _token_strings(path)
+    if strings is not None:
+        return " ".join(strings[found].tolist())
+    return _worker_cache(path).tokenizer.decode(found.tolist(), skip_special_tokens=False)
+
+
 def decode(docs: DataFrame, tokenizer_path: str, ids: str = "ids", to: str = "decoded") -> DataFrame:
     """``docs`` with the text of the token ids in ``ids``, special tokens included, in column ``to``.
 
@@ -236,33 +257,30 @@ def decode(docs: DataFrame, tokenizer_path: str, ids: str = "ids", to: str = "de
     """
 
     @F.arrow_udf("string")
-    def texts(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        # Without a decoder the library puts a blank between the tokens' own strings.
-        table = None
-        if tokenizer.decoder is None:
-            table = np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], object)
-        for values in column:
-            out = []
-            for v in values:
-                found = np.frombuffer(v.as_py() or b"", np.uint32)
-                if table is not None:
-                    out.append(" ".join(table[found].tolist()))
-                else:
-                    out.append(tokenizer.decode(found.tolist(), skip_special_tokens=False))
-            yield pa.array(out, pa.string())
+    def texts(column: pa.Array) -> pa.Array:
+        return pa.array((decode_ids(tokenizer_path, v.as_py()) for v in column), pa.string())
 
     return docs.withColumn(to, texts(F.col(ids)))
 
 
 def token_round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Per document: number of tokens and digests of its ids and of the text decoded from them."""
-    coded = decode(encode(docs.select("doc_id", "text"), tokenizer_path), tokenizer_path)
-    return coded.select(
-        "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    """Per document: number of tokens and digests of its ids and of the text decoded from them.
+
+    Texts are encoded and decoded in the same worker, a few at a time, and only the digests leave it.
+    """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, "text"):
+            rows = [
+                (len(ids) // 4, sha256(ids).hexdigest(), sha256(decode_ids(tokenizer_path, ids).encode()).hexdigest())
+                for ids in encode_texts(tokenizer_path, batch.column("text").to_pylist())
+            ]
+            columns = [batch.column("doc_id"), *map(pa.array, zip(*rows))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        digests, f"doc_id {doc_id}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import zlib
 
@@ -35,6 +36,12 @@ def test_columns_round_trip(spark, name):
         wanted = tokenizer.encode(row.text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids, np.uint32).tolist() == wanted
         assert row.decoded == tokenizer.decode(wanted, skip_special_tokens=False)
+    for row in bpe.token_round_trip(docs, path).collect():
+        ids = tokenizer.encode(ODD[row.doc_id] or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
     assert bpe.token_round_trip(docs.limit(0), path).collect() == []
 
 
