@@ -24,6 +24,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,11 @@ _REMEMBERED = 500_000
 _TOGETHER = 500
 _TWO_SPACES = re.compile(r"\s\s")
 
-Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]  # ids, and each token's start and end in the text
+#: Words above this many code points have marks within them.
+_LONG_WORD = 256
+
+#: Ids, and marks: numbers of tokens whose place in the text is known, and those places.
+Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def load_tokenizer(path: str):
@@ -52,22 +57,27 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-def _tokens(encoding, shift: int) -> Tokens:
-    places = np.array(encoding.offsets, np.int64).reshape(-1, 2) + shift
-    return np.array(encoding.ids, np.uint32), places[:, 0], places[:, 1]
+def _tokens(tokenizer, text: str, shift: int) -> Tokens:
+    """Encoding of a part of a text that begins at ``shift``, with a mark on each token that begins a character.
+
+    A token with a blank in front is marked where its word begins, whether the tokenizer counts the blank or not.
+    """
+    encoding = tokenizer.encode(text, add_special_tokens=False)
+    ids, places = np.array(encoding.ids, np.uint32), np.array(encoding.offsets, np.int64).reshape(-1, 2)
+    starts, ends = places[:, 0], places[:, 1]
+    marks = np.flatnonzero((ends > starts) & (starts >= np.concatenate(([0], ends[:-1]))))
+    at = [a + (text[a] == " " and not text[a + 1 : a + 2].isspace()) for a in starts[marks].tolist()]
+    return ids, marks, np.array(at, np.int64) + shift
 
 
 def _common(a: Tokens, b: Tokens, low: int, high: int) -> list[tuple[int, int]]:
-    """Positions in ``a`` and ``b`` of equal tokens that lie within ``low`` and ``high`` and begin a character."""
+    """Numbers in ``a`` and ``b`` of equal tokens marked at the same place from ``low`` to before ``high``."""
 
-    def found(t: Tokens) -> dict[tuple[int, int, int], int]:
-        ids, starts, ends = t
-        first, last = np.searchsorted(starts, (low, high))
-        return {
-            (int(ids[i]), int(starts[i]), int(ends[i])): i
-            for i in range(first, last)
-            if ends[i] <= high and ends[i] > starts[i] and (i == 0 or starts[i] >= ends[i - 1])
-        }
+    def found(t: Tokens) -> dict[tuple[int, int], int]:
+        ids, marks, at = t
+        first, last = np.searchsorted(at, (low, high))
+        some = marks[first:last]
+        return dict(zip(zip(ids[some].tolist(), at[first:last].tolist()), some.tolist()))
 
     left, right = found(a), found(b)
     return [(i, right[k]) for k, i in left.items() if k in right]
@@ -79,28 +89,36 @@ def join_pieces(tokenizer, text: str, left: Tokens, right: Tokens, span: tuple[i
     reach = _WINDOW
     while True:
         a, b = max(begin, middle - reach), min(end, middle + reach)
-        window = _tokens(tokenizer.encode(text[a:b], add_special_tokens=False), a)
+        window = _tokens(tokenizer, text[a:b], a)
         n = len(window[0])
         # The window's own outermost tokens may be cut off, unless the text ends there too.
         ahead = [(0, 0)] if a == begin else [(i, j) for i, j in _common(left, window, a, middle) if j > 0]
         after = [(n, len(right[0]))] if b == end else [(j, k) for j, k in _common(window, right, middle, b) if j < n - 1]
         if ahead and after:
             (i, j), (last, k) = ahead[-1], after[0]
-            return tuple(np.concatenate((x[:i], w[j:last], y[k:])) for x, w, y in zip(left, window, right))
+            parts, size = ((left, 0, i), (window, j, last), (right, k, len(right[0]))), 0
+            out = []
+            for (ids, marks, at), x, y in parts:
+                low, high = np.searchsorted(marks, (x, y))
+                out.append((ids[x:y], marks[low:high] + (size - x), at[low:high]))
+                size += max(0, y - x)
+            return tuple(map(np.concatenate, zip(*out)))
         reach *= 2
 
 
 class WordCache:
     """Encodes texts from remembered pieces, each a word with the blank before it.
 
-    ``known`` holds a piece's ids.  ``places`` holds the start and end of each of its tokens, which only
-    long texts need, so only their pieces are in it.
+    ``known`` holds a piece's ids.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
-        self.places: dict[str, bytes] = {}
+        # Where a line end is a token of its own, it shows where pieces that are encoded together end.
+        line_end = tokenizer.encode(" a\n b", add_special_tokens=False).ids
+        alone = tokenizer.encode("\n", add_special_tokens=False).ids
+        self.line_end = alone[0] if len(alone) == 1 and line_end.count(alone[0]) == 1 else None
 
     @staticmethod
     def pieces(text: str) -> list[str]:
@@ -128,11 +146,11 @@ class WordCache:
                 merged.append(" " + p)
         return merged
 
-    def _learn(self, pieces: set[str], placed: bool) -> None:
+    def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces in parallel; those that begin with a blank and end a word share a text."""
         runs, run, size, single = [], [], 0, []
         for p in pieces:
-            if p[:1] == " " and not p[-1].isspace():
+            if p[:1] == " " and not p[-1].isspace() and "\n" not in p:
                 run.append(p)
                 size += len(p)
                 if size > _TOGETHER:
@@ -141,33 +159,32 @@ class WordCache:
             else:
                 single.append(p)
         runs += [run, *([p] for p in single)]
+        if self.line_end is not None:
+            for r, e in zip(runs, self.tokenizer.encode_batch_fast(["\n".join(r) for r in runs], add_special_tokens=False)):
+                ids = np.array(e.ids, np.uint32)
+                ends = (4 * np.flatnonzero(ids == self.line_end)).tolist() if len(r) > 1 else []
+                spans = map(slice, [0, *(x + 4 for x in ends)], [*ends, 4 * len(ids)])
+                self.known.update(zip(r, map(ids.tobytes().__getitem__, spans)))
+            return
         for r, e in zip(runs, self.tokenizer.encode_batch(["".join(r) for r in runs], add_special_tokens=False)):
-            ids, begin = np.array(e.ids, np.uint32), 0
-            places = np.fromiter(chain.from_iterable(e.offsets), np.int32, 2 * len(ids))
-            ends = np.cumsum([len(p) for p in r])
-            cuts = [0, *np.searchsorted(places[0::2], ends[:-1]).tolist(), len(ids)]
-            for p, a, b, end in zip(r, cuts, cuts[1:], ends.tolist()):
-                self.known[p] = ids[a:b].tobytes()
-                if placed:
-                    self.places[p] = (places[2 * a : 2 * b] - begin).tobytes()
-                begin = end
-
-    def _cut(self, texts: list[str], placed: bool = False) -> list[list[str]]:
-        """Pieces of the texts, all of them known, with their tokens' places if ``placed``."""
-        if len(self.known) + len(self.places) > _REMEMBERED:
-            self.known, self.places = {}, {}
+            ids = np.array(e.ids, np.uint32).tobytes()
+            starts = np.fromiter(map(itemgetter(0), e.offsets), np.int32, len(ids) // 4)
+            cuts = [0, *(4 * np.searchsorted(starts, np.cumsum([len(p) for p in r[:-1]]))).tolist(), len(ids)]
+            self.known.update(zip(r, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+
+    def _cut(self, texts: list[str]) -> list[list[str]]:
+        """Pieces of the texts, all of them known."""
+        if len(self.known) > _REMEMBERED:
+            self.known = {}
         cut = [self.pieces(t) for t in texts]
-        known, there = self.known, self.places if placed else self.known
-        if missing := {p for pieces in cut for p in pieces if p not in there}:
+        known = self.known
+        if missing := set().union(*cut).difference(known):
             # A point or comma after a letter is a token of its own, so the word before it is enough.
-            ended = [p for p in missing if p[-1:] in (".", ",") and p[-2:-1].isalpha()]
+            ended = [p for p in missing if p[-1] in ".," and p[-2:-1].isalpha()]
             stems = {p[:-1] for p in ended} | {".", ","}
-            self._learn({p for p in missing.difference(ended) | stems if p not in there}, placed)
+            self._learn(missing.difference(ended) | stems.difference(known))
             for p in ended:
                 known[p] = known[p[:-1]] + known[p[-1]]
-                if placed:
-                    sign = np.array([len(p) - 1, len(p)], np.int32).tobytes()
-                    self.places[p] = self.places[p[:-1]] + sign
         return cut
 
     def ids(self, texts: list[str]) -> list[bytes]:
@@ -175,13 +192,21 @@ class WordCache:
         return [b"".join([known[p] for p in pieces]) for pieces in cut]
 
     def tokens(self, texts: list[str]) -> list[Tokens]:
+        """Ids of each text, with a mark on each word and on the tokens within long words."""
         out = []
-        for pieces in self._cut(texts, placed=True):
-            ids = np.frombuffer(b"".join([self.known[p] for p in pieces]), np.uint32)
-            places = np.frombuffer(b"".join([self.places[p] for p in pieces]), np.int32).astype(np.int64)
-            begins = np.cumsum([0, *[len(p) for p in pieces[:-1]]])
-            shift = np.repeat(begins, [len(self.known[p]) // 4 for p in pieces])
-            out.append((ids, places[0::2] + shift, places[1::2] + shift))
+        for pieces in self._cut(texts):
+            words = [self.known[p] for p in pieces]
+            first = np.cumsum([0, *map(len, words)]) // 4
+            begin = np.cumsum([0, *map(len, pieces)])
+            heads = [p[1:2] if p[0] == " " else p[0] for p in pieces]
+            plain = np.array([w != b"" and h != "" and not h.isspace() for w, h in zip(words, heads)], bool)
+            lead = np.array([p[0] == " " for p in pieces], np.int64)
+            marks, at = first[:-1][plain], (begin[:-1] + lead)[plain]
+            for i in [i for i, p in enumerate(pieces) if len(p) > _LONG_WORD]:
+                _, more, places = _tokens(self.tokenizer, pieces[i], int(begin[i]))
+                marks, at = np.concatenate((marks, more + first[i])), np.concatenate((at, places))
+            order = np.lexsort((at, marks))
+            out.append((np.frombuffer(b"".join(words), np.uint32), marks[order], at[order]))
         return out
 
 
@@ -192,7 +217,7 @@ def encode_long(cache: WordCache, text: str, leaf: int = LEAF) -> np.ndarray:
         cuts = sorted({*cuts, *((a + b) // 2 for a, b in zip(cuts, cuts[1:]))})
     spans = list(zip(cuts, cuts[1:]))
     leaves = cache.tokens([text[a:b] for a, b in spans])
-    level = [(a, b, (ids, starts + a, ends + a)) for (a, b), (ids, starts, ends) in zip(spans, leaves)]
+    level = [(a, b, (ids, marks, at + a)) for (a, b), (ids, marks, at) in zip(spans, leaves)]
     while len(level) > 1:
         joined = [
             (a, c, join_pieces(cache.tokenizer, text, x, y, (a, b, c)))
