@@ -60,3 +60,13 @@ def test_summary_pushes_listing_filters(spark, small_dir):
     plan = _plan(catalog.run_gold_catalog_summary(spark, small_dir))
     assert "EqualTo(namespace,bronze)" in plan
     assert "IsNotNull(Owner)" in plan
+
+
+def test_wide_bridges_keep_every_key(spark):
+    """Keys made up for the test: two differ only in case, one holds a dot, one is the id column's name."""
+    texts = ["[{type=domain, Type=x, a.b=1}]", "[{type=domain, Action_ID=own}]", None]
+    data = [{"id": str(i), "domains": t} for i, t in enumerate(texts)]
+    envelopes = spark.createDataFrame([(1, "users", data)], "envelope_id long, kind string, data array<map<string,string>>")
+    found = {tuple(r) for r in legacy.write_wide_bridges(spark, envelopes).collect()}
+    filled = {"Action_ID": 2, "type": 2, "Type": 1, "a.b": 1}
+    assert found == {("users", key, 2, n) for key, n in filled.items()}
