@@ -7,8 +7,9 @@ different words, and how many words follow it once, twice or more often.  Worker
 arrays into memory to look words up, so a model larger than memory still works and workers
 of one machine share it.
 
-Words are 48-bit hashes.  Pairs seen fewer than ``least`` times aren't stored; their share of
-probability goes to the single words, so the probabilities after a word still add up to one.
+Words are 48-bit hashes.  All pairs are stored unless ``least`` asks for fewer: then the share of
+probability of pairs seen less often goes to the single words, so the probabilities after a word
+still add up to one.
 """
 
 from __future__ import annotations
@@ -252,7 +253,7 @@ class Model:
         return list(zip(np.diff(first).tolist(), known.tolist(), base.tolist(), model.tolist()))
 
 
-def train(docs: DataFrame, least: int = 2) -> Model:
+def train(docs: DataFrame, least: int = 1) -> Model:
     """Count ``docs(text)`` and write a model under the checkpoint folder.  ``least`` is 1, 2 or 3.
 
     NULL and empty texts count as a text that ends at once.  The driver gets one row for each bucket.
