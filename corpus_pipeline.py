@@ -24,10 +24,14 @@ def _row_key():
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter, which have no language.  A missing ``lang`` is filled in."""
+    """Drop documents in languages that no label names, and those without a letter.  A missing ``lang`` is filled in.
+
+    Without any label no language is known, and all documents with a letter stay.
+    """
     prototypes = language_id.learn_prototypes(docs)
-    found = language_id.identify(docs, prototypes) if prototypes else docs.withColumn("lang_pred", F.col("lang"))
-    known = found.where(F.col("text").rlike(r"\p{L}"))
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    known = language_id.keep_recognized(docs, prototypes)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 

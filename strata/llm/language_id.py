@@ -19,9 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.text import by_size, read_documents
+from strata.session import materialize
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
+#: Letters in different words from which a text's language can be doubted, a power of two.
+JUDGED = 32
+#: Share of a low score among labelled texts under which a text is in none of their languages.
+FAR_BELOW = 0.6
 
 
 @lru_cache(maxsize=1)
@@ -119,6 +124,28 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "te
     return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
 
 
+def keep_recognized(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
+    """Rows of ``docs(text, lang)`` in a learned language, with ``lang_pred`` and ``score``.
+
+    Texts without a letter go, and so do those that score far below the labelled ones of the predicted
+    language.  Scores rise with the number of different words, so texts are compared with those that have
+    about as many letters in them, or fewer if there are none.  Every word counts once: a text that repeats
+    a word is no less in its language.  Texts under ``JUDGED`` such letters say too little and stay.
+    """
+    words = F.array_join(F.array_distinct(F.split(F.lower("text"), r"\P{L}+")), " ")
+    size = F.floor(F.log2(F.greatest(F.length(F.replace("_words", F.lit(" "), F.lit(""))), F.lit(1)))).cast("int")
+    found = materialize(identify(docs.withColumn("_words", words), prototypes, "_words").withColumn("_size", size).drop("_words"))
+    judged = found.where((F.col("_size") >= int(np.log2(JUDGED))) & F.col("lang").isNotNull() & (F.col("lang_pred") != UNKNOWN))
+    low = judged.groupBy("lang_pred", "_size").agg(F.percentile_approx("score", 0.01).alias("low")).collect()
+    floors: dict[str, list[float]] = {}
+    for row in sorted(low, key=lambda r: r["_size"]):
+        steps = floors.setdefault(row.lang_pred, [0.0] * 32)
+        steps[row["_size"] :] = [FAR_BELOW * row.low] * (32 - row["_size"])
+    table = F.create_map(*[c for lang, steps in floors.items() for c in (F.lit(lang), F.array(*map(F.lit, steps)))])
+    least = F.coalesce(table[F.col("lang_pred")][F.col("_size")], F.lit(0.0)) if floors else F.lit(0.0)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).drop("_size")
+
+
 def fold(parts: int):
     """A document's part from 0 to ``parts - 1``, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % parts
