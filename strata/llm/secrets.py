@@ -3,7 +3,8 @@
 Long strings of key-like characters are searched with a sliding window.  Counts of the
 characters in the window are updated as it moves, and with them its Shannon entropy.
 How much entropy is suspicious depends on the characters: a hexadecimal string can't
-reach what a mix of letters, digits and signs does.  Strings on the allow-list are let go.
+reach what a mix of letters, digits and signs does.  So a key behind a name, as in ``id=KEY``, is
+also judged by its own characters.  Stretches on the allow-list are let go, but not what is next to them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+_PIECE = re.compile(r"[A-Za-z0-9+]{20,}")
 
 WINDOW = 20
 #: Character classes from narrow to wide, each with the entropy in bits that a window must reach.
@@ -36,10 +38,11 @@ CLASSES = (
     (re.compile(r"[A-Z0-9]+|[a-z0-9]+"), 3.6),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8),
 )
-#: Strings that look random and are harmless: UUIDs, alphabets and counted digits, samples in manuals.
+#: Stretches that look random and are harmless: UUIDs, alphabets and counted digits, samples in manuals.
 ALLOWED = (
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"(?i).*(abcdefghij|0123456789|example|placeholder|changeme).*",
+    r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])",
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+    r"(?i)(?<![a-z0-9+])[a-z0-9+]*(abcdefghij|0123456789|example|placeholder|changeme)[a-z0-9+]*",
 )
 
 
@@ -71,6 +74,29 @@ def entropy_spans(text: str, threshold: float, width: int = WINDOW) -> Iterator[
         yield begin, end
 
 
+def _threshold(text: str) -> float:
+    return next(t for c, t in CLASSES if c.fullmatch(text))
+
+
+def random_stretches(text: str, allowed: re.Pattern) -> list[tuple[int, int]]:
+    """Stretches of high entropy in a run of key-like characters, outside of what is allowed."""
+    found, at = [], 0
+    for begin, end in [*(m.span() for m in allowed.finditer(text)), (len(text), len(text))]:
+        if begin - at >= WINDOW:
+            part = text[at:begin]
+            whole = _threshold(part)
+            scans = [(0, part, whole)] if whole < 9 else []
+            scans += [(m.start(), m[0], t) for m in _PIECE.finditer(part) if (t := _threshold(m[0])) < whole]
+            found += [(at + i + a, at + i + b) for i, run, t in scans for a, b in entropy_spans(run, t)]
+        at = end
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(found):
+        if merged and a <= merged[-1][1]:
+            a, b = merged[-1][0], max(b, merged.pop()[1])
+        merged.append((a, b))
+    return merged
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """Kind, start and end in code points of every secret in ``text``, by start, then kind."""
     found = []
@@ -81,10 +107,7 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     known = list(found)
     for m in _LONG.finditer(text):
-        if allowed.fullmatch(m[0]):
-            continue
-        threshold = next(t for c, t in CLASSES if c.fullmatch(m[0]))
-        for a, b in entropy_spans(m[0], threshold) if threshold < 9 else ():
+        for a, b in random_stretches(m[0], allowed):
             a, b = a + m.start(), b + m.start()
             if not any(a < y and x < b for _, x, y in known):
                 found.append(("entropy", a, b))
@@ -95,8 +118,8 @@ def with_secrets(docs: DataFrame, text: str = "text", to: str = "secrets", allow
     """``docs`` with the secrets of ``text`` as an array of (kind, start, end), replacing a column of that name.
 
     Spans are in code points, end exclusive, sorted by start, then kind.  NULL and empty texts have
-    none.  ``allow`` holds patterns of whole strings that the entropy search lets go; matches of the
-    fixed patterns always stay.
+    none.  ``allow`` holds patterns of stretches that the entropy search lets go; matches of the fixed
+    patterns always stay.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
