@@ -4,7 +4,10 @@ Matches of the fixed patterns are the seeds.  The words before and after an iden
 make lexical patterns.  Patterns and identifiers form a bipartite graph that is scored in
 rounds: a pattern is as reliable as the share of its identifiers that are known, and an
 unknown identifier is as likely of a kind as its reliable patterns say together.  Those
-that end above the threshold are reported as ``<kind>_like`` wherever they occur.
+above the threshold become known, until a round adds none, and are reported as ``<kind>_like``.
+
+Words and groups of digits are candidates everywhere.  Words without a digit are too many for
+that; reliable patterns propose them, and all words in these patterns then count in their scores.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Words with a digit that could identify someone.
 _WORD = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
+#: Groups of digits joined by blanks or signs.
+_GROUPS = re.compile(r"""(?<!\S)[\[{"'<]*+([+(]*+[0-9]++(?:[\x20()./+-]{1,3}[0-9]++)+)(?![^\s.,;:!?)\]}>"'])""")
 _EDGE = ".,;:!?()[]{}<>\"'"
 _MENTION = "array<struct<kind:string,start:bigint,end:bigint,value:string,before:string,after:string>>"
 
@@ -68,10 +73,14 @@ def _context(text: str, start: int, end: int) -> tuple[str, str]:
 
 
 def find_mentions(text: str) -> list[tuple]:
-    """Base matches, then other words with a digit (kind None), each with its value and context."""
+    """Base matches, then other groups of digits and words with one (kind None), each with its value and context."""
     base = find_base(text)
     spans = list(base)
     taken = sorted((a, b) for _, a, b in base)
+    for m in _GROUPS.finditer(text):
+        a, b = m.span(1)
+        if " " in m[1] and 5 <= b - a <= 64 and not any(a < y and x < b for x, y in taken):
+            spans.append((None, a, b))
     k = 0
     for m in _WORD.finditer(text):
         while k < len(taken) and taken[k][1] <= m.start():
@@ -85,6 +94,41 @@ def find_mentions(text: str) -> list[tuple]:
     return [(kind, a, b, text[a:b].lower(), *_context(text, a, b)) for kind, a, b in spans]
 
 
+def find_words(text: str, patterns: set[str]) -> list[tuple]:
+    """Words without a digit that stand in one of the patterns: start, end, value and context."""
+    near = ["", *(w.strip(_EDGE).lower() for w in text.split()), ""]
+    hits = {
+        i for i in range(1, len(near) - 1)
+        if f"<{near[i - 1]}" in patterns or f">{near[i + 1]}" in patterns or f"<{near[i - 1]}>{near[i + 1]}" in patterns
+    }
+    if not hits:
+        return []
+    taken, out = find_base(text), []
+    for i, m in enumerate(re.finditer(r"\S+", text), 1):
+        word = m[0].strip(_EDGE) if i in hits else ""
+        if word and not any(map(str.isdigit, word)):
+            a = m.start() + m[0].find(word)
+            b = a + len(word)
+            before, after = _context(text, a, b)
+            stands = {f"<{before}", f">{after}", f"<{before}>{after}"} & patterns
+            if stands and not any(a < y and x < b for _, x, y in taken):
+                out.append((a, b, word.lower(), before, after))
+    return out
+
+
+def words_in(docs: DataFrame, patterns: set[str], text: str) -> DataFrame:
+    """Words without a digit in the patterns, by the digest ``_key`` of their text."""
+    names = ("start", "end", "value", "before", "after")
+
+    @F.arrow_udf("array<struct<start:bigint,end:bigint,value:string,before:string,after:string>>")
+    def find(texts: pa.Array) -> pa.Array:
+        types = [pa.int64(), pa.int64(), *[pa.string()] * 3]
+        rows = [[dict(zip(names, m)) for m in find_words(t or "", patterns)] for t in texts.to_pylist()]
+        return pa.array(rows, pa.list_(pa.struct(list(zip(names, types)))))
+
+    return docs.select(F.md5(F.col(text)).alias("_key"), F.explode(find(F.col(text))).alias("m")).select("_key", "m.*")
+
+
 def mentions(docs: DataFrame, text: str = "text", to: str = "mentions") -> DataFrame:
     """``docs`` with the identifiers of ``text`` and what could be some, as an array column."""
     names = ("kind", "start", "end", "value", "before", "after")
@@ -98,34 +142,41 @@ def mentions(docs: DataFrame, text: str = "text", to: str = "mentions") -> DataF
     return docs.withColumn(to, find(F.col(text)))
 
 
-def discover(found: DataFrame, rounds: int = 3, support: int = 3, threshold: float = 0.8) -> DataFrame:
-    """Identifiers (``value``, ``kind``, ``confidence``) that reliable contexts give away.
-
-    ``found(kind, value, before, after)`` holds one row per mention; ``kind`` is NULL for unknown ones.
-    A pattern counts when at least ``support`` different known identifiers stand in it and they make up
-    ``threshold`` of all that do.  Counts are of different values, so copies of a text add nothing.
-    """
+def _edges(found: DataFrame) -> DataFrame:
+    """Each pattern with the different values in it; ``seed`` is the kind of known ones."""
     word = [F.when(F.col(c) != "", F.concat(F.lit(p), c)) for p, c in (("<", "before"), (">", "after"))]
     patterns = F.array_compact(F.array(*word, F.when(word[0].isNotNull() & word[1].isNotNull(), F.concat(*word))))
     edges = found.select("kind", "value", F.explode(patterns).alias("pattern"))
-    edges = materialize(edges.groupBy("pattern", "value").agg(F.max("kind").alias("seed")))
+    return materialize(edges.groupBy("pattern", "value").agg(F.max("kind").alias("seed")))
+
+
+def discover(
+    edges: DataFrame, open_to: DataFrame, known: DataFrame | None = None, support: int = 3, threshold: float = 0.8
+) -> tuple[DataFrame, DataFrame]:
+    """Known identifiers (``value``, ``kind``, ``confidence``) with those that reliable contexts give away, and these contexts.
+
+    ``open_to(pattern, value)`` are the places where unknown values may be recognized.  A pattern counts when
+    at least ``support`` different known identifiers stand in it and they make up ``threshold`` of all that do.
+    Counts are of different values, so copies of a text add nothing.  Known identifiers stay known, so the
+    rounds end.
+    """
     size = edges.groupBy("pattern").agg(F.count("*").alias("size"))
-    seeds = edges.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("confidence"))
-    seeds = seeds.distinct()
-    unknown = edges.where("seed IS NULL").select("pattern", "value")
-    known, new = seeds, None
-    for _ in range(rounds):
+    if known is None:
+        known = edges.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("confidence"))
+        known = materialize(known.distinct())
+    while True:
         share = edges.select("pattern", "value").join(known, "value").groupBy("pattern", "kind")
         share = share.agg(F.sum("confidence").alias("sum"), F.count("*").alias("n")).join(size, "pattern")
         reliable = share.where((F.col("n") >= support) & (F.col("sum") >= threshold * F.col("size")))
-        reliable = reliable.select("pattern", "kind", (F.col("sum") / (F.col("size") + 1)).alias("trust"))
+        reliable = materialize(reliable.select("pattern", "kind", (F.col("sum") / (F.col("size") + 1)).alias("trust")))
         doubt = F.exp(F.sum(F.log1p(-F.col("trust"))))
-        new = unknown.join(reliable, "pattern").groupBy("value", "kind").agg((1 - doubt).alias("confidence"))
+        new = open_to.join(reliable, "pattern").groupBy("value", "kind").agg((1 - doubt).alias("confidence"))
         best = F.max_by(F.struct("kind", "confidence"), F.struct("confidence", "kind"))
         new = new.groupBy("value").agg(best.alias("b")).select("value", "b.kind", "b.confidence")
-        new = materialize(new.where(F.col("confidence") >= threshold))
-        known = seeds.unionByName(new)
-    return new
+        new = materialize(new.where(F.col("confidence") >= threshold).join(known, "value", "left_anti"))
+        if new.isEmpty():
+            return known, reliable
+        known = materialize(known.unionByName(new))
 
 
 def with_personal_data(docs: DataFrame, text: str = "text", to: str = "personal") -> DataFrame:
@@ -134,25 +185,45 @@ def with_personal_data(docs: DataFrame, text: str = "text", to: str = "personal"
     Spans are in code points, end exclusive, by start, then kind; a column named ``to`` is replaced.  NULL
     and empty texts have none.  Rows may repeat; each is reported.
     """
-    rows = mentions(docs, text, "_found").drop(text, to).withColumn("_row", F.monotonically_increasing_id())
-    rows = materialize(rows)
+    rows = mentions(docs, text, "_found").withColumn("_key", F.md5(F.col(text)))
+    rows = materialize(rows.drop(text, to).withColumn("_row", F.monotonically_increasing_id()))
     each = rows.select("_row", F.explode("_found").alias("m")).select("_row", "m.*")
-    new = discover(each.select("kind", "value", "before", "after"))
-    like = each.where("kind IS NULL").drop("kind").join(new.select("value", "kind"), "value")
+    numbers = _edges(each)
+    digits = numbers.where("seed IS NULL").select("pattern", "value")
+    known, reliable = discover(numbers, digits)
+    asked: set[str] = set()
+    words = None
+    # The driver holds the reliable patterns.  Words found by them can make more patterns reliable.
+    while fresh := {r.pattern for r in reliable.select("pattern").distinct().collect()} - asked:
+        asked |= fresh
+        words = materialize(words_in(docs, asked, text).distinct())
+        if words.isEmpty():
+            break
+        named = _edges(words.withColumn("kind", F.lit(None).cast("string")))
+        scanned = docs.sparkSession.createDataFrame([(p,) for p in asked], "pattern string")
+        places = named.select("pattern", "value").join(scanned, "pattern", "left_semi")
+        known, reliable = discover(numbers.unionByName(named), digits.unionByName(places), known)
+    new = known.select("value", "kind")
+    like = each.where("kind IS NULL").drop("kind").join(new, "value").select("_row", "kind", "start", "end")
+    if words is not None and not words.isEmpty():
+        named = words.join(new, "value").select("_key", "kind", "start", "end")
+        like = like.unionByName(rows.select("_row", "_key").join(named, "_key").drop("_key"))
     like = like.groupBy(F.col("_row").alias("_r")).agg(
         F.collect_list(F.struct(F.concat("kind", F.lit("_like")).alias("kind"), "start", "end")).alias("_like")
     )
+    # A group of digits stands for its parts.
+    whole = F.filter("_like", lambda s: ~F.exists("_like", lambda t: (t["start"] <= s["start"]) & (t["end"] >= s["end"]) & (t["end"] - t["start"] > s["end"] - s["start"])))
     order = F.array(*[F.lit(k) for k in (*KINDS, *(f"{k}_like" for k in KINDS))])
     base = F.transform(
         F.filter("_found", lambda m: m["kind"].isNotNull()),
         lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")),
     )
     spans = F.transform(
-        F.concat(base, F.coalesce("_like", F.array())),
+        F.concat(base, F.coalesce(whole, F.array())),
         lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("k"), s["end"].alias("end"), s["kind"].alias("kind")),
     )
     spans = F.transform(F.array_sort(spans), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return rows.join(like, rows["_row"] == like["_r"], "left").withColumn(to, spans).drop("_row", "_r", "_found", "_like")
+    return rows.join(like, rows["_row"] == like["_r"], "left").withColumn(to, spans).drop("_row", "_r", "_key", "_found", "_like")
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:
