@@ -50,7 +50,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Bring the sources to their target weights; a document taken several times becomes several rows."""
     slim = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"), _row_key().alias("key"))
-    taken = mixing.mix_sources(slim, carry=("key",)).where("copies > 0")
+    slim = slim.withColumn("preference", mixing.by_length(F.col("size")))
+    taken = mixing.mix_sources(slim, preference="preference", carry=("key",)).where("copies > 0")
     taken = taken.groupBy("key").agg(F.max("copies").alias("copies"))
     mixed = docs.join(taken, _row_key() == taken["key"])
     return mixed.select(*COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")

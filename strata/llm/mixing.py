@@ -22,6 +22,28 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{SPACE}]+")), F.lit(0)).cast("long")
 
 
+def by_length(size: Column) -> Column:
+    """Preference for longer documents, growing with the number of digits of their size."""
+    return (F.floor(F.log2(size + 1)) + 1).cast("double")
+
+
+def _levels(docs: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """Per source, the ``level`` at which ``least(most, level * liking)`` copies of each document meet the target.
+
+    Those liked best reach ``most`` first, and the others share what is left.
+    """
+    liked = docs.groupBy("source", "liking").agg(F.sum("size").alias("words"))
+    liked = liked.join(targets.select("s1", "target"), F.col("source").eqNullSafe(F.col("s1")))
+    order = Window.partitionBy("source").orderBy(F.desc("liking"))
+    full = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * most
+    rest = F.sum(F.col("words") * F.col("liking")).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    level = liked.select("source", "liking", F.try_divide(F.col("target") - full, rest).alias("level"))
+    fits = F.when(F.col("level") * F.col("liking") <= most, F.col("level"))
+    # Without a fit, by rounding alone, all are taken as often as they can be.
+    every = F.when(F.max("level").isNotNull(), F.lit(float(most)) / F.min("liking"))
+    return level.groupBy(F.col("source").alias("s2")).agg(F.coalesce(F.max(fits), every).alias("level"))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
     """``sizes(source, source_size)`` with each source's ``target`` words.
 
@@ -56,7 +78,8 @@ def mix_sources(
     """Per row of ``docs(doc_id, source, size)``: its source's size and target, and ``copies`` to take.
 
     ``preference`` names a positive column that raises a document's chances within its source; without
-    it all documents of a source have the same.  A document is taken at most ``most`` times.  The draw
+    it all documents of a source have the same.  One task sorts its different values in a source, so they
+    should be few.  A document is taken at most ``most`` times.  The draw
     depends on ``doc_id`` and ``seed`` alone, so reruns agree; equal ids are taken in order of size.
     ``carry`` names columns of ``docs`` to return besides.
     Documents without words get copies like others, which add nothing.
@@ -67,17 +90,16 @@ def mix_sources(
     liking = F.col(preference).cast("double") if preference else F.lit(1.0)
     drawn = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 52)) + 0.5
     d = materialize(docs.select("doc_id", "source", "size", *carry, liking.alias("liking"), (drawn / (1 << 52)).alias("u")))
-    sizes = d.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("rows"), F.sum(F.col("size") * F.col("liking")).alias("liked")
-    )
+    sizes = d.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     targets = source_targets(sizes.select("source", "source_size"), weights, most).withColumnRenamed("source", "s1")
     per_source = materialize(
         sizes.join(targets.drop("source_size"), F.col("source").eqNullSafe(F.col("s1")))
-        .select(F.col("source").alias("s"), "source_size", "target", "rows", "liked")
+        .join(_levels(d, targets, most), F.col("source").eqNullSafe(F.col("s2")))
+        .select(F.col("source").alias("s"), "source_size", "target", "rows", "level")
     )
     # Few sources: adaptive execution turns this into a broadcast after measuring their size.
     x = d.join(per_source, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    wanted = F.least(F.lit(float(most)), F.coalesce(F.col("target") * F.col("liking") / F.col("liked"), F.lit(0.0)))
+    wanted = F.least(F.lit(float(most)), F.coalesce(F.col("level") * F.col("liking"), F.lit(0.0)))
     chance = F.col("wanted") - F.col("whole")
     x = x.withColumn("wanted", wanted).withColumn("whole", F.floor("wanted")).withColumn("chance", chance)
     odds = F.col("u") / (1 - F.col("u")) / (F.col("chance") / (1 - F.col("chance")))
@@ -106,5 +128,6 @@ def mix_sources(
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir).select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    docs = docs.withColumn("preference", by_length(F.col("size")))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mix_sources(docs).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    return mix_sources(docs, preference="preference").select("doc_id", "size", "source_size", "target", taken, "source", "copies")
