@@ -1,0 +1,20 @@
+"""Intermediate results of loops, kept as tables in the shared checkpoint folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from strata.session import checkpoint_path
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` under the checkpoint folder and return it read from there.
+
+    A table read from files has its true size.  A checkpoint keeps the size that was estimated
+    for its query, which grows beyond all bounds when a loop joins each round's result again.
+    """
+    path = checkpoint_path(df.sparkSession, f"stored-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
