@@ -174,6 +174,20 @@ def _compare(cosine: float):
     return run
 
 
+def _largest(vector: Column) -> Column:
+    return F.array_max(F.transform(vector, F.abs))
+
+
+def _norm(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, x: s + x * x))
+
+
+def _divided(vector: Column, by) -> Column:
+    """The vector divided by a number computed from it, once for all components."""
+    one = F.transform(F.array(vector), lambda v: F.struct(v.alias("v"), by(v).alias("by")))
+    return F.get(F.transform(one, lambda s: F.transform(s["v"], lambda x: x / s["by"])), 0)
+
+
 def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``cosine``; one row per row of ``vectors``.
 
@@ -195,11 +209,14 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, cosine: float = 0.98)
             F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"), F.min("embedding").alias("embedding")
         )
     )
-    largest = F.array_max(F.transform("embedding", F.abs))
-    scaled = F.transform("embedding", lambda x: x / largest)
-    points = groups.select("vec_id", "label", F.size("embedding").alias("length"), "weight", scaled.alias("embedding"))
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
-    points = points.withColumn("embedding", F.transform("embedding", lambda x: x / norm))
+    points = groups.select(
+        "vec_id",
+        "label",
+        F.size("embedding").alias("length"),
+        "weight",
+        # Divided by the largest component first, so that no square is too large or small.
+        _divided(_divided(F.col("embedding"), _largest), _norm).alias("embedding"),
+    )
 
     threshold = math.acos(cosine)
     points, levels = cover_tree(points, threshold / 2 - SLACK)
