@@ -426,10 +426,14 @@ def run_column_name_frequency_top(spark: SparkSession, d: str, n: int = 50) -> D
     return _ranked(counts, n, F.col("tables").desc(), F.col("column_key").asc()).select("rank", "column_key", "tables")
 
 
+def text_at(v: Column, path: str) -> Column:
+    """The value at ``path`` if it is a string; NULL for numbers, lists and other values."""
+    found = F.try_variant_get(v, path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", vget(v, path, "string"))
+
+
 def _described(columns: str = "columns") -> Column:
-    return F.size(
-        F.filter(columns, lambda e: F.coalesce(F.length(strip_ws(vget(e, "$.description", "string"))) > 0, F.lit(False)))
-    )
+    return F.size(F.filter(columns, lambda e: F.coalesce(F.length(strip_ws(text_at(e, "$.description"))) > 0, F.lit(False))))
 
 
 def run_documentation_coverage(spark: SparkSession, d: str) -> DataFrame:

@@ -9,6 +9,8 @@ choose one, under the lakehouse root.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 LAKEHOUSE_CONF = "spark.strata.lakehouse"
@@ -57,6 +59,18 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df):
+    """Write ``df`` as a table under the checkpoint folder and return it read from there.
+
+    For loops that join each round's result again: a table read from files has its true
+    size, while a checkpoint keeps the size estimated for its query, which such a loop
+    multiplies beyond all bounds.
+    """
+    path = checkpoint_path(df.sparkSession, f"stored-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def source_tag(*parts: str) -> str:
     """Short stable tag of a source folder (and any shape parts).
 

@@ -34,8 +34,15 @@ def json_object(body: Column) -> Column:
     return F.when(body.rlike(r"^\s*\{"), F.try_parse_json(body))
 
 
+def allow_repeated_keys(df: DataFrame) -> DataFrame:
+    """Have the session read JSON objects that repeat a key, the last value counting, instead of rejecting them."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    return df
+
+
 def classify(crawls: DataFrame) -> DataFrame:
     """Add ``fqn``, ``doc`` (VARIANT), ``columns`` (array<variant>) and ``outcome``."""
+    allow_repeated_keys(crawls)
     doc = json_object(F.col("body"))
     outcome = (
         F.when(F.col("status").isNull(), "timeout")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.sources.crawls import json_object, vget
+from strata.sources.crawls import allow_repeated_keys, json_object, vget
 
 REF_KEYS = ("id", "type", "name", "fullyQualifiedName", "displayName", "description", "href")
 
@@ -28,6 +28,7 @@ def refs(e: str, key: str):
 
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Add ``doc``, ``data`` (array<variant>) and ``outcome`` ('http_error', 'unparseable', 'ok')."""
+    allow_repeated_keys(pages)
     return (
         # A generator, so that filters on the document don't copy the parsing below themselves.
         pages.withColumn("doc", F.explode(F.array(F.when(F.col("status") == 200, json_object(F.col("body"))))))

@@ -28,6 +28,10 @@ SCHEMAS: dict[str, str] = {
     "update_lists": (
         "batch_id bigint, recorded_at timestamp, schema_names array<string>, epochs array<double>"
     ),
+    "view_columns": (
+        "view_column_id bigint, landed_at timestamp, view_fqn string, position int, name string, "
+        "dataType string, fullyQualifiedName string"
+    ),
     "department_overrides": "User_Name string, department string",
 }
 

@@ -57,7 +57,9 @@ def test_latest_documents_prunes_and_pushes_down(spark, small_dir):
 
 
 def test_summary_pushes_listing_filters(spark, small_dir):
-    plan = _plan(catalog.run_gold_catalog_summary(spark, small_dir))
+    tables = [read_table(spark, small_dir, t) for t in ("table_descriptions", "table_domains", "table_owners", "update_lists")]
+    listing = catalog.bronze_listing(read_table(spark, small_dir, "catalog_listing"))
+    plan = _plan(catalog.catalog_summary(listing, *tables[:3], catalog.update_pairs(tables[3])))
     assert "EqualTo(namespace,bronze)" in plan
     assert "IsNotNull(Owner)" in plan
 
