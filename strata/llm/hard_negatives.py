@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.stored import stored
+from strata.session import stored
 from strata.llm.vectors import angles, is_finite, matrix
 
 #: Queries and candidates in a block, about; candidates that a cluster looks at in one step.

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.stored import stored
+from strata.session import stored
 from strata.llm.vectors import angles, is_finite, matrix, read_embeddings
 from strata.operators.graph import connected_components
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.stored import stored
+from strata.session import stored
 
 #: Conversation ids that are joined into one text before hashing, and path places made at once.
 CHUNK = 4096
