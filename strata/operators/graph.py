@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root
+from strata.session import checkpoint_root, stored
 
 
 def hierarchy_closure(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -101,3 +101,24 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     return named.join(e, named["node_id"] == e["u"], "left").select(
         "node_id", F.coalesce("v", "node_id").alias("component_id")
     )
+
+
+def reach(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every node that walks along ``edges(src, dst)`` lead to from chosen ``starts(node)``, with the fewest steps.
+
+    Gives ``start, node, distance``; a start reaches itself in 0 steps.  Walks double each round:
+    what is reached in at most ``n`` steps is followed by the walks of exactly ``n`` steps, so a
+    chain of ``n`` nodes takes about ``log2(n)`` rounds.  Only distinct ends of walks are kept, so
+    circles end by themselves and nodes that several ways lead to don't multiply rows.
+    """
+    jumps = stored(edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct())
+    reached = stored(starts.select(F.col("node").alias("start"), "node", F.lit(0).alias("distance")).distinct())
+    size, step = reached.count(), 1
+    while True:
+        further = reached.join(jumps, reached["node"] == jumps["src"]).select("start", F.col("dst").alias("node"), F.col("distance") + step)
+        reached = stored(reached.union(further).groupBy("start", "node").agg(F.min("distance").alias("distance")))
+        before, size = size, reached.count()
+        if size == before:
+            return reached
+        first, second = jumps.withColumnRenamed("dst", "via"), jumps.withColumnRenamed("src", "via")
+        jumps, step = stored(first.join(second, "via").select("src", "dst").distinct()), 2 * step

@@ -432,14 +432,15 @@ def text_at(v: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(found) == "STRING", vget(v, path, "string"))
 
 
-def _described(columns: str = "columns") -> Column:
+def described_count(columns: str = "columns") -> Column:
+    """How many elements of a document's columns list have a description with more than white space in it."""
     return F.size(F.filter(columns, lambda e: F.coalesce(F.length(strip_ws(text_at(e, "$.description"))) > 0, F.lit(False))))
 
 
 def run_documentation_coverage(spark: SparkSession, d: str) -> DataFrame:
     latest = latest_documents(_crawls(spark, d))
     out = latest.select(
-        "fqn", "service", F.col("width").cast("int").alias("columns"), _described().cast("int").alias("described")
+        "fqn", "service", F.col("width").cast("int").alias("columns"), described_count().cast("int").alias("described")
     )
     return out.withColumn("undocumented", (F.col("columns") - F.col("described")).cast("int")).withColumn(
         "coverage", F.when(F.col("columns") > 0, F.col("described") / F.col("columns"))
@@ -447,7 +448,7 @@ def run_documentation_coverage(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_documentation_coverage_by_domain(spark: SparkSession, d: str) -> DataFrame:
-    latest = latest_documents(_crawls(spark, d)).select("fqn", "name", "width", _described().alias("described"))
+    latest = latest_documents(_crawls(spark, d)).select("fqn", "name", "width", described_count().alias("described"))
     domains = (
         read_table(spark, d, "table_domains")
         .where(F.col("Schema_name").isNotNull() & F.col("Domain").isNotNull())
