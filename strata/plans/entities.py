@@ -17,7 +17,7 @@ from strata.sinks.current import merge_latest
 from strata.session import materialize, source_tag
 from strata.sinks.tables import save_table
 from strata.sources.crawls import vget
-from strata.sources.pages import PAGE_CTES_SQL, classify_pages, current_versions, entity_records, list_size, live
+from strata.sources.pages import PAGE_CTES_SQL, classify_pages, current_versions, entity_records, list_size, live, with_exact_entities
 from strata.sources.tables import read_table
 
 
@@ -70,13 +70,12 @@ def run_entity_page_validation(spark: SparkSession, d: str) -> DataFrame:
 
 
 def bronze_envelopes(pages: DataFrame) -> DataFrame:
-    """Landed pages: one row per good page with its entity list as string maps."""
+    """Landed pages: one row per good page with its entity list as string maps.
+
+    Values keep the text that they were received with, such as ``0.10``.
+    """
     c = classify_pages(pages.dropDuplicates(["page_id"])).where(F.col("outcome") == "ok")
-    as_map = F.transform(
-        "data",
-        lambda e: F.coalesce(vget(e, "$", "map<string,string>"), F.create_map().cast("map<string,string>")),
-    )
-    return c.select(
+    found = c.select(
         "page_id",
         "kind",
         "fetched_at",
@@ -84,8 +83,10 @@ def bronze_envelopes(pages: DataFrame) -> DataFrame:
         F.size("data").cast("int").alias("entity_count"),
         vget("doc", "$.paging.total", "bigint").alias("paging_total"),
         vget("doc", "$.paging.after", "string").alias("paging_after"),
-        as_map.alias("data"),
+        "body",
+        "data",
     )
+    return with_exact_entities(found)
 
 
 def run_bronze_entity_extract(spark: SparkSession, d: str) -> DataFrame:

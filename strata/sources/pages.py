@@ -7,11 +7,16 @@ VARIANT, and typed fields are read from it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import checkpoint_path
 from strata.sources.crawls import allow_repeated_keys, json_object, vget
 
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 REF_KEYS = ("id", "type", "name", "fullyQualifiedName", "displayName", "description", "href")
 
 
@@ -42,6 +47,30 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def with_exact_entities(pages: DataFrame) -> DataFrame:
+    """Replace ``body`` and ``data`` with ``data``: a map of each entity's attributes, with values exactly as typed.
+
+    Functions that parse JSON columns rewrite numbers; Spark's reader of JSON files keeps their
+    text.  The pages are therefore written as lines of JSON and read back.  An element that isn't
+    an object gives an empty map; the reader takes no list with such an element, so the other
+    elements of that list come from the parsed page, with numbers in their shortest form.
+    """
+    path = checkpoint_path(pages.sparkSession, f"page-lines-{uuid.uuid4().hex}")
+    none = F.create_map().cast("map<string,string>")
+    mixed = F.exists("data", lambda e: ~F.schema_of_variant(e).startswith("OBJECT"))
+    parsed = F.transform("data", lambda e: F.coalesce(vget(e, "$", "map<string,string>"), none))
+    pages = pages.withColumn("parsed", F.when(mixed, parsed)).drop("data")
+    others = [f for f in pages.schema.fields if f.name != "body"]
+    start = F.to_json(F.struct(*[f.name for f in others]), {"timestampFormat": _EXACT_TIME})
+    # Line breaks in JSON only stand between values.
+    line = F.concat(F.rtrim(start, F.lit("}")), F.lit(', "body": '), F.translate("body", "\r\n", "  "), F.lit("}"))
+    pages.select(line).write.text(path)
+    kinds = [f"{f.name} {f.dataType.simpleString()}" for f in others]
+    schema = ", ".join([*kinds, "body struct<data: array<map<string,string>>>"])
+    read = pages.sparkSession.read.schema(schema).json(path, timestampFormat=_EXACT_TIME)
+    return read.withColumn("data", F.coalesce("body.data", "parsed")).drop("body", "parsed")
+
+
 def entity_records(pages: DataFrame) -> DataFrame:
     """One row per element of ``data`` of every good page, with typed attributes.
 

@@ -204,3 +204,40 @@ def test_json_text_columns_parse(spark):
     assert json.loads(r["tags"]) == [{"tagFQN": "PII.Email"}]
     assert json.loads(r["children"]) == [{"name": "x"}]
     assert r["bronze_table"] == "bronze_t_postgres_schema" and r["fqn"] == "p.d.s.t"
+
+
+def test_envelopes_keep_values_as_typed(spark):
+    """Pages made up for the test: numbers in unusual forms, nested values, and elements that aren't objects."""
+    import datetime as dt
+
+    from strata.plans.entities import bronze_envelopes
+    from strata.sources.tables import SCHEMAS
+
+    at = dt.datetime(2026, 5, 1, 3, 4, 5, 678901, tzinfo=dt.timezone.utc)
+    bodies = [
+        '{"data": [{"v": 0.10, "w": 1e3, "x": true,\n "y": null, "s": "q\\"}", "n": {"a": 1.50}, "big": 12345678901234567890123}]}',
+        '{"data": [5, {"a": "b"}, null, [1]], "paging": {"after": "x}"}}',
+        '{"data": [{"a": 1, "a": 2}], "data2": 1, "data2": 2}',
+        '{"data": []}',
+    ]
+    rows = [(i, "users", "/users", 200, at, at, b) for i, b in enumerate(bodies)]
+    got = {r.page_id: r for r in bronze_envelopes(spark.createDataFrame(rows, SCHEMAS["entity_pages"])).collect()}
+    first = got[0].data[0]
+    assert first.pop("n").replace(" ", "") == '{"a":1.50}'
+    assert [first] == [{"v": "0.10", "w": "1e3", "x": "true", "y": None, "s": 'q"}', "big": "12345678901234567890123"}]
+    assert got[1].data == [{}, {"a": "b"}, {}, {}] and got[1].paging_after == "x}"
+    assert got[2].data == [{"a": "2"}] and got[3].data == []
+    assert {r.fetched_at.microsecond for r in got.values()} == {678901}
+
+
+def test_only_text_describes_a_column(spark):
+    import datetime as dt
+
+    from strata.plans.crawls import described_count
+    from strata.sources.crawls import latest_documents
+    from strata.sources.tables import SCHEMAS
+
+    at = dt.datetime(2026, 5, 1)
+    body = '{"columns": [{"description": 5}, {"description": {"a": 1}}, {"description": " x"}, {"description": " "}, {}, {"description": null}], "columns": [{"description": "y"}, {"description": 5}]}'
+    crawls = spark.createDataFrame([(1, "s", "/tables/name/t/", 200, at, at, body, None)], SCHEMAS["table_crawls"])
+    assert latest_documents(crawls).select("width", described_count()).first()[:] == (2, 1)
