@@ -25,6 +25,7 @@ from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 from operator import itemgetter
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,15 @@ _LONG_WORD = 256
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+@lru_cache(maxsize=100_000)
+def _is_letter(character: str) -> bool:
+    """Whether a character is a letter and stays one when a tokenizer normalises it.
+
+    Some, such as the dotted capital I, become a letter and a combining mark, which joins a point behind it.
+    """
+    return character.isalpha() and normalize("NFC", character.lower())[-1].isalpha()
+
+
 def load_tokenizer(path: str):
     """A tokenizer file as it is: no truncation, no padding."""
     from tokenizers import Tokenizer
@@ -180,7 +190,7 @@ class WordCache:
         known = self.known
         if missing := set().union(*cut).difference(known):
             # A point or comma after a letter is a token of its own, so the word before it is enough.
-            ended = [p for p in missing if p[-1] in ".," and p[-2:-1].isalpha()]
+            ended = [p for p in missing if p[-1] in ".," and _is_letter(p[-2:-1])]
             stems = {p[:-1] for p in ended} | {".", ","}
             self._learn(missing.difference(ended) | stems.difference(known))
             for p in ended:

@@ -12,7 +12,7 @@ import pytest
 from strata.llm import bpe, token_files
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
-ODD = [None, "", " ", "a", "  two  blanks \n\n x", "<|endoftext|> in text", "éá ß 中文 😀", "it's we'll", "x" * 5000]
+ODD = [None, "", " ", "a", "  two  blanks \n\n x", "<|endoftext|> in text", "éá ß 中文 😀", "it's we'll", "x" * 5000, "ANKARA VALİLİĞİ. VALİLİĞİ, İ. İ"]
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -27,6 +27,15 @@ def test_long_texts_equal_the_library(name):
         assert np.frombuffer(cache.ids([text])[0], np.uint32).tolist() == wanted
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_letter_before_a_point(name):
+    tokenizer = bpe.load_tokenizer(bpe.tokenizer_file(name))
+    cache = bpe.WordCache(tokenizer)
+    texts = [f"a{c}. {c}, b" for c in map(chr, range(0x3000)) if c.isalpha()]
+    wanted = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in cache.ids(texts)] == wanted
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_columns_round_trip(spark, name):
     path = bpe.tokenizer_file(name)
