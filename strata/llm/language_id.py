@@ -23,6 +23,9 @@ from strata.session import materialize
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
+#: Bytes of text whose profiles are computed at once, about; distinct trigrams that are added up at once;
+#: cells of a table of texts by trigrams for each trigram that occurs, above which texts are split.
+_BYTES, _TOGETHER, _SPARSE = 400_000, 8192, 64
 #: Letters in different words from which a text's language can be doubted, a power of two.
 JUDGED = 32
 #: Share of a low score among labelled texts under which a text is in none of their languages.
@@ -39,33 +42,64 @@ def _letter_vector(code: int) -> np.ndarray:
     return np.random.default_rng([7, code]).choice(np.array([-1, 1], np.int8), DIMENSIONS)
 
 
-def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vectors of the distinct trigrams in ``texts``; for each occurrence its text and trigram."""
-    joined = [np.frombuffer(f" {t or ''} ".lower().encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
-    codes = np.concatenate(joined)
-    owner = np.repeat(np.arange(len(joined)), [len(j) for j in joined])
-    codes = np.where(_is_letter()[codes], codes, 0)
-    keep = np.ones(len(codes), bool)
-    keep[1:] = (codes[1:] != 0) | (codes[:-1] != 0)
-    codes, owner = codes[keep], owner[keep]
-    alphabet = np.flatnonzero(np.bincount(codes))
-    place = np.zeros(int(alphabet[-1]) + 1, np.int64)
-    place[alphabet] = np.arange(len(alphabet))
-    n, at = len(alphabet), place[codes]
-    inner = np.flatnonzero(codes[1:-1] != 0) + 1
-    keys, which = np.unique((at[inner - 1] * n + at[inner]) * n + at[inner + 1], return_inverse=True)
-    letters = np.stack([_letter_vector(int(c)) for c in alphabet])
-    once, twice = np.roll(letters, 1, axis=1), np.roll(letters, 2, axis=1)
-    bound = twice[keys // (n * n)] * once[keys // n % n] * letters[keys % n]
-    return bound.astype(np.float32), owner[inner], which
+class _Trigrams:
+    """The trigrams in some texts: distinct ones by key, and for each occurrence its text and trigram."""
+
+    def __init__(self, texts: list[str | None]):
+        joined = [np.frombuffer(f" {t or ''} ".lower().encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
+        codes = np.concatenate(joined)
+        owner = np.repeat(np.arange(len(joined)), [len(j) for j in joined])
+        codes = np.where(_is_letter()[codes], codes, 0)
+        keep = np.ones(len(codes), bool)
+        keep[1:] = (codes[1:] != 0) | (codes[:-1] != 0)
+        codes, owner = codes[keep], owner[keep]
+        alphabet = np.flatnonzero(np.bincount(codes))
+        place = np.zeros(int(alphabet[-1]) + 1, np.int64)
+        place[alphabet] = np.arange(len(alphabet))
+        n, at = len(alphabet), place[codes]
+        inner = np.flatnonzero(codes[1:-1] != 0) + 1
+        self.keys, self.which = np.unique((at[inner - 1] * n + at[inner]) * n + at[inner + 1], return_inverse=True)
+        self.owner = owner[inner]
+        self.letters = np.stack([_letter_vector(int(c)) for c in alphabet])
+
+    def vectors(self, keys: np.ndarray) -> np.ndarray:
+        n = len(self.letters)
+        first, second = np.roll(self.letters[keys // (n * n)], 2, axis=1), np.roll(self.letters[keys // n % n], 1, axis=1)
+        return (first * second * self.letters[keys % n]).astype(np.float32)
+
+
+def _add_up(trigrams: _Trigrams, keys: np.ndarray, owner: np.ndarray, which: np.ndarray, out: np.ndarray) -> None:
+    """Add the vector of each occurrence to the row of ``out`` that owns it; ``owner`` ascends.
+
+    Rows are taken together while they have trigrams in common, so work and memory follow the text.
+    """
+    if not len(owner):
+        return
+    low, high = int(owner[0]), int(owner[-1]) + 1
+    if high - low > 1 and (high - low) * len(keys) > _SPARSE * len(which):
+        cut = int(np.searchsorted(owner, (low + high) // 2))
+        for part in (slice(0, cut), slice(cut, None)):
+            some, at = np.unique(which[part], return_inverse=True)
+            _add_up(trigrams, keys[some], owner[part], at, out)
+        return
+    for start in range(0, len(keys), _TOGETHER):
+        vectors = trigrams.vectors(keys[start : start + _TOGETHER])
+        here = (which >= start) & (which < start + len(vectors))
+        cells = (owner[here] - low) * len(vectors) + which[here] - start
+        counts = np.bincount(cells, minlength=(high - low) * len(vectors)).reshape(high - low, -1)
+        out[low:high] += counts.astype(np.float32) @ vectors
 
 
 def profiles(texts: list[str | None], groups: np.ndarray | None = None, count: int | None = None) -> np.ndarray:
     """Profile of each text, or the summed profile of each group of texts."""
-    vectors, owner, which = _trigrams(texts)
-    owner, rows = (owner, len(texts)) if groups is None else (groups[owner], count)
-    counts = np.bincount(owner * len(vectors) + which, minlength=rows * len(vectors))
-    return counts.reshape(rows, -1).astype(np.float32) @ vectors
+    trigrams = _Trigrams(texts)
+    owner, which, rows = trigrams.owner, trigrams.which, len(texts)
+    if groups is not None:
+        order = np.argsort(groups[owner], kind="stable")
+        owner, which, rows = groups[owner][order], which[order], count
+    out = np.zeros((rows, DIMENSIONS), np.float32)
+    _add_up(trigrams, trigrams.keys, owner, which, out)
+    return out
 
 
 def learn_prototypes(docs: DataFrame) -> dict[str, np.ndarray]:
@@ -76,7 +110,7 @@ def learn_prototypes(docs: DataFrame) -> dict[str, np.ndarray]:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
-        for batch in by_size(batches, "text", 1_000_000):
+        for batch in by_size(batches, "text", _BYTES):
             langs = batch.column("lang").to_pylist()
             names = sorted(set(langs))
             groups = np.array([names.index(x) for x in langs])
@@ -107,7 +141,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "te
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
-        for batch in by_size([pa.RecordBatch.from_arrays([texts], ["text"])], "text", 1_000_000):
+        for batch in by_size([pa.RecordBatch.from_arrays([texts], ["text"])], "text", _BYTES):
             values = batch.column(0).to_pylist()
             lettered = [i for i, t in enumerate(values) if t and any(map(str.isalpha, t))] if names else []
             lang, score = [UNKNOWN] * len(values), [0.0] * len(values)

@@ -72,7 +72,7 @@ def _hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mix((total[ends] - total[starts]) * inverse[starts]), starts
 
 
-def hashed_words(texts: list[str | None], piece: int = 2_000_000) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: list[str | None], piece: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, in order, and where each text's words begin.
 
     Words are runs without white space (``SPACE``), with A-Z as a-z.  Text ``i``
