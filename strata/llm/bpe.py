@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import by_size, read_documents
+from strata.llm.text import by_size, in_small_batches, read_documents
 
 #: Texts above this many code points are encoded as a tree of pieces.
 LEAF = 16_384
@@ -265,7 +265,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", to: str = "
         some = (texts.slice(at, 500).to_pylist() for at in range(0, len(texts), 500))
         return pa.array(chain.from_iterable(encode_texts(tokenizer_path, t, leaf) for t in some), pa.binary())
 
-    return docs.withColumn(to, ids(F.col(text)))
+    return in_small_batches(docs).withColumn(to, ids(F.col(text)))
 
 
 @lru_cache(maxsize=2)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import by_size, read_documents
+from strata.llm.text import by_size, in_small_batches, read_documents
 from strata.session import materialize
 
 DIMENSIONS = 1024
@@ -121,7 +121,7 @@ def learn_prototypes(docs: DataFrame) -> dict[str, np.ndarray]:
             ["lang", "profile"],
         )
 
-    sums = docs.where("lang IS NOT NULL").select("text", "lang").mapInArrow(add, "lang string, profile array<long>")
+    sums = in_small_batches(docs).where("lang IS NOT NULL").select("text", "lang").mapInArrow(add, "lang string, profile array<long>")
     dims = sums.select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     out: dict[str, np.ndarray] = {}
     for row in dims.collect():
@@ -154,7 +154,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "te
             scores += score
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    found = docs.withColumn("_found", predict(F.col(text)))
+    found = in_small_batches(docs).withColumn("_found", predict(F.col(text)))
     return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
 
 

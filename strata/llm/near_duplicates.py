@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import by_size, hashed_words, mix, read_documents
+from strata.llm.text import by_size, hashed_words, in_small_batches, mix, read_documents
 from strata.operators.graph import connected_components
 from strata.session import materialize
 
@@ -331,7 +331,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     Columns named like the results are replaced.
     """
     spark = docs.sparkSession
-    rows = docs.drop("n_shingles", "component_id").withColumn("_row", F.xxhash64("doc_id", text))
+    rows = in_small_batches(docs).drop("n_shingles", "component_id").withColumn("_row", F.xxhash64("doc_id", text))
     described = rows.select("_row", F.col(text).alias("text")).mapInArrow(_describe, "_row long, key long, n long")
     described = materialize(described)
     total = described.where("_row IS NULL").groupBy("key").agg(F.sum("n").alias("n"))

@@ -18,6 +18,19 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("doc_id", "text", "lang", "source", "n_chars")
 
 
+#: Documents in an Arrow batch at most.
+BATCH_ROWS = 1000
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session send few documents at a time to Python, since texts are longer than most values.
+
+    Both sides of the transfer hold a batch as a whole.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return docs
+
+
 def by_size(batches: Iterable[pa.RecordBatch], text: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds at most ``limit`` bytes of text, or one row."""
     for batch in batches:
