@@ -331,7 +331,8 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     Columns named like the results are replaced.
     """
     spark = docs.sparkSession
-    rows = in_small_batches(docs).drop("n_shingles", "component_id").withColumn("_row", F.xxhash64("doc_id", text))
+    # Shingles are packed by batch, and take less room in larger ones.
+    rows = in_small_batches(docs, 5000).drop("n_shingles", "component_id").withColumn("_row", F.xxhash64("doc_id", text))
     described = rows.select("_row", F.col(text).alias("text")).mapInArrow(_describe, "_row long, key long, n long")
     described = materialize(described)
     total = described.where("_row IS NULL").groupBy("key").agg(F.sum("n").alias("n"))

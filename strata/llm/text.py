@@ -18,16 +18,12 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("doc_id", "text", "lang", "source", "n_chars")
 
 
-#: Documents in an Arrow batch at most.
-BATCH_ROWS = 1000
-
-
-def in_small_batches(docs: DataFrame) -> DataFrame:
-    """Have the session send few documents at a time to Python, since texts are longer than most values.
+def in_small_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
+    """Have the session send at most ``rows`` documents at a time to Python, since texts are longer than most values.
 
     Both sides of the transfer hold a batch as a whole.
     """
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
     return docs
 
 
