@@ -14,7 +14,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from strata.plans import catalog, crawls, entities, legacy, profiles, refresh
+from strata.plans import catalog, crawls, documentation, entities, growth, legacy, lineage, profiles, publish, refresh
 from strata.streaming import jobs as streams
 
 JOBS = {
@@ -37,6 +37,12 @@ JOBS = {
     "streaming_user_upsert": streams.run_streaming_user_upsert,
     "hourly_crawl_counts_stream": streams.run_hourly_crawl_counts_stream,
     "full_refresh": refresh.run_full_refresh,
+    "bronze_catalog_publish": publish.run_bronze_catalog_publish,
+    "view_pii_exposure": lineage.run_view_pii_exposure,
+    "broken_view_columns": lineage.run_broken_view_columns,
+    "catalog_growth_monthly": growth.run_catalog_growth,
+    "domain_membership_changes": growth.run_domain_membership_changes,
+    "table_search_ranked": documentation.run_table_search,
 }
 
 
