@@ -41,9 +41,16 @@ _REMEMBERED = 500_000
 _TOGETHER = 500
 _TWO_SPACES = re.compile(r"\s\s")
 
+#: Words that can be encoded together: on a line each, or one after the other.
+_OWN_LINE = re.compile(r" ?\S+").fullmatch
+_OWN_BLANK = re.compile(r" \S+").fullmatch
+
 #: Words above this many code points have marks within them.
 _LONG_WORD = 256
 
+#: Words at either end of a piece that all have marks; of the others, one in so many has.
+_ENDS = 64
+
 #: Ids, and marks: numbers of tokens whose place in the text is known, and those places.
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -58,7 +65,11 @@ def _is_letter(character: str) -> bool:
 
 
 def load_tokenizer(path: str):
-    """A tokenizer file as it is: no truncation, no padding."""
+    """A tokenizer file as it is: no truncation, no padding.
+
+    The library would start a thread for every core of the machine, which its executor's other tasks need.
+    """
+    os.environ.setdefault("RAYON_NUM_THREADS", "2")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -157,10 +168,14 @@ class WordCache:
         return merged
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces in parallel; those that begin with a blank and end a word share a text."""
+        """Encode new pieces in parallel; those that end a word share a text.
+
+        Line ends can stand between any of them, otherwise each must begin with its own blank.
+        """
         runs, run, size, single = [], [], 0, []
+        shared = _OWN_LINE if self.line_end is not None else _OWN_BLANK
         for p in pieces:
-            if p[:1] == " " and not p[-1].isspace() and "\n" not in p:
+            if shared(p):
                 run.append(p)
                 size += len(p)
                 if size > _TOGETHER:
@@ -202,17 +217,25 @@ class WordCache:
         return [b"".join([known[p] for p in pieces]) for pieces in cut]
 
     def tokens(self, texts: list[str]) -> list[Tokens]:
-        """Ids of each text, with a mark on each word and on the tokens within long words."""
+        """Ids of each text, with marks on words and on the tokens within long words.
+
+        Pieces are joined at their ends, so words further inside have a mark only now and then.
+        """
         out = []
         for pieces in self._cut(texts):
             words = [self.known[p] for p in pieces]
-            first = np.cumsum([0, *map(len, words)]) // 4
-            begin = np.cumsum([0, *map(len, pieces)])
-            heads = [p[1:2] if p[0] == " " else p[0] for p in pieces]
-            plain = np.array([w != b"" and h != "" and not h.isspace() for w, h in zip(words, heads)], bool)
-            lead = np.array([p[0] == " " for p in pieces], np.int64)
-            marks, at = first[:-1][plain], (begin[:-1] + lead)[plain]
-            for i in [i for i, p in enumerate(pieces) if len(p) > _LONG_WORD]:
+            first = np.cumsum(np.fromiter(chain((0,), map(len, words)), np.int64)) // 4
+            lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+            begin = np.concatenate(([0], np.cumsum(lengths)))
+            n, marks, at = len(pieces), [], []
+            for i in sorted({*range(min(n, _ENDS)), *range(0, n, _ENDS), *range(max(0, n - _ENDS), n)}):
+                blank = pieces[i][0] == " "
+                head = pieces[i][blank : blank + 1]
+                if words[i] and head and not head.isspace():
+                    marks.append(first[i])
+                    at.append(begin[i] + blank)
+            marks, at = np.array(marks, np.int64), np.array(at, np.int64)
+            for i in np.flatnonzero(lengths > _LONG_WORD).tolist():
                 _, more, places = _tokens(self.tokenizer, pieces[i], int(begin[i]))
                 marks, at = np.concatenate((marks, more + first[i])), np.concatenate((at, places))
             order = np.lexsort((at, marks))
