@@ -39,6 +39,10 @@ VOLUME = 1_000_000
 CANOPIES = 2
 #: Bytes of text that are hashed together.
 BATCH = 8_000_000
+#: Shingles that are dealt out together; copies among them are sent once.
+PACKED = 1_000_000
+#: Sets that two bytes can number.
+_NUMBERS = 65536
 #: Candidates that one task reads.  They are few, and so are the files that their joins leave.
 SETS_PER_TASK = 2000
 #: Shingles at most that are known to be everywhere, and sent around by themselves.
@@ -96,37 +100,52 @@ def _deal(buckets: int, frequent: np.ndarray):
     Frequent shingles needn't be counted; they go to buckets by set, so none gets a hot one's sets all.
     """
     bits = buckets.bit_length() - 1
+    frequent = np.sort(frequent)
+
+    def pack(distinct: dict[int, np.ndarray]) -> pa.RecordBatch:
+        keys = np.array([*distinct], np.int64)
+        sizes = np.array([len(s) for s in distinct.values()], np.int32)
+        shingles = np.concatenate([*distinct.values()])
+        owner = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)
+        hot = np.zeros(len(shingles), bool)
+        if len(frequent):
+            hot = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
+        # Of a bucket's entries, those to be counted come first.
+        bucket = shingles >> np.uint64(64 - bits) if bits else np.zeros(len(shingles), np.uint64)
+        place = (2 * np.where(hot, owner % buckets, bucket.astype(np.int64)) + hot).astype(np.min_scalar_type(2 * buckets))
+        order = np.argsort(place, kind="stable")
+        edges = np.searchsorted(place[order], np.arange(2 * buckets).astype(place.dtype)).tolist() + [len(order)]
+        rows = []
+        for i in range(buckets):
+            a, middle, b = edges[2 * i : 2 * i + 3]
+            if a < b:
+                at, plain = order[a:b], middle - a
+                members, local = np.unique(owner[at], return_inverse=True)
+                entries = shingles[at]
+                if bits:
+                    entries[:plain] <<= np.uint64(bits)
+                packed = (entries[:plain] >> np.uint64(16) << np.uint64(16)) | local[:plain].astype(np.uint64)
+                rows.append(
+                    (i, keys[members].tobytes(), sizes[members].tobytes(), packed.tobytes(),
+                     entries[plain:].tobytes(), local[plain:].astype(np.uint16).tobytes())
+                )
+        columns = [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))]
+        return pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "sizes", "packed", "hot", "hot_owner"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        distinct, held = {}, 0
         for batch in by_size(batches, "text", BATCH):
-            distinct = {_set_key(s): s for s in shingle_sets(batch.column("text").to_pylist()) if len(s)}
-            if not distinct:
-                continue
-            keys = np.array([*distinct], np.int64)
-            sizes = np.array([len(s) for s in distinct.values()], np.int32)
-            shingles = np.concatenate([*distinct.values()])
-            owner = np.repeat(np.arange(len(keys), dtype=np.uint64), sizes)
-            hot = np.isin(shingles, frequent)
-            bucket = np.where(hot, owner % np.uint64(buckets), shingles >> np.uint64(64 - bits) if bits else np.uint64(0))
-            order = np.lexsort((hot, bucket))
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-            rows = []
-            for i, (a, b) in enumerate(zip(edges, edges[1:])):
-                if a < b:
-                    at = order[a:b]
-                    members, local = np.unique(owner[at], return_inverse=True)
-                    plain = int((~hot[at]).sum())
-                    entries = shingles[at]
-                    if bits:
-                        entries[:plain] <<= np.uint64(bits)
-                    packed = (entries[:plain] >> np.uint64(16) << np.uint64(16)) | local[:plain].astype(np.uint64)
-                    m = members.astype(np.int64)
-                    rows.append(
-                        (i, keys[m].tobytes(), sizes[m].tobytes(), packed.tobytes(),
-                         entries[plain:].tobytes(), local[plain:].astype(np.uint16).tobytes())
-                    )
-            columns = [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "sizes", "packed", "hot", "hot_owner"])
+            for s in shingle_sets(batch.column("text").to_pylist()):
+                key = _set_key(s) if len(s) else None
+                if key is None or key in distinct:
+                    continue
+                distinct[key] = s
+                held += len(s)
+                if held >= PACKED or len(distinct) == _NUMBERS:
+                    yield pack(distinct)
+                    distinct, held = {}, 0
+        if distinct:
+            yield pack(distinct)
 
     return run
 
@@ -331,8 +350,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     Columns named like the results are replaced.
     """
     spark = docs.sparkSession
-    # Shingles are packed by batch, and take less room in larger ones.
-    rows = in_small_batches(docs, 5000).drop("n_shingles", "component_id").withColumn("_row", F.xxhash64("doc_id", text))
+    rows = in_small_batches(docs).drop("n_shingles", "component_id").withColumn("_row", F.xxhash64("doc_id", text))
     described = rows.select("_row", F.col(text).alias("text")).mapInArrow(_describe, "_row long, key long, n long")
     described = materialize(described)
     total = described.where("_row IS NULL").groupBy("key").agg(F.sum("n").alias("n"))
