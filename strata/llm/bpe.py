@@ -23,9 +23,8 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, count
 from operator import itemgetter
-from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +37,10 @@ from strata.llm.text import by_size, in_small_batches, read_documents
 LEAF = 16_384
 _WINDOW = 64
 _REMEMBERED = 500_000
+#: New words that share a text.
 _TOGETHER = 500
-_TWO_SPACES = re.compile(r"\s\s")
+#: Short texts that are encoded together.
+_TEXTS = 2000
 
 #: Words that can be encoded together: on a line each, or one after the other.
 _OWN_LINE = re.compile(r" ?\S+").fullmatch
@@ -51,17 +52,34 @@ _LONG_WORD = 256
 #: Words at either end of a piece that all have marks; of the others, one in so many has.
 _ENDS = 64
 
+#: Bytes that white space may begin with: its own characters below 128, and first bytes of longer ones.
+_MAYBE_WHITE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
+
 #: Ids, and marks: numbers of tokens whose place in the text is known, and those places.
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-@lru_cache(maxsize=100_000)
-def _is_letter(character: str) -> bool:
-    """Whether a character is a letter and stays one when a tokenizer normalises it.
+def _white_before(letters: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the UTF-8 character before each place may be white space; other signs of two or three bytes can count as such."""
+    one, two, three = (letters[np.maximum(at - k, 0)] for k in (1, 2, 3))
+    longer = (two == 0xC2) | (three == 0xE1) & (two == 0x9A) | (three == 0xE2) & (two <= 0x81) | (three == 0xE3) & (two == 0x80)
+    return np.where(one < 128, _MAYBE_WHITE[one], longer)
+
+
+def _sums(sizes: np.ndarray) -> np.ndarray:
+    """Where each of several things of these sizes begins, and where the last one ends."""
+    return np.concatenate(([0], np.cumsum(sizes)))
+
+
+def _letter_before(letters: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is an ASCII letter, or an accented Latin or Cyrillic one of two bytes.
 
-    Some, such as the dotted capital I, become a letter and a combining mark, which joins a point behind it.
+    These stay letters when a tokenizer normalises them.  Others, such as the dotted capital I, become a letter
+    and a combining mark, which joins a point behind it.
     """
-    return character.isalpha() and normalize("NFC", character.lower())[-1].isalpha()
+    one, two = letters[np.maximum(at - 1, 0)], letters[np.maximum(at - 2, 0)]
+    accented = (two == 0xC3) & (one != 0x97) & (one != 0xB7) | (two == 0xD0) | (two == 0xD1)
+    return np.where(one < 128, ((one | 32) >= 97) & ((one | 32) <= 122), accented)
 
 
 def load_tokenizer(path: str):
@@ -130,134 +148,146 @@ def join_pieces(tokenizer, text: str, left: Tokens, right: Tokens, span: tuple[i
 class WordCache:
     """Encodes texts from remembered pieces, each a word with the blank before it.
 
-    ``known`` holds a piece's ids.
+    ``known`` numbers the pieces; ``tokens_of`` holds their ids one after the other, and ``at`` where each one's begin.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
+        self._forget()
         # Where a line end is a token of its own, it shows where pieces that are encoded together end.
         line_end = tokenizer.encode(" a\n b", add_special_tokens=False).ids
         alone = tokenizer.encode("\n", add_special_tokens=False).ids
         self.line_end = alone[0] if len(alone) == 1 and line_end.count(alone[0]) == 1 else None
 
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.tokens_of, self.at = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
     @staticmethod
-    def pieces(text: str) -> list[str]:
-        """The text cut before blanks and around line ends that stand between two other characters.
+    def pieces(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The texts cut before blanks and around line ends that stand between two other characters.
 
+        Gives the distinct pieces, the number of each piece in order, and where each text's pieces begin.
+        Points and commas between a letter and white space are cut off too, so a word is the same with and without.
         No token crosses such a cut.  Where several white-space characters meet, the tokenizer may take
-        some together, so texts that have such places are only cut before blanks that follow none.
+        some together, so there the only cut is before a blank that follows none.
         """
-        if not _TWO_SPACES.search(text):
-            out = []
-            for i, line in enumerate(text.split("\n")):
-                first, *others = line.split(" ")
-                if i:
-                    out.append("\n")
-                if first:
-                    out.append(first)
-                out += [" " + p for p in others]
-            return out
-        parts = text.split(" ")
-        merged = [parts[0]]
-        for p in parts[1:]:
-            if not merged[-1] or merged[-1][-1].isspace():
-                merged[-1] += " " + p
-            else:
-                merged.append(" " + p)
-        return merged
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces in parallel; those that end a word share a text.
+        column = pa.array(texts, pa.large_string())
+        _, edges, data = column.buffers()
+        edges = np.frombuffer(edges, np.int64)[: len(texts) + 1]
+        if not edges[-1]:
+            return [], np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
+        letters = np.frombuffer(data, np.uint8)[: edges[-1]]
+        cut = np.zeros(len(letters) + 1, bool)
+        blanks, lines = np.flatnonzero(letters == 32), np.flatnonzero(letters == 10)
+        cut[blanks[~_white_before(letters, blanks)]] = True
+        alone = lines[~_white_before(letters, lines) & ~_MAYBE_WHITE[letters[np.minimum(lines + 1, len(letters) - 1)]]]
+        cut[alone] = cut[alone + 1] = True
+        cut[edges] = True
+        points = np.flatnonzero((letters == 44) | (letters == 46))
+        points = points[cut[points + 1] & _letter_before(letters, points)]
+        cut[points] = True
+        starts = np.flatnonzero(cut)
+        coded = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data).dictionary_encode()
+        return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), np.searchsorted(starts, edges)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces in parallel; those that are a word share a text.
 
         Line ends can stand between any of them, otherwise each must begin with its own blank.
         """
-        runs, run, size, single = [], [], 0, []
         shared = _OWN_LINE if self.line_end is not None else _OWN_BLANK
-        for p in pieces:
-            if shared(p):
-                run.append(p)
-                size += len(p)
-                if size > _TOGETHER:
-                    runs.append(run)
-                    run, size = [], 0
-            else:
-                single.append(p)
-        runs += [run, *([p] for p in single)]
+        plain = list(filter(shared, pieces))
+        single = [p for p in pieces if not shared(p)] if len(plain) < len(pieces) else []
+        runs = [plain[i : i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
+        ids, sizes = [self.tokens_of], [np.diff(self.at)]
         if self.line_end is not None:
-            for r, e in zip(runs, self.tokenizer.encode_batch_fast(["\n".join(r) for r in runs], add_special_tokens=False)):
-                ids = np.array(e.ids, np.uint32)
-                ends = (4 * np.flatnonzero(ids == self.line_end)).tolist() if len(r) > 1 else []
-                spans = map(slice, [0, *(x + 4 for x in ends)], [*ends, 4 * len(ids)])
-                self.known.update(zip(r, map(ids.tobytes().__getitem__, spans)))
-            return
-        for r, e in zip(runs, self.tokenizer.encode_batch(["".join(r) for r in runs], add_special_tokens=False)):
-            ids = np.array(e.ids, np.uint32).tobytes()
-            starts = np.fromiter(map(itemgetter(0), e.offsets), np.int32, len(ids) // 4)
-            cuts = [0, *(4 * np.searchsorted(starts, np.cumsum([len(p) for p in r[:-1]]))).tolist(), len(ids)]
-            self.known.update(zip(r, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
-
-    def _cut(self, texts: list[str]) -> list[list[str]]:
-        """Pieces of the texts, all of them known."""
+            for e in self.tokenizer.encode_batch_fast(["\n".join(r) for r in runs], add_special_tokens=False):
+                found = np.array(e.ids, np.uint32)
+                inner = found != self.line_end
+                ends = np.concatenate(([-1], np.flatnonzero(~inner), [len(found)]))
+                ids.append(found[inner])
+                sizes.append(np.diff(ends) - 1)
+        else:
+            for r, e in zip(runs, self.tokenizer.encode_batch(["".join(r) for r in runs], add_special_tokens=False)):
+                ids.append(np.array(e.ids, np.uint32))
+                starts = np.fromiter(map(itemgetter(0), e.offsets), np.int64, len(ids[-1]))
+                ends = np.searchsorted(starts, np.cumsum([len(p) for p in r[:-1]]))
+                sizes.append(np.diff(np.concatenate(([0], ends, [len(starts)]))))
+        for e in self.tokenizer.encode_batch_fast(single, add_special_tokens=False):
+            ids.append(np.array(e.ids, np.uint32))
+            sizes.append(np.array([len(ids[-1])]))
+        self.known.update(zip(chain(plain, single), count(len(self.known))))
+        self.tokens_of, self.at = np.concatenate(ids), _sums(np.concatenate(sizes))
+
+    def _numbers(self, pieces: list[str]) -> np.ndarray:
+        """Numbers of distinct pieces, all of them known."""
         if len(self.known) > _REMEMBERED:
-            self.known = {}
-        cut = [self.pieces(t) for t in texts]
-        known = self.known
-        if missing := set().union(*cut).difference(known):
-            # A point or comma after a letter is a token of its own, so the word before it is enough.
-            ended = [p for p in missing if p[-1] in ".," and _is_letter(p[-2:-1])]
-            stems = {p[:-1] for p in ended} | {".", ","}
-            self._learn(missing.difference(ended) | stems.difference(known))
-            for p in ended:
-                known[p] = known[p[:-1]] + known[p[-1]]
-        return cut
+            self._forget()
+        if missing := [p for p in pieces if p not in self.known]:
+            self._learn(missing)
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray]:
+        """Ids of all texts and where each piece's begin, then what ``pieces`` gives."""
+        distinct, number, first = self.pieces(texts)
+        known = self._numbers(distinct)[number]
+        sizes = self.at[known + 1] - self.at[known]
+        begin = _sums(sizes)
+        ids = self.tokens_of[np.repeat(self.at[known] - begin[:-1], sizes) + np.arange(begin[-1])]
+        return ids, begin, distinct, number, first
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        cut, known = self._cut(texts), self.known
-        return [b"".join([known[p] for p in pieces]) for pieces in cut]
+        ids, begin, _, _, first = self._encode(texts)
+        edges = begin[first].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(edges, edges[1:])]
 
     def tokens(self, texts: list[str]) -> list[Tokens]:
         """Ids of each text, with marks on words and on the tokens within long words.
 
         Pieces are joined at their ends, so words further inside have a mark only now and then.
         """
+        ids, begin, distinct, number, first = self._encode(texts)
+        lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))[number]
         out = []
-        for pieces in self._cut(texts):
-            words = [self.known[p] for p in pieces]
-            first = np.cumsum(np.fromiter(chain((0,), map(len, words)), np.int64)) // 4
-            lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-            begin = np.concatenate(([0], np.cumsum(lengths)))
-            n, marks, at = len(pieces), [], []
+        for a, b in zip(first.tolist(), first[1:].tolist()):
+            n, tokens, places = b - a, begin[a : b + 1] - begin[a], _sums(lengths[a:b])
+            marks, at = [], []
             for i in sorted({*range(min(n, _ENDS)), *range(0, n, _ENDS), *range(max(0, n - _ENDS), n)}):
-                blank = pieces[i][0] == " "
-                head = pieces[i][blank : blank + 1]
-                if words[i] and head and not head.isspace():
-                    marks.append(first[i])
-                    at.append(begin[i] + blank)
+                piece = distinct[number[a + i]]
+                blank = piece[0] == " "
+                head = piece[blank : blank + 1]
+                if tokens[i + 1] > tokens[i] and head and not head.isspace():
+                    marks.append(tokens[i])
+                    at.append(places[i] + blank)
             marks, at = np.array(marks, np.int64), np.array(at, np.int64)
-            for i in np.flatnonzero(lengths > _LONG_WORD).tolist():
-                _, more, places = _tokens(self.tokenizer, pieces[i], int(begin[i]))
-                marks, at = np.concatenate((marks, more + first[i])), np.concatenate((at, places))
+            for i in np.flatnonzero(lengths[a:b] > _LONG_WORD).tolist():
+                _, more, inside = _tokens(self.tokenizer, distinct[number[a + i]], int(places[i]))
+                marks, at = np.concatenate((marks, more + tokens[i])), np.concatenate((at, inside))
             order = np.lexsort((at, marks))
-            out.append((np.frombuffer(b"".join(words), np.uint32), marks[order], at[order]))
+            out.append((ids[begin[a] : begin[b]], marks[order], at[order]))
         return out
 
 
-def encode_long(cache: WordCache, text: str, leaf: int = LEAF) -> np.ndarray:
-    """Ids of one long text: its pieces are encoded together, then joined pairwise up the tree."""
-    cuts = [0, len(text)]
-    while cuts[1] - cuts[0] > leaf:
-        cuts = sorted({*cuts, *((a + b) // 2 for a, b in zip(cuts, cuts[1:]))})
-    spans = list(zip(cuts, cuts[1:]))
-    leaves = cache.tokens([text[a:b] for a, b in spans])
-    level = [(a, b, (ids, marks, at + a)) for (a, b), (ids, marks, at) in zip(spans, leaves)]
-    while len(level) > 1:
-        joined = [
-            (a, c, join_pieces(cache.tokenizer, text, x, y, (a, b, c)))
-            for (a, b, x), (_, c, y) in zip(level[0::2], level[1::2])
-        ]
-        level = joined + level[len(joined) * 2 :]
-    return level[0][2][0]
+def encode_long(cache: WordCache, texts: list[str], leaf: int = LEAF) -> list[np.ndarray]:
+    """Ids of each long text: the pieces of all are encoded together, then joined pairwise up each text's tree."""
+    trees = []
+    for text in texts:
+        cuts = [0, len(text)]
+        while cuts[1] - cuts[0] > leaf:
+            cuts = sorted({*cuts, *((a + b) // 2 for a, b in zip(cuts, cuts[1:]))})
+        trees.append(list(zip(cuts, cuts[1:])))
+    leaves, out = iter(cache.tokens([text[a:b] for text, spans in zip(texts, trees) for a, b in spans])), []
+    for text, spans in zip(texts, trees):
+        level = [(a, b, (ids, marks, at + a)) for (a, b), (ids, marks, at) in zip(spans, leaves)]
+        while len(level) > 1:
+            joined = [
+                (a, c, join_pieces(cache.tokenizer, text, x, y, (a, b, c)))
+                for (a, b, x), (_, c, y) in zip(level[0::2], level[1::2])
+            ]
+            level = joined + level[len(joined) * 2 :]
+        out.append(level[0][2][0])
+    return out
 
 
 @lru_cache(maxsize=2)
@@ -269,10 +299,11 @@ def _worker_cache(path: str) -> WordCache:
 def encode_texts(path: str, texts: list[str | None], leaf: int = LEAF) -> list[bytes]:
     """Ids of each text by the tokenizer file at ``path``, as little-endian unsigned 32-bit integers."""
     cache, out = _worker_cache(path), []
-    for at in range(0, len(texts), 500):
-        some = [t or "" for t in texts[at : at + 500]]
+    for at in range(0, len(texts), _TEXTS):
+        some = [t or "" for t in texts[at : at + _TEXTS]]
         short = iter(cache.ids([t for t in some if len(t) <= leaf]))
-        out += [next(short) if len(t) <= leaf else encode_long(cache, t, leaf).tobytes() for t in some]
+        long = iter(encode_long(cache, [t for t in some if len(t) > leaf], leaf))
+        out += [next(short) if len(t) <= leaf else next(long).tobytes() for t in some]
     return out
 
 

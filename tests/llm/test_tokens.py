@@ -23,10 +23,23 @@ def test_long_texts_equal_the_library(name):
     for _ in range(150):
         text = "".join(rng.choices(rng.choice(alphabets), k=rng.randrange(1, 900)))
         wanted = tokenizer.encode(text, add_special_tokens=False).ids
-        assert bpe.encode_long(cache, text, rng.choice((8, 40, 100))).tolist() == wanted
+        assert bpe.encode_long(cache, [text], rng.choice((8, 40, 100)))[0].tolist() == wanted
         assert np.frombuffer(cache.ids([text])[0], np.uint32).tolist() == wanted
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_many_texts_together_equal_the_library(name):
+    tokenizer = bpe.load_tokenizer(bpe.tokenizer_file(name))
+    cache, rng = bpe.WordCache(tokenizer), random.Random(3)
+    parts = ["the", "Été", "слово", "词", "İ", "e\u0301", "\u0301", "'ll", "12", "x.y", ".", ",", "..", "“", "”", "\u3000", "\xa0", "\u2003"]
+    parts += [" ", " ", " ", "\n", "\n\n", "\r\n", "\t", ". ", ", ", ".\n"]
+    for _ in range(20):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(100)]
+        wanted = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(ids, np.uint32).tolist() for ids in cache.ids(texts)] == wanted
+        assert [ids.tolist() for ids in bpe.encode_long(cache, texts, 30)] == wanted
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_every_letter_before_a_point(name):
     tokenizer = bpe.load_tokenizer(bpe.tokenizer_file(name))
