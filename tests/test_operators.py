@@ -282,3 +282,12 @@ def test_fallback_label_leaves_out_the_document_itself(spark):
     tokens = spark.createDataFrame([(f"d{i}", f"only{i}") for i in range(1, 6)], "doc string, token string")
     found = dict(map(tuple, naive_bayes_predict(tokens, labels).collect()))
     assert found == {"d1": "w", "d2": "w", "d3": "x", "d4": "x", "d5": "x"}
+
+
+def test_pairs_spread_over_tasks_by_their_number(spark):
+    """Few rows on either side can make many pairs, which must not end in one task."""
+    left = spark.range(400).select(F.lit("hot").alias("a"), "id")
+    right = spark.range(400).select(F.lit("hot").alias("b"), F.col("id").alias("other"))
+    pairs = salted_inner_join(left, right, "a", "b", F.xxhash64("id"), pairs_per_task=10_000)
+    sizes = [r.n for r in pairs.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(sizes) == 160_000 and max(sizes) <= 80_000
