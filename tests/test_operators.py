@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 import random
 from collections import deque
 
@@ -14,7 +15,9 @@ from strata.operators.classify import naive_bayes_predict
 from strata.operators.graph import connected_components, hierarchy_closure
 from strata.operators.relational import full_outer_pairs, pair_by_position, salted_inner_join
 from strata.operators.similarity import jaccard_pairs
+from strata.plans import legacy
 from strata.sinks.current import read_current, upsert
+from strata.sinks.files import write_single_csv
 from strata.sinks.tables import save_table
 from strata.sources.api import fetch_pages, fetch_paths
 
@@ -284,6 +287,22 @@ def test_fallback_label_leaves_out_the_document_itself(spark):
     assert found == {"d1": "w", "d2": "w", "d3": "x", "d4": "x", "d5": "x"}
 
 
+def test_directory_file_holds_every_pair(spark, tmp_path):
+    """The file is put together from users and teams; it must equal what Spark's CSV writer makes of the directory."""
+    users = [("D, 1", 'a "b"', "a@x"), ("D, 1", None, None), ("D, 1", "line\nbreak", ""), ("alone", "é", "e@x"), ("alone", "f", None), ("é", "g", " g ")]
+    teams = [("D, 1", "Group", "t.1", "x,y"), ("D, 1", None, "t.2", None), (None, "Group", "t.3", ""), (None, None, None, None), ("none", "Group", "t.4", "d"), ("é", "", "t.5", "d")]
+    u = spark.createDataFrame([(i, 1, *row) for i, row in enumerate(users)], "envelope_id long, position int, department string, User_Name string, email string")
+    t = spark.createDataFrame(teams, "department string, team_type string, teamname string, team_description string")
+    made = legacy.write_directory(spark, u, t, str(tmp_path))
+    files = [f for f in os.listdir(made) if f.startswith("part-")]
+    assert len(files) == 1 and files[0].endswith(".csv")
+    wanted = write_single_csv(spark, legacy.domain_directory(u, t), "gold", "wanted.csv", str(tmp_path))
+    read = lambda folder: [r.value for r in spark.read.text(folder + "/part-*.csv", wholetext=True).collect()]
+    (got,), (want,) = read(made), read(wanted)
+    split = lambda text: text.replace("line\nbreak", "line break").splitlines()
+    assert split(got)[0] == split(want)[0] and sorted(split(got)) == sorted(split(want))
+
+
 def test_pairs_spread_over_tasks_by_their_number(spark):
     """Few rows on either side can make many pairs, which must not end in one task."""
     left = spark.range(400).select(F.lit("hot").alias("a"), "id")
