@@ -17,7 +17,7 @@ from strata.operators.relational import full_outer_pairs, pair_by_position, salt
 from strata.operators.similarity import jaccard_pairs
 from strata.plans import legacy
 from strata.sinks.current import read_current, upsert
-from strata.sinks.files import write_single_csv
+from strata.sinks.files import write_file_per_value, write_single_csv
 from strata.sinks.tables import save_table
 from strata.sources.api import fetch_pages, fetch_paths
 
@@ -310,3 +310,26 @@ def test_pairs_spread_over_tasks_by_their_number(spark):
     pairs = salted_inner_join(left, right, "a", "b", F.xxhash64("id"), pairs_per_task=10_000)
     sizes = [r.n for r in pairs.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
     assert sum(sizes) == 160_000 and max(sizes) <= 80_000
+
+
+def test_one_file_per_value_reads_back(spark, tmp_path):
+    """Names and values hold whatever crawled tables have; each value comes out as one file of its own."""
+    names = ["gold_a b.csv", "gold_x=1/é%.csv", 'gold_"q".csv', "gold_'s'.csv", "gold_plain.csv"]
+    values = ["a,b", 'say "x"', "two\nlines", " padded ", None, ""]
+    rows = [(name, i, value) for name in names for i, value in enumerate(values)]
+    df = spark.createDataFrame(rows, "export_name string, position int, description string")
+    path = f"{tmp_path}/csv"
+    write_file_per_value(df, "export_name", path, "csv")
+    options = {"header": True, "multiLine": True, "escape": '"'}
+    back = spark.read.options(**options).schema("position int, description string, export_name string").csv(path)
+    assert sorted(map(tuple, back.select("export_name", "position").collect())) == sorted((n, i) for n, i, _ in rows)
+    assert {r.description for r in back.collect()} == {*values} - {""}
+    files = [os.path.join(folder, f) for folder, _, found in os.walk(path) for f in found]
+    assert len(files) == len(names)
+
+    write_file_per_value(df.where("export_name = 'gold_plain.csv' AND position < 2"), "export_name", path, "csv")
+    assert back.count() == len(rows) - 4
+
+    write_file_per_value(df, "export_name", f"{tmp_path}/parquet", "parquet")
+    stored = spark.read.schema("position int, description string, export_name string").parquet(f"{tmp_path}/parquet")
+    assert sorted(map(repr, stored.select(df.columns).collect())) == sorted(map(repr, df.collect()))
