@@ -19,7 +19,7 @@ from strata.plans import legacy
 from strata.sinks.current import read_current, upsert
 from strata.sinks.files import write_file_per_value, write_single_csv
 from strata.sinks.tables import save_table
-from strata.sources.api import fetch_pages, fetch_paths
+from strata.sources.api import _in_batches, _row, fetch_pages, fetch_paths
 
 
 def _closure_model(edges):
@@ -333,3 +333,10 @@ def test_one_file_per_value_reads_back(spark, tmp_path):
     write_file_per_value(df, "export_name", f"{tmp_path}/parquet", "parquet")
     stored = spark.read.schema("position int, description string, export_name string").parquet(f"{tmp_path}/parquet")
     assert sorted(map(repr, stored.select(df.columns).collect())) == sorted(map(repr, df.collect()))
+
+
+def test_responses_are_handed_on_in_batches():
+    """A frame for each response takes longer than most requests."""
+    responses = [_row("tables", f"/t/{i}", None if i % 2 else 200, None, None) for i in range(120)]
+    frames = list(_in_batches(iter(responses)))
+    assert len(frames) < 10 and [p for f in frames for p in f["path"]] == [r[1] for r in responses]
