@@ -14,8 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.relational import salted_inner_join
 from strata.session import materialize
 
+#: Pairs of a document's token and a class that one task adds up.
+PAIRS_PER_TASK = 500_000
+
 
 def naive_bayes_predict(tokens: DataFrame, labels: DataFrame, alpha: float = 0.5, leave_one_out: bool = True) -> DataFrame:
     """Predict a class for every document.
@@ -37,12 +41,16 @@ def naive_bayes_predict(tokens: DataFrame, labels: DataFrame, alpha: float = 0.5
 
     doc_len = tokens.groupBy("doc").agg(F.count("*").alias("len_d"))
     own = labels.withColumnRenamed("label", "own_label")
+    # A frequent token meets every class that has it, so both steps get as many tasks as their pairs need.
+    counted = n_ct.groupBy("token").agg(F.count("*").alias("n"))
+    pairs = tokens.join(counted, "token").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     hits = (
-        tokens.join(n_ct, "token")
+        salted_inner_join(tokens, n_ct.withColumnRenamed("token", "_token"), "token", "_token", F.xxhash64("doc"))
         .join(own, "doc", "left")
         .withColumn("self", F.when(F.lit(leave_one_out) & (F.col("own_label") == F.col("label")), 1).otherwise(0))
         .withColumn("n", F.col("n_ct") - F.col("self"))
         .where(F.col("n") > 0)  # else a document's own words would propose its own label
+        .repartition(1 + pairs // PAIRS_PER_TASK, "doc")
     )
     per = hits.groupBy("doc", "label", "own_label").agg(
         F.sum(F.log(F.col("n") + alpha)).alias("s_hit"), F.count("*").alias("k")

@@ -340,3 +340,13 @@ def test_responses_are_handed_on_in_batches():
     responses = [_row("tables", f"/t/{i}", None if i % 2 else 200, None, None) for i in range(120)]
     frames = list(_in_batches(iter(responses)))
     assert len(frames) < 10 and [p for f in frames for p in f["path"]] == [r[1] for r in responses]
+
+
+def test_frequent_words_are_scored_in_many_tasks(spark, monkeypatch):
+    """A word that every document has is paired with every class; the prediction doesn't depend on how that is split."""
+    tokens = [(f"d{i}", t) for i in range(60) for t in ("table", f"w{i % 3}")]
+    docs = spark.createDataFrame(tokens, "doc string, token string")
+    labels = spark.createDataFrame([(f"d{i}", f"c{i % 3}") for i in range(30)], "doc string, label string")
+    monkeypatch.setattr("strata.operators.classify.PAIRS_PER_TASK", 10)
+    found = {r.doc: r.predicted for r in naive_bayes_predict(docs, labels).collect()}
+    assert found == {f"d{i}": f"c{i % 3}" for i in range(60)}
