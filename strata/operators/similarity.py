@@ -9,6 +9,10 @@ from those prefix tokens, which are rare by construction, and a length filter
 drops pairs whose sizes alone rule them out.  Every candidate is then verified
 exactly, so no pair at or above the threshold is missed and none below it is
 returned.
+
+Sets travel to their prefix tokens whole, so a pair is verified where it is made
+and dropped at once unless it is a result.  Candidates, whose number grows with the
+square of the sets, are never stored, sorted or shuffled.
 """
 
 from __future__ import annotations
@@ -26,37 +30,25 @@ def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     Tokens of one id must be distinct.  Returns ``id_a, id_b, jaccard``.
     """
     sets = materialize(sets.select("id", "token"))
-    sizes = sets.groupBy("id").agg(F.count("*").alias("n"))
-    freq = sets.groupBy("token").agg(F.count("*").alias("freq"))
-    ranked = sets.join(freq, "token").join(sizes, "id")
+    # Numbers stand for tokens, since they are compared faster.
+    freq = materialize(sets.groupBy("token").agg(F.count("*").alias("freq")).withColumn("number", F.monotonically_increasing_id()))
     # Tokens of each set in global rarity order; the prefix holds the rarest.
-    per_set = ranked.groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("freq", "token"))).alias("toks"))
+    ranked = F.array_sort(F.collect_list(F.struct("freq", "number")))["number"]
+    per_set = sets.join(freq, "token").groupBy("id").agg(ranked.alias("tokens")).withColumn("n", F.size("tokens"))
     # A small epsilon keeps n * t from rounding up past a whole number, which
     # would shorten the prefix and lose pairs exactly at the threshold.
     eps = 1e-9
     plen = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - eps) + 1
-    prefix = per_set.select("id", "n", F.explode(F.slice("toks", 1, plen.cast("int"))).alias("t")).select(
-        "id", "n", F.col("t.token").alias("token")
-    )
-    a = prefix.select(F.col("id").alias("id_a"), F.col("n").alias("n_a"), F.col("token").alias("tok_a"))
-    b = prefix.select(F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("token").alias("tok_b"))
-    cand = (
-        salted_inner_join(a, b, "tok_a", "tok_b", F.xxhash64("id_a"))
-        .where(
-            (F.col("id_a") < F.col("id_b"))
-            & (F.col("n_b") >= F.col("n_a") * threshold - eps)
-            & (F.col("n_a") >= F.col("n_b") * threshold - eps)
-        )
-        .select("id_a", "id_b", "n_a", "n_b")
-        .distinct()
-    )
-    ta = sets.select(F.col("id").alias("id_a"), F.col("token"))
-    tb = sets.select(F.col("id").alias("id_b"), F.col("token"))
-    inter = (
-        cand.join(ta, "id_a")
-        .join(tb, ["id_b", "token"])
-        .groupBy("id_a", "id_b", "n_a", "n_b")
-        .agg(F.count("*").alias("common"))
+    prefix = materialize(per_set.select("id", "n", "tokens", F.explode(F.slice("tokens", 1, plen.cast("int"))).alias("tok")))
+    a, b = (prefix.select(*[F.col(c).alias(f"{c}_{side}") for c in prefix.columns]) for side in "ab")
+    both = F.array_intersect("tokens_a", "tokens_b")
+    jaccard = F.size(both) / (F.col("n_a") + F.col("n_b") - F.size(both))
+    pairs = salted_inner_join(a, b, "tok_a", "tok_b", F.xxhash64("id_a")).where(
+        (F.col("n_b") >= F.col("n_a") * threshold - eps)
+        & (F.col("n_a") >= F.col("n_b") * threshold - eps)
+        & (F.col("id_a") < F.col("id_b"))
+        & (jaccard >= threshold)
+        # Of the prefix tokens that two sets share, only the rarest gives the pair.
+        & (both[0] == F.col("tok_a"))
     )
-    j = F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))
-    return inter.select("id_a", "id_b", j.alias("jaccard")).where(F.col("jaccard") >= threshold)
+    return pairs.select("id_a", "id_b", jaccard.alias("jaccard"))

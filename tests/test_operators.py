@@ -108,6 +108,14 @@ def test_jaccard_pairs_match_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_jaccard_candidates_are_dropped_where_they_are_made(spark):
+    rows = [(f"s{i}", f"t{k}") for i in range(30) for k in range(i, i + 6)]
+    pairs = jaccard_pairs(spark.createDataFrame(rows, "id string, token string"), 0.7)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+    assert pairs.count() == 29  # neighbours share five of seven tokens
+
+
 def test_salted_full_outer_matches_plain_join(spark):
     rnd = random.Random(5)
     left = [(i, rnd.choice(["hot"] * 8 + ["a", "b", None]), f"l{i}") for i in range(200)]
