@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import bpe, exact_dedup, language_id, mixing, near_duplicates
 from strata.llm.text import read_documents
-from strata.session import checkpoint_path
+from strata.session import checkpoint_path, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -43,7 +43,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     found = near_duplicates.near_duplicates(docs.select("doc_id", "text", _row_key().alias("key")))
-    others = found.where(~F.col("component_id").eqNullSafe(F.col("doc_id"))).select("key")
+    # Stored, the few keys have a known size, and are sent to the texts rather than the texts shuffled to them.
+    others = stored(found.where(~F.col("component_id").eqNullSafe(F.col("doc_id"))).select("key"))
     return docs.join(others, _row_key() == others["key"], "left_anti").select(COLUMNS)
 
 

@@ -41,8 +41,8 @@ CANOPIES = 2
 BATCH = 8_000_000
 #: Shingles that are dealt out together; copies among them are sent once.
 PACKED = 1_000_000
-#: Sets that two bytes can number.
-_NUMBERS = 65536
+#: Sets that are dealt out together at most.
+SETS = 65536
 #: Candidates that one task reads.  They are few, and so are the files that their joins leave.
 SETS_PER_TASK = 2000
 #: Shingles at most that are known to be everywhere, and sent around by themselves.
@@ -94,8 +94,29 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _six_bytes(hashes: np.ndarray) -> bytes:
+    """The 48 upper bits of each hash."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _from_six_bytes(data: bytes) -> np.ndarray:
+    hashes = np.zeros((len(data) // 6, 8), np.uint8)
+    hashes[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return hashes.view(np.uint64).ravel()
+
+
+def _counts(owner: np.ndarray, n: int) -> bytes:
+    """How many entries each of ``n`` owners has, in as few bytes each as the largest count takes."""
+    counts = np.bincount(owner, minlength=n)
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def _owners(counts: bytes, n: int) -> np.ndarray:
+    return np.repeat(np.arange(n), np.frombuffer(counts, f"u{len(counts) // n}"))
+
+
 def _deal(buckets: int, frequent: np.ndarray):
-    """Send each shingle of each set to the bucket that counts it, six bytes and a two-byte set number.
+    """Send each shingle of each set to the bucket that counts it, as six bytes; entries are in the order of their sets.
 
     Frequent shingles needn't be counted; they go to buckets by set, so none gets a hot one's sets all.
     """
@@ -124,13 +145,13 @@ def _deal(buckets: int, frequent: np.ndarray):
                 entries = shingles[at]
                 if bits:
                     entries[:plain] <<= np.uint64(bits)
-                packed = (entries[:plain] >> np.uint64(16) << np.uint64(16)) | local[:plain].astype(np.uint64)
+                n = len(members)
                 rows.append(
-                    (i, keys[members].tobytes(), sizes[members].tobytes(), packed.tobytes(),
-                     entries[plain:].tobytes(), local[plain:].astype(np.uint16).tobytes())
+                    (i, keys[members].tobytes(), sizes[members].tobytes(), _six_bytes(entries[:plain]), _counts(local[:plain], n),
+                     _six_bytes(entries[plain:]), _counts(local[plain:], n))
                 )
         columns = [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))]
-        return pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "sizes", "packed", "hot", "hot_owner"])
+        return pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "sizes", "packed", "counts", "hot", "hot_counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct, held = {}, 0
@@ -141,7 +162,7 @@ def _deal(buckets: int, frequent: np.ndarray):
                     continue
                 distinct[key] = s
                 held += len(s)
-                if held >= PACKED or len(distinct) == _NUMBERS:
+                if held >= PACKED or len(distinct) == SETS:
                     yield pack(distinct)
                     distinct, held = {}, 0
         if distinct:
@@ -164,16 +185,16 @@ def _shared(buckets: int):
         sizes, number, begin = np.frombuffer(b"".join(pdf["sizes"]), np.int32)[first], number.astype(np.int32), 0
         shingles, owner, often = [], [], []
         for row in pdf.itertuples():
-            packed, hot = np.frombuffer(row.packed, np.uint64), np.frombuffer(row.hot, np.uint64)
-            at = np.concatenate(((packed & np.uint64(65535)).astype(np.uint16), np.frombuffer(row.hot_owner, np.uint16)))
+            n = len(row.keys) // 8
+            at = np.concatenate((_owners(row.counts, n), _owners(row.hot_counts, n)))
             # The bucket's bits come back in front, so a frequent shingle and a counted one are comparable.
-            plain = (packed >> np.uint64(16) << np.uint64(16)) >> np.uint64(bits)
+            plain, hot = _from_six_bytes(row.packed) >> np.uint64(bits), _from_six_bytes(row.hot)
             if bits:
                 plain |= np.uint64(bucket) << np.uint64(64 - bits)
             shingles.append(np.concatenate((plain, hot)) >> np.uint64(16))
             often.append(np.repeat([False, True], [len(plain), len(hot)]))
-            owner.append(number[begin : begin + len(row.keys) // 8][at])
-            begin += len(row.keys) // 8
+            owner.append(number[begin : begin + n][at])
+            begin += n
         shingles, owner, often = map(np.concatenate, (shingles, owner, often))
         order = np.lexsort((owner, shingles))
         shingles, owner, often = shingles[order], owner[order], often[order]
@@ -359,7 +380,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     classes = described.where("_row IS NOT NULL").select("_row", "key", "n").distinct()
 
     buckets = 1 << max(2, (4 * int(spark.conf.get("spark.sql.shuffle.partitions")) // 3).bit_length() - 1)
-    packed = "bucket int, keys binary, sizes binary, packed binary, hot binary, hot_owner binary"
+    packed = "bucket int, keys binary, sizes binary, packed binary, counts binary, hot binary, hot_counts binary"
     dealt = rows.select(F.col(text).alias("text")).mapInArrow(_deal(buckets, frequent), packed)
     shared = dealt.groupBy("bucket").applyInPandas(
         _shared(buckets), "bucket int, keys binary, sizes binary, has binary, shingles binary"

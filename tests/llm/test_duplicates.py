@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from strata.llm import exact_dedup, fingerprints, near_duplicates
 
@@ -85,6 +86,25 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert near_duplicates.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_shingles_are_dealt_in_little_more_than_six_bytes():
+    texts = [" ".join(f"w{i}-{k}" for k in range(2000)) for i in range(20)]
+    dealt = near_duplicates._deal(4, np.zeros(0, np.uint64))(iter([pa.RecordBatch.from_pydict({"text": texts})]))
+    size = sum(len(v) for batch in dealt for row in batch.to_pylist() for v in row.values() if isinstance(v, bytes))
+    assert size < 6.5 * sum(map(len, near_duplicates.shingle_sets(texts)))
+
+
+def test_texts_stay_in_place_when_near_copies_are_dropped(spark):
+    import corpus_pipeline
+
+    text = " ".join(f"w{k}" for k in range(40))
+    rows = [(1, text, "en", "web", 1), (2, text + " more", "en", "web", 1), (3, "another text", "en", "web", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
+
+
+
 def test_fingerprint_ignores_order_and_takes_changes():
     parts = [f"paragraph {i}.\n" for i in range(40)]
     whole = fingerprints.fingerprint("".join(parts))
