@@ -311,6 +311,20 @@ def test_directory_file_holds_every_pair(spark, tmp_path):
     assert split(got)[0] == split(want)[0] and sorted(split(got)) == sorted(split(want))
 
 
+def test_long_directory_takes_little_disk(spark, tmp_path):
+    """All pairs of a large domain are in its one file, which takes a small part of their text's size."""
+    u = spark.range(1000).selectExpr("id AS envelope_id", "1 AS position", "'Finance' AS department", "concat('User ', id) AS User_Name", "concat('user', id, '@corp.example') AS email")
+    t = spark.range(1100).selectExpr("'Finance' AS department", "'Group' AS team_type", "concat('finance.team-', id) AS teamname", "concat('Team no. ', id) AS team_description")
+    made = legacy.write_directory(spark, u, t, str(tmp_path))
+    (file,) = [f for f in os.listdir(made) if f.startswith("part-")]
+    stored = spark.read.csv(made, header=True)
+    assert stored.columns == list(legacy.DIRECTORY_COLUMNS)
+    size = F.sum(F.octet_length(F.concat_ws(",", *stored.columns)) + 1)
+    rows, different, text = stored.agg(F.count("*"), F.count_distinct("teamname", "email"), size).first()
+    assert rows == different == 1_100_000
+    assert os.path.getsize(f"{made}/{file}") < text / 10
+
+
 def test_pairs_spread_over_tasks_by_their_number(spark):
     """Few rows on either side can make many pairs, which must not end in one task."""
     left = spark.range(400).select(F.lit("hot").alias("a"), "id")
